@@ -28,7 +28,8 @@ BACKFILL_LAST = dt.date(2025, 12, 1)
 
 
 def _w(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Warehouse:
-    return Warehouse(spark, data_dir, as_of=as_of)
+    """The session's shared warehouse over ``data_dir`` (dimensions and facts built once)."""
+    return Warehouse.shared(spark, data_dir, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------

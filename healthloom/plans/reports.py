@@ -182,9 +182,12 @@ def condition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status(w: Warehouse, period_start: dt.date) -> DataFrame:
-    period = [p for p in STATUS_PERIODS if p[0] == period_start] or [
-        (period_start, (dt.date(period_start.year + (period_start.month == 12), period_start.month % 12 + 1, 1)))]
-    return w.immunization_status(period)
+    """Status rows of one period; the standard refresh periods share one computed frame."""
+    if any(p[0] == period_start for p in STATUS_PERIODS):
+        return w.immunization_status(list(STATUS_PERIODS)).where(F.col("period_start") == F.lit(period_start))
+    from healthloom.operators.immunization import month_periods
+
+    return w.immunization_status(month_periods(period_start, period_start))
 
 
 def coverage_summary(spark: SparkSession, data_dir: str, period_start: dt.date = REPORT_PERIOD_START) -> DataFrame:
@@ -310,36 +313,33 @@ def antigen_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine dashboard widgets per facility."""
+    """Nine dashboard widgets per facility, from one pass over the facility rows."""
     agg = _aggregate(_w(spark, data_dir)).where(F.col("level") == "facility")
-    code = F.col("indicator_code")
-    antigen, label = F.col("antigen_group"), F.col("dose_label")
-    null_long, null_double = F.lit(None).cast("long"), F.lit(None).cast("double")
-    widgets = [
-        ("zero_dose", code == "IMM-ZD-OPEN", F.col("value").cast("long"), null_double),
-        ("under_immunised", code == "IMM-UI-OPEN", F.col("value").cast("long"), null_double),
-        ("recovered", code == "IMM-RECOVERED", F.col("value").cast("long"), null_double),
-        ("fic", code == "IMM-FIC-COV", null_long, F.col("value")),
-        ("dpt1", code.startswith("IMM-COV-") & (antigen == "DPT-HepB-Hib") & (label == "Dose 1"), null_long,
-         F.col("value")),
-        ("mr1", code.startswith("IMM-COV-") & (antigen == "Measles-Rubella") & (label == "Dose 1"), null_long,
-         F.col("value")),
-        ("mr2", code.startswith("IMM-COV-") & (antigen == "Measles-Rubella") & (label == "Dose 2"), null_long,
-         F.col("value")),
-    ]
-    parts = [agg.where(cond).select("location_id", "location_name", F.lit(name).alias("widget"),
-                                    count.alias("count"), value.alias("value"))
-             for name, cond, count, value in widgets]
-    for name, programme in (("hpv", settings.HPV_PROGRAMME), ("malaria", settings.MALARIA_PROGRAMME)):
-        parts.append(agg.where(code.startswith("IMM-COV-") & (F.col("programme") == programme))
-                     .groupBy("location_id").agg(F.max("location_name").alias("location_name"),
-                                                 F.sum("received_this_period").cast("long").alias("count"))
-                     .select("location_id", "location_name", F.lit(name).alias("widget"), "count",
-                             null_double.alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    code, antigen, label, programme = F.col("indicator_code"), F.col("antigen_group"), F.col("dose_label"), F.col("programme")
+    coverage = code.startswith("IMM-COV-")
+    value, null_long, null_double = F.col("value"), F.lit(None).cast("long"), F.lit(None).cast("double")
+
+    def widget(name, cond, count, val):
+        return F.when(cond, F.struct(F.lit(name).alias("widget"), count.cast("long").alias("count"),
+                                     val.cast("double").alias("value")))
+
+    widgets = F.array(
+        widget("zero_dose", code == "IMM-ZD-OPEN", value, null_double),
+        widget("under_immunised", code == "IMM-UI-OPEN", value, null_double),
+        widget("recovered", code == "IMM-RECOVERED", value, null_double),
+        widget("fic", code == "IMM-FIC-COV", null_long, value),
+        widget("dpt1", coverage & (antigen == "DPT-HepB-Hib") & (label == "Dose 1"), null_long, value),
+        widget("mr1", coverage & (antigen == "Measles-Rubella") & (label == "Dose 1"), null_long, value),
+        widget("mr2", coverage & (antigen == "Measles-Rubella") & (label == "Dose 2"), null_long, value),
+        widget("hpv", coverage & (programme == settings.HPV_PROGRAMME), F.col("received_this_period"), null_double),
+        widget("malaria", coverage & (programme == settings.MALARIA_PROGRAMME), F.col("received_this_period"),
+               null_double),
+    )
+    rows = agg.select("location_id", "location_name", F.inline(F.filter(widgets, lambda x: x.isNotNull())))
+    # Only the hpv and malaria widgets add several dose rows; the others have one row each.
+    return rows.groupBy("location_id", "widget").agg(
+        F.max("location_name").alias("location_name"), F.sum("count").cast("long").alias("count"),
+        F.max("value").alias("value")).select("location_id", "location_name", "widget", "count", "value")
 
 
 def facility_kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +357,13 @@ def facility_kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(w: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
+    """Aggregate rows of a month range, taken from the programme backfill when it covers them."""
     from healthloom.operators.immunization import month_periods
+    from healthloom.plans.jobs import BACKFILL_FIRST, BACKFILL_LAST
 
+    if BACKFILL_FIRST <= first and last <= BACKFILL_LAST:
+        full = w.immunization_aggregate(month_periods(BACKFILL_FIRST, BACKFILL_LAST))
+        return full.where(F.col("period_month").between(F.lit(first), F.lit(last)))
     return w.immunization_aggregate(month_periods(first, last))
 
 

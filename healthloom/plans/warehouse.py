@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +28,54 @@ class Warehouse:
     """Lazily built warehouse tables over the landed tables in ``data_dir``.
 
     ``as_of`` is the reporting date used wherever the warehouse would read the
-    clock (ages, open durations, current quarter).
+    clock (ages, open durations, current quarter).  With ``materialize`` the
+    tables that many jobs share (current resources, dimensions, doses) are
+    persisted (memory, spilling to disk) the first time they are computed;
+    lost blocks are recomputed from lineage.
     """
 
+    _shared: dict = {}
+
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                 forms: settings.FormSettings = settings.DEFAULT_FORMS):
+                 forms: settings.FormSettings = settings.DEFAULT_FORMS, materialize: bool = False):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir
         self.as_of = as_of
         self.forms = forms
+        self.materialize = materialize
+        self._memo: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+               forms: settings.FormSettings = settings.DEFAULT_FORMS) -> "Warehouse":
+        """One materialized warehouse per session, folder, reporting date and form settings."""
+        key = (spark.sparkContext.applicationId, data_dir, as_of, forms)
+        found = cls._shared.get(key)
+        if found is None:
+            found = cls._shared[key] = cls(spark, data_dir, as_of, forms, materialize=True)
+        return found
+
+    @classmethod
+    def release_shared(cls) -> None:
+        """Unpersist everything the shared warehouses materialized."""
+        for wh in cls._shared.values():
+            wh.release()
+        cls._shared.clear()
+
+    def release(self) -> None:
+        for df in self._memo.values():
+            if isinstance(df, DataFrame):
+                df.unpersist()
+        self._memo.clear()
+
+    def _keep(self, key, build):
+        """Build a table once; persist it when this warehouse materializes shared tables."""
+        if key not in self._memo:
+            df = build()
+            if self.materialize:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._memo[key] = df
+        return self._memo[key]
 
     # -- landed tables ------------------------------------------------------
 
@@ -44,10 +84,8 @@ class Warehouse:
 
     def current(self, resource_type: str) -> DataFrame:
         """Current rows of a resource type with the parsed resource in column ``r``."""
-        key = f"_current_{resource_type}"
-        if key not in self.__dict__:
-            self.__dict__[key] = raw.parse(raw.current_resources(self.raw(resource_type)), resource_type)
-        return self.__dict__[key]
+        return self._keep(("current", resource_type),
+                          lambda: raw.parse(raw.current_resources(self.raw(resource_type)), resource_type))
 
     @cached_property
     def seed_raw(self) -> DataFrame:
@@ -75,13 +113,13 @@ class Warehouse:
     def location_tree(self) -> DataFrame:
         from healthloom.operators.locations import location_tree
 
-        return location_tree(self.spark, self.stg_locations, self.seed)
+        return self._keep("location_tree", lambda: location_tree(self.spark, self.stg_locations, self.seed))
 
     @cached_property
     def dim_locations(self) -> DataFrame:
         from healthloom.operators.locations import dim_locations
 
-        return dim_locations(self.location_tree, self.stg_locations)
+        return self._keep("dim_locations", lambda: dim_locations(self.location_tree, self.stg_locations))
 
     @cached_property
     def dim_organization_affiliations(self) -> DataFrame:
@@ -142,8 +180,8 @@ class Warehouse:
     def practitioner_assignments(self) -> DataFrame:
         from healthloom.operators.workforce import dim_practitioner_assignments
 
-        return dim_practitioner_assignments(self.stg_practitioner_roles, self.bridge_care_team_members,
-                                            self.stg_care_teams, self.dim_organization_affiliations)
+        return self._keep("practitioner_assignments", lambda: dim_practitioner_assignments(self.stg_practitioner_roles, self.bridge_care_team_members,
+                                            self.stg_care_teams, self.dim_organization_affiliations))
 
     # -- clients --------------------------------------------------------------
 
@@ -175,8 +213,8 @@ class Warehouse:
     def dim_patients(self) -> DataFrame:
         from healthloom.operators.clients import dim_patients
 
-        return dim_patients(self.stg_patients, self.stg_households, self.bridge_household_members,
-                            self.dim_locations, self.as_of)
+        return self._keep("dim_patients", lambda: dim_patients(self.stg_patients, self.stg_households, self.bridge_household_members,
+                            self.dim_locations, self.as_of))
 
     @cached_property
     def patient_geography(self) -> DataFrame:
@@ -186,7 +224,7 @@ class Warehouse:
         geo = self.dim_locations.select(F.col("location_id").alias("_geo_location_id"), *GEO_COLUMNS)
         pats = self.dim_patients.select("patient_id", "birth_date", "gender", "is_active", "is_deceased",
                                         "location_id")
-        return pats.join(geo, pats["location_id"] == geo["_geo_location_id"], "left").drop("_geo_location_id")
+        return self._keep("patient_geography", lambda: pats.join(geo, pats["location_id"] == geo["_geo_location_id"], "left").drop("_geo_location_id"))
 
     # -- clinical facts ---------------------------------------------------------
 
@@ -194,7 +232,7 @@ class Warehouse:
     def fact_observations(self) -> DataFrame:
         from healthloom.operators.facts import fact_observations
 
-        return fact_observations(self.current("observation"))
+        return self._keep("fact_observations", lambda: fact_observations(self.current("observation")))
 
     @cached_property
     def fact_observation_components(self) -> DataFrame:
@@ -240,7 +278,7 @@ class Warehouse:
     def stock_movements(self) -> DataFrame:
         from healthloom.operators.supply import fact_stock_movements
 
-        return fact_stock_movements(self.fact_observations, self.fact_observation_components, self.dim_commodities)
+        return self._keep("stock_movements", lambda: fact_stock_movements(self.fact_observations, self.fact_observation_components, self.dim_commodities))
 
     @cached_property
     def current_stock(self) -> DataFrame:
@@ -259,7 +297,7 @@ class Warehouse:
     def cebs_observations(self) -> DataFrame:
         from healthloom.operators.surveillance import fact_cebs_observations
 
-        return fact_cebs_observations(self.current("observation"))
+        return self._keep("cebs_observations", lambda: fact_cebs_observations(self.current("observation")))
 
     # -- immunization -------------------------------------------------------------
 
@@ -279,7 +317,7 @@ class Warehouse:
     def flat_items(self) -> DataFrame:
         from healthloom.operators.immunization import flatten_items
 
-        return flatten_items(self.spark, self.immunization_forms)
+        return self._keep("flat_items", lambda: flatten_items(self.spark, self.immunization_forms))
 
     @cached_property
     def form_items(self) -> DataFrame:
@@ -294,18 +332,19 @@ class Warehouse:
 
         answers = form_answers(self.flat_items, self.forms)
         raw_doses = extract_doses(self.flat_items, self.form_headers, answers, self.forms)
-        return fact_immunizations(raw_doses, self.stg_patients)
+        return self._keep("doses", lambda: fact_immunizations(raw_doses, self.stg_patients))
 
     @cached_property
     def dose_summary(self) -> DataFrame:
         from healthloom.operators.immunization import dose_summary
 
-        return dose_summary(self.doses)
+        return self._keep("dose_summary", lambda: dose_summary(self.doses))
 
     def patient_periods(self, periods, rule: str = "status") -> DataFrame:
         from healthloom.operators.immunization import patient_periods
 
-        return patient_periods(self.patient_geography, self.dose_summary, periods, rule)
+        key = ("patient_periods", tuple(periods), rule)
+        return self._keep(key, lambda: patient_periods(self.patient_geography, self.dose_summary, periods, rule))
 
     def immunization_status(self, periods) -> DataFrame:
         from healthloom.operators.immunization import status_rows
@@ -315,4 +354,5 @@ class Warehouse:
     def immunization_aggregate(self, periods) -> DataFrame:
         from healthloom.operators.immunization import monthly_aggregate
 
-        return monthly_aggregate(self.patient_periods(periods, "aggregate"))
+        key = ("aggregate", tuple(periods))
+        return self._keep(key, lambda: monthly_aggregate(self.patient_periods(periods, "aggregate")))

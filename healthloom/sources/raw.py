@@ -36,11 +36,13 @@ def read_raw_stream(spark: SparkSession, data_dir: str, resource_type: str, max_
 
 def with_header(raw: DataFrame) -> DataFrame:
     """Envelope rows with the JSON id, version and last update parsed from the resource."""
-    header = F.from_json("resource", schemas.HEADER)
-    return raw.select(
-        header["id"].alias("resource_id"),
-        header["meta"]["versionId"].alias("version_id"),
-        strict_timestamp(header["meta"]["lastUpdated"]).alias("last_updated"),
+    # Parsed once into a column; its fields are read in the next projection.
+    parsed = raw.select("resource", "_airbyte_extracted_at", "_airbyte_raw_id",
+                        F.from_json("resource", schemas.HEADER).alias("_h"))
+    return parsed.select(
+        F.col("_h.id").alias("resource_id"),
+        F.col("_h.meta.versionId").alias("version_id"),
+        strict_timestamp(F.col("_h.meta.lastUpdated")).alias("last_updated"),
         F.col("_airbyte_extracted_at").alias("extracted_at"),
         F.col("_airbyte_raw_id").alias("raw_id"),
         F.col("resource"),
