@@ -156,8 +156,8 @@ def dim_patients(patients: DataFrame, households: DataFrame, bridge: DataFrame,
     as_of_col = F.lit(as_of).cast("date")
     home = patient_households(households, bridge)
     geo = locations.select(
-        F.col("location_id").alias("_loc"), "district_name", "health_facility_name", "village_name",
-        "reporting_facility_name", "reporting_dhis2_orgunit_uid",
+        F.col("location_id").alias("_loc"), "region_name", "district_name", "county_name", "subcounty_name",
+        "parish_name", "health_facility_name", "village_name", "reporting_facility_name", "reporting_dhis2_orgunit_uid",
     )
     joined = patients.join(home, "patient_id", "left").withColumn(
         "location_id", F.coalesce("household_location_id", "location_tag_id"))
@@ -171,7 +171,8 @@ def dim_patients(patients: DataFrame, households: DataFrame, bridge: DataFrame,
         "household_id", "location_id", "district_name", "health_facility_name", "village_name",
         "reporting_facility_name", "practitioner_tag_id",
         "reporting_dhis2_orgunit_uid", "care_team_tag_id", "organization_tag_id", "location_tag_id",
-        "deceased_at", "official_identifier", "secondary_identifier",
+        "deceased_at", "official_identifier", "secondary_identifier", "region_name", "county_name",
+        "subcounty_name", "parish_name",
     )
 
 
