@@ -110,7 +110,8 @@ def form_headers(forms: DataFrame) -> DataFrame:
 def flatten_items(spark: SparkSession, forms: DataFrame) -> DataFrame:
     """Every item of every form at any depth, with its 1-based position path and all answers."""
     tops = forms.select(F.col("resource_id").alias("questionnaire_response_id"), F.col("r")["item"].alias("item_json"))
-    return spark.sql(_ITEMS_SQL, forms=tops)
+    # The frame's own session: inside a streaming micro-batch that is a clone of ``spark``.
+    return tops.sparkSession.sql(_ITEMS_SQL, forms=tops)
 
 
 FORM_ITEM_COLUMNS = (
@@ -166,6 +167,13 @@ DOSE_COLUMNS = (
 )
 
 
+DOSE_SCHEMA = (
+    "questionnaire_response_id string, source_form string, source_link_id string, vaccine_name string, "
+    "patient_id string, administered_date date, recorded_at timestamp, programme string, antigen_group string, "
+    "dose_label string, practitioner_id string, location_id string, age_days_at_dose int"
+)
+
+
 def extract_doses(items: DataFrame, headers: DataFrame, answers: DataFrame,
                   form_settings: settings.FormSettings = settings.DEFAULT_FORMS) -> DataFrame:
     """Doses from the four immunization forms, before schedule matching.

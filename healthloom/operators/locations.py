@@ -132,7 +132,7 @@ def walk_tree(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
     ``edges`` has location_id, location_name, parent_location_id.
     """
-    return spark.sql(_TREE_SQL, edges=edges)
+    return edges.sparkSession.sql(_TREE_SQL, edges=edges)
 
 
 def location_tree(spark: SparkSession, stg: DataFrame, seed: DataFrame) -> DataFrame:
