@@ -119,7 +119,8 @@ def snapshot_history_append(spark: SparkSession, data_dir: str, snapshot_month:
     snap = w.dim_patients.select(
         F.lit(snapshot_month).cast("date").alias("snapshot_month"), "patient_id", "household_id", "location_id",
         "age_group", "is_deceased")
-    return history.commit(storage.overwrite_periods(history.read(), snap, "snapshot_month", [snapshot_month]))
+    stored = history.commit(storage.overwrite_periods(history.read(), snap, "snapshot_month", [snapshot_month]))
+    return stored.select(*snap.columns)
 
 
 def status_retention_purge(spark: SparkSession, data_dir: str, keep_from: dt.date | None = dt.date(2025, 10, 1),

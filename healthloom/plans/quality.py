@@ -15,6 +15,22 @@ from healthloom.sources import raw
 from healthloom.sources.schemas import RAW_TABLES, SEED_COLUMNS
 
 
+# Keys held by more than one row, computed independently in DuckDB over the landed tables.
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT 'raw_{t}' AS table_name, json_extract_string(resource, '$.id') AS key_value, count(*) AS row_count,
+       count(DISTINCT _airbyte_raw_id) AS distinct_rows, count(DISTINCT _airbyte_raw_id) = 1 AS is_exact_repeat
+FROM raw_{t}
+WHERE json_extract_string(resource, '$.id') IS NOT NULL AND trim(json_extract_string(resource, '$.id')) <> ''
+GROUP BY 2 HAVING count(*) > 1""" for t in RAW_TABLES]
+    + ["""SELECT 'location_mapping_seed' AS table_name, trim(location_id) AS key_value, count(*) AS row_count,
+       count(DISTINCT struct_pack(""" + ", ".join(f"{c} := {c}" for c in SEED_COLUMNS) + """)) AS distinct_rows,
+       count(DISTINCT struct_pack(""" + ", ".join(f"{c} := {c}" for c in SEED_COLUMNS) + """)) = 1 AS is_exact_repeat
+FROM location_mapping_seed
+WHERE location_id IS NOT NULL AND trim(location_id) <> ''
+GROUP BY 2 HAVING count(*) > 1"""]
+)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys held by more than one row: JSON ids in raw tables, trimmed ids in the mapping sheet."""
     w = _w(spark, data_dir)

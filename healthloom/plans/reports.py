@@ -164,6 +164,42 @@ def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes(w.dim_households, w.bridge_household_members)
 
 
+# Current-version selection in SQL (DuckDB dialect), shared by the reference queries below.
+_CURRENT_ROWS_SQL = """
+SELECT resource FROM (
+  SELECT resource, row_number() OVER (
+      PARTITION BY json_extract_string(resource, '$.id')
+      ORDER BY _airbyte_extracted_at DESC,
+               CASE WHEN regexp_matches(json_extract_string(resource, '$.meta.lastUpdated'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN TRY_CAST(json_extract_string(resource, '$.meta.lastUpdated') AS TIMESTAMPTZ) END DESC NULLS LAST,
+               _airbyte_raw_id DESC) AS rn
+  FROM __TABLE__
+  WHERE json_extract_string(resource, '$.id') IS NOT NULL AND trim(json_extract_string(resource, '$.id')) <> ''
+) WHERE rn = 1
+"""
+
+# Flags per status, code and display, computed independently in DuckDB over the raw table.
+FLAG_SUMMARY_SQL = f"""
+WITH current_flags AS ({_CURRENT_ROWS_SQL.replace('__TABLE__', 'raw_flag')})
+SELECT json_extract_string(resource, '$.status') AS status,
+       json_extract_string(resource, '$.code.coding[0].code') AS code,
+       json_extract_string(resource, '$.code.coding[0].display') AS code_display,
+       count(*) AS total
+FROM current_flags GROUP BY 1, 2, 3
+"""
+
+# Total and active conditions per code and display, computed independently in DuckDB.
+CONDITION_SUMMARY_SQL = f"""
+WITH current_conditions AS ({_CURRENT_ROWS_SQL.replace('__TABLE__', 'raw_condition')})
+SELECT json_extract_string(resource, '$.code.coding[0].code') AS code,
+       json_extract_string(resource, '$.code.coding[0].display') AS code_display,
+       count(*) AS total_conditions,
+       count(*) FILTER (WHERE coalesce(json_extract_string(resource, '$.clinicalStatus.coding[0].code')
+                                       IN ('active', 'recurrence', 'relapse'), true)) AS active_conditions
+FROM current_conditions GROUP BY 1, 2
+"""
+
+
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per status, code and display."""
     return _w(spark, data_dir).fact_flags.groupBy("status", "code", "code_display").agg(
