@@ -104,6 +104,20 @@ def keyed_upsert(target: DataFrame | None, changes: DataFrame, keys, preserve=()
     return kept.unionByName(changes, allowMissingColumns=True)
 
 
+def current_dimension_rows(dim: DataFrame, keys, order: Column, current_flag: str | None = None) -> DataFrame:
+    """One current row per key of a versioned or duplicated dimension.
+
+    Rows whose text ``current_flag`` is false-like are dropped first; among the
+    rest the greatest ``order`` wins (partial-aggregated, skew-safe).
+    """
+    rows = dim
+    if current_flag:
+        flag = F.lower(F.trim(F.col(current_flag)))
+        rows = rows.where(flag.isNull() | ~flag.isin("false", "f", "no", "n", "0"))
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*dim.columns), order).alias("_row"))
+    return best.select("_row.*")
+
+
 def replace_children(target: DataFrame | None, parent_ids: DataFrame, rows: DataFrame, parent_key: str) -> DataFrame:
     """Replace all child rows of the listed parents, including parents that now have none."""
     if target is None:

@@ -26,8 +26,12 @@ def _matrix(w: Warehouse) -> DataFrame:
 
 
 def _monthly(w: Warehouse) -> DataFrame:
-    return w._keep("wide_monthly", lambda: cohort.patient_monthly(
-        w.dim_patients, w.stg_practitioners, _matrix(w), BACKFILL_FIRST, BACKFILL_LAST))
+    return w._keep("wide_monthly", lambda: _build_monthly(w, BACKFILL_FIRST, BACKFILL_LAST))
+
+
+def _build_monthly(w: Warehouse, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    counts = cohort.monthly_dose_counts(w.doses, first_month)
+    return cohort.patient_monthly(w.dim_patients, w.stg_practitioners, _matrix(w), counts, first_month, last_month)
 
 
 def _snapshot(w: Warehouse, as_of: dt.date) -> DataFrame:
@@ -48,7 +52,7 @@ def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month:
     table = storage.VersionedTable(spark, f"{table_dir or new_run_dir(spark, 'imm_patient_monthly')}/fact_imm_patient_monthly",
                                    partition_by=("reporting_month",))
     stored = table.read()
-    wanted = cohort.patient_monthly(w.dim_patients, w.stg_practitioners, _matrix(w), first_month, last_month)
+    wanted = _build_monthly(w, first_month, last_month)
     months = [p[0] for p in _months(first_month, last_month)]
     if stored is not None and not force:
         done = stored.select("reporting_month").distinct()

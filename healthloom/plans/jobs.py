@@ -272,6 +272,13 @@ def commodity_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).stockout_periods
 
 
+def cebs_observation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of every surveillance report with their display value."""
+    from healthloom.operators.surveillance import cebs_observation_components as components
+
+    return components(_w(spark, data_dir).current("observation"))
+
+
 def cebs_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per surveillance report with key components as columns."""
     return _w(spark, data_dir).cebs_observations

@@ -43,3 +43,12 @@ def test_watermarks_move_only_on_success(spark, tmp_path):
     assert store.frame().first()["watermark"] == dt.datetime(2025, 1, 1)
     store.advance("condition", spark.createDataFrame([(dt.datetime(2025, 3, 1),)], "watermark timestamp"))
     assert {r["source"] for r in store.frame().collect()} == {"observation", "condition"}
+
+
+def test_current_dimension_rows_keep_latest_current_version(spark):
+    from pyspark.sql import functions as F
+
+    dim = spark.createDataFrame([("p1", "old", 1, "true"), ("p1", "new", 2, "true"), ("p1", "newest", 3, "false"),
+                                 ("p2", "only", 1, None)], "id string, name string, version int, is_current_flag string")
+    out = {r["id"]: r["name"] for r in storage.current_dimension_rows(dim, ["id"], F.col("version"), "is_current_flag").collect()}
+    assert out == {"p1": "new", "p2": "only"}
