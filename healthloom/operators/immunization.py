@@ -290,62 +290,85 @@ def month_periods(first_month: dt.date, last_month: dt.date) -> list[tuple[dt.da
     return out
 
 
-def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str = STATUS_RULE) -> DataFrame:
+def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str = STATUS_RULE,
+                    schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
     """One row per period and cohort patient, with the patient's expected doses as an array.
 
     ``cohort`` needs patient_id, birth_date, gender, is_active, is_deceased.
-    Each array element holds the dose's schedule fields, due and latest dates,
-    received date and the row-level flags; the row carries the patient-level
-    flags (zero-dose, under-immunised, recovered, FIC) for the period.
+    Each array element holds one schedule dose: whether it applies to the
+    patient, its due and latest dates, received date and row-level flags; the
+    row carries the patient-level flags (zero-dose, under-immunised,
+    recovered, FIC) for the period.  The schedule is unrolled into plain
+    column expressions (one set per dose), so the whole expansion is
+    code-generated and needs no window or second shuffle.
     """
     eligible = cohort.where(
         F.col("birth_date").isNotNull() & F.coalesce("is_active", F.lit(True)) & ~F.coalesce("is_deceased", F.lit(False))
     )
     rows = eligible.join(summary, "patient_id", "left").select("*", F.inline(periods_array(periods)))
-    end, start = F.col("period_end"), F.col("period_start")
-    birth = F.col("birth_date")
+    end, start, birth = F.col("period_end"), F.col("period_start"), F.col("birth_date")
     under5 = birth > F.add_months(end, -12 * settings.UNDER_FIVE_YEARS)
     girl = F.lower(F.coalesce(F.col("gender"), F.lit(""))).isin("female", "f")
     hpv_age = ages.age_years(birth, end).between(settings.HPV_MIN_AGE_YEARS, settings.HPV_MAX_AGE_YEARS)
-    applies = F.filter(schedule_array(), lambda s: F.when(
-        s["programme"] == settings.HPV_PROGRAMME, girl & hpv_age).otherwise(under5))
+    hpv_applies = girl & hpv_age
     zero_basis = "first_child_date" if rule == AGGREGATE_RULE else "first_under5_date"
     no_basis_dose = F.col(zero_basis).isNull() | (F.col(zero_basis) >= end)
-
-    def expected(s):
-        due = F.date_add(birth, s["due_days"])
-        latest = F.date_add(birth, s["latest_days"])
-        first = F.try_element_at(F.col("first_dates"), s["vaccine_name"])
+    false = F.lit(False)
+
+    doses, under_terms, recovered_terms, fic_due_terms, fic_missing_terms = [], [], [], [], []
+    for programme, name, antigen, label, number, due_days, latest_days, fic_required in schedule:
+        hpv = programme == settings.HPV_PROGRAMME
+        applies = hpv_applies if hpv else under5
+        due = F.date_add(birth, due_days) if due_days is not None else F.lit(None).cast("date")
+        latest = F.date_add(birth, latest_days) if latest_days is not None else F.lit(None).cast("date")
+        first = F.col("first_dates").getItem(name)
         received = F.when(first < end, first)
-        is_due = F.coalesce(due < end, F.lit(False))
-        return F.struct(
-            s["programme"].alias("programme"), s["vaccine_name"].alias("vaccine_name"),
-            s["antigen_group"].alias("antigen_group"), s["dose_label"].alias("dose_label"),
-            s["dose_number"].alias("dose_number"), s["fic_required"].alias("fic_required"),
+        is_due = F.coalesce(due < end, false)
+        missing = is_due & received.isNull()
+        this_period = F.coalesce((received >= start) & (received < end), false)
+        doses.append(F.struct(
+            applies.alias("applies"), F.lit(programme).alias("programme"), F.lit(name).alias("vaccine_name"),
+            F.lit(antigen).alias("antigen_group"), F.lit(label).alias("dose_label"),
+            F.lit(number).cast("int").alias("dose_number"), F.lit(fic_required).alias("fic_required"),
             due.alias("due_date"), latest.alias("latest_date"), received.alias("received_date"),
-            is_due.alias("is_due"),
-            F.coalesce(received > latest, F.lit(False)).alias("is_late"),
-            F.when(is_due & received.isNull(), F.datediff(end, due)).cast("int").alias("days_overdue"),
-            (is_due & received.isNull()).alias("is_under_immunised"),
-            ((s["programme"] != settings.HPV_PROGRAMME) & no_basis_dose).alias("is_zero_dose"),
-            F.coalesce((received >= start) & (received < end), F.lit(False)).alias("received_this_period"),
+            is_due.alias("is_due"), F.coalesce(received > latest, false).alias("is_late"),
+            F.when(missing, F.datediff(end, due)).cast("int").alias("days_overdue"),
+            missing.alias("is_under_immunised"),
+            (false if hpv else no_basis_dose).alias("is_zero_dose"),
+            this_period.alias("received_this_period"),
             F.when(due.isNull(), "eligible").when(~is_due, "not_due")
             .when(received.isNotNull(), "received").otherwise("due_missing").alias("follow_up_status"),
-        )
-
-    with_doses = rows.withColumn("doses", F.transform(applies, expected)).where(F.size("doses") > 0)
-    d = F.col("doses")
-    fic_due = F.filter(d, lambda x: (x["programme"] == settings.CHILD_PROGRAMME) & x["fic_required"] & x["is_due"])
-    return with_doses.select(
+        ))
+        under_terms.append(applies & missing)
+        recovered_terms.append(applies & this_period)
+        if programme == settings.CHILD_PROGRAMME and fic_required:
+            fic_due_terms.append(applies & is_due)
+            fic_missing_terms.append(applies & missing)
+
+    def any_of(terms):
+        out = false
+        for t in terms:
+            out = out | t
+        return out
+
+    has_under5_doses = any(row[0] != settings.HPV_PROGRAMME for row in schedule)
+    fic_due = any_of(fic_due_terms)
+    return rows.where(under5 | hpv_applies).select(
         "*",
-        F.exists(d, lambda x: x["is_zero_dose"]).alias("patient_zero_dose"),
-        F.exists(d, lambda x: x["is_under_immunised"]).alias("patient_under_immunised"),
-        F.exists(d, lambda x: x["received_this_period"]).alias("patient_recovered"),
-        (F.size(fic_due) > 0).alias("patient_fic_due"),
-        ((F.size(fic_due) > 0) & F.forall(fic_due, lambda x: x["received_date"].isNotNull())).alias("patient_fic"),
+        F.array(*doses).alias("doses"),
+        ((under5 & no_basis_dose) if has_under5_doses else false).alias("patient_zero_dose"),
+        any_of(under_terms).alias("patient_under_immunised"),
+        any_of(recovered_terms).alias("patient_recovered"),
+        fic_due.alias("patient_fic_due"),
+        (fic_due & ~any_of(fic_missing_terms)).alias("patient_fic"),
     )
 
 
+def expected_doses(patient_periods_df: DataFrame, *keep) -> DataFrame:
+    """One row per period, patient and applicable dose (column ``x`` holds the dose)."""
+    return patient_periods_df.select(*keep, F.explode("doses").alias("x")).where(F.col("x.applies"))
+
+
 STATUS_COLUMNS = (
     "period_start", "patient_id", "vaccine_name", "programme", "antigen_group", "dose_label", "due_date",
     "latest_date", "received_date", "is_due", "is_late", "days_overdue", "is_under_immunised", "is_zero_dose",
@@ -355,9 +378,8 @@ STATUS_COLUMNS = (
 
 def status_rows(patient_periods_df: DataFrame, extra: tuple = ()) -> DataFrame:
     """Row-level status: one row per period, patient and expected dose."""
-    return patient_periods_df.select(
-        "period_start", "period_end", "patient_id", *extra, F.col("patient_fic").alias("is_fic"),
-        F.explode("doses").alias("x"),
+    return expected_doses(
+        patient_periods_df, "period_start", "period_end", "patient_id", *extra, F.col("patient_fic").alias("is_fic"),
     ).select(
         "period_start", "patient_id", "x.vaccine_name", "x.programme", "x.antigen_group", "x.dose_label",
         "x.due_date", "x.latest_date", "x.received_date", "x.is_due", "x.is_late", "x.days_overdue",
@@ -422,7 +444,7 @@ def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
     geo = [F.col(c) for c in GEO_COLUMNS]
     pp = patient_periods_df.withColumn("period_month", F.col("period_start"))
 
-    doses = pp.select("period_month", *geo, F.explode("doses").alias("x"))
+    doses = expected_doses(pp, "period_month", *geo)
     x = F.col("x")
     fine_cov = doses.groupBy(
         "period_month", *GEO_COLUMNS, x["programme"].alias("programme"), x["antigen_group"].alias("antigen_group"),
