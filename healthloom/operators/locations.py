@@ -143,7 +143,9 @@ def location_tree(spark: SparkSession, stg: DataFrame, seed: DataFrame) -> DataF
     """
     edges = stg.where("is_jurisdiction").select("location_id", "location_name", "parent_location_id")
     walked = walk_tree(spark, edges)
-    parents = walked.select(F.col("parent_location_id").alias("location_id")).where("location_id IS NOT NULL").distinct()
+    # A reached node's jurisdiction children are always reached too (a child on a cycle would make
+    # its parent unreachable), so leaves are read from the edges instead of walking the tree again.
+    parents = edges.select(F.col("parent_location_id").alias("location_id")).where("location_id IS NOT NULL").distinct()
     parents = parents.withColumn("_has_child", F.lit(True))
     mapping = active_mappings(seed)
     return (
