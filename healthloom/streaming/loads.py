@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom.operators import storage
+from healthloom.runtime import table_path
 from healthloom.operators.facts import OBSERVATION_COLUMNS, fact_observation_components, fact_observations
 from healthloom.sources import raw, schemas
 
@@ -30,11 +31,21 @@ def _newest(rows: DataFrame, key: str) -> DataFrame:
 
 
 def raw_stream(spark: SparkSession, data_dir: str, resource_type: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed rows of one raw table as a file stream (files are picked up as they arrive)."""
-    reader = spark.readStream.schema(schemas.RAW_ENVELOPE).option("pathGlobFilter", f"raw_{resource_type}.parquet")
+    """The landed rows of one raw table as a file stream (files are picked up as they arrive).
+
+    A table landed as a folder of files is streamed file by file; a table
+    landed as a single file is one batch.
+    """
+    path = table_path(data_dir, f"raw_{resource_type}")
+    reader = spark.readStream.schema(schemas.RAW_ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"raw_{resource_type}.parquet").parquet(data_dir)
 
 
 class ObservationUpsert:
