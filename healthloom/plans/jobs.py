@@ -214,6 +214,13 @@ def fact_observation_components(spark: SparkSession, data_dir: str) -> DataFrame
     return _w(spark, data_dir).fact_observation_components
 
 
+def fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters as recorded by the forms that reference them (no Encounter resources are landed)."""
+    from healthloom.operators.facts import encounters_from_forms
+
+    return encounters_from_forms(_w(spark, data_dir).current("questionnaire_response"))
+
+
 def fact_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition facts with derived active flag, start and end."""
     from healthloom.operators.facts import CONDITION_COLUMNS

@@ -200,6 +200,26 @@ FROM current_conditions GROUP BY 1, 2
 """
 
 
+# Members per household (inactive included), computed independently in DuckDB.
+HOUSEHOLD_SIZES_SQL = f"""
+WITH current_groups AS ({_CURRENT_ROWS_SQL.replace('__TABLE__', 'raw_group')}),
+households AS (
+  SELECT json_extract_string(resource, '$.id') AS household_id, json_extract_string(resource, '$.name') AS household_name,
+         resource
+  FROM current_groups WHERE json_extract_string(resource, '$.code.coding[0].code') = '35359004'
+),
+members AS (
+  SELECT DISTINCT h.household_id, split_part(m.ref, '/', 2) AS patient_id
+  FROM households h,
+       LATERAL (SELECT unnest(json_extract_string(h.resource, '$.member[*].entity.reference')) AS ref) m
+  WHERE strpos(m.ref, '/') > 0 AND split_part(m.ref, '/', 1) = 'Patient' AND split_part(m.ref, '/', 2) <> ''
+)
+SELECT h.household_id, h.household_name, count(m.patient_id) AS member_count
+FROM households h LEFT JOIN members m USING (household_id)
+GROUP BY 1, 2
+"""
+
+
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per status, code and display."""
     return _w(spark, data_dir).fact_flags.groupBy("status", "code", "code_display").agg(

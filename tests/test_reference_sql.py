@@ -14,6 +14,7 @@ CASES = [
     (reports.flag_summary, reports.FLAG_SUMMARY_SQL),
     (reports.condition_summary, reports.CONDITION_SUMMARY_SQL),
     (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    (reports.household_sizes, reports.HOUSEHOLD_SIZES_SQL),
 ]
 
 
