@@ -118,8 +118,27 @@ def cohort_line_list(spark: SparkSession, data_dir: str, kind: str = "zero_dose"
 MISSING_DOSE_RULES = tuple((name, age, col) for _, name, _, age, col in cohort.COVERAGE_ROWS)
 
 
+# The snapshot list's rules: label, dose column, minimum age in completed months (0: always due).
+SNAPSHOT_MISSING_RULES = (
+    ("BCG", "bcg_date", 0), ("HepB Birth", "hepb0_date", 0), ("OPV0", "opv0_date", 0), ("DPT1", "dpt1_date", 0),
+    ("DPT2", "dpt2_date", 0), ("DPT3", "dpt3_date", 0), ("PCV1", "pcv1_date", 0), ("PCV2", "pcv2_date", 0),
+    ("PCV3", "pcv3_date", 0), ("Rota1", "rota1_date", 0), ("Rota2", "rota2_date", 0), ("IPV", "ipv1_date", 0),
+    ("MR1", "mr1_date", 9), ("YF", "yf_date", 9), ("MR2", "mr2_date", 15),
+)
+
+
+def snapshot_missing_doses(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Under-immunised children of the snapshot with missing doses by its 15 rules (three by age in months)."""
+    snap = _snapshot(_w(spark, data_dir), as_of).where("is_under_immunised")
+    months = F.col("age_months")
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull() & (months >= m), F.lit(label))
+                                  for label, c, m in SNAPSHOT_MISSING_RULES])
+    return snap.select("patient_id", "full_name", "gender", "age_months", "phone", "vht_name", "village_name",
+                       missing.alias("missing_doses")).orderBy(F.col("age_months").desc(), "patient_id")
+
+
 def cohort_missing_doses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Under-immunised children per month with the doses they are old enough for but lack."""
+    """Under-immunised children per month with the doses they are old enough for but lack (19 rules by age in days)."""
     m = _monthly(_w(spark, data_dir)).where("is_under_immunised")
     age = F.col("age_days_at_period")
     missing = F.concat_ws(", ", *[F.when((age >= a) & F.col(c).isNull(), F.lit(name)) for name, a, c in MISSING_DOSE_RULES])
