@@ -27,6 +27,21 @@ BACKFILL_FIRST = dt.date(2023, 9, 1)
 BACKFILL_LAST = dt.date(2025, 12, 1)
 
 
+def _current_rows_sql(table: str) -> str:
+    """DuckDB SQL selecting the current version of each resource of a raw table (for reference queries)."""
+    return f"""
+SELECT resource FROM (
+  SELECT resource, row_number() OVER (
+      PARTITION BY json_extract_string(resource, '$.id')
+      ORDER BY _airbyte_extracted_at DESC,
+               CASE WHEN regexp_matches(json_extract_string(resource, '$.meta.lastUpdated'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    THEN TRY_CAST(json_extract_string(resource, '$.meta.lastUpdated') AS TIMESTAMPTZ) END DESC NULLS LAST,
+               _airbyte_raw_id DESC) AS rn
+  FROM {table}
+  WHERE json_extract_string(resource, '$.id') IS NOT NULL AND trim(json_extract_string(resource, '$.id')) <> ''
+) WHERE rn = 1"""
+
+
 def _w(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Warehouse:
     """The session's shared warehouse over ``data_dir`` (dimensions and facts built once)."""
     return Warehouse.shared(spark, data_dir, as_of=as_of)
@@ -143,6 +158,50 @@ def status_retention_purge(spark: SparkSession, data_dir: str, keep_from: dt.dat
 # ---------------------------------------------------------------------------
 
 
+# The jurisdiction tree with its own DHIS2 mapping, computed independently in DuckDB.
+LOCATION_TREE_SQL = f"""
+WITH RECURSIVE locs AS (
+  SELECT json_extract_string(resource, '$.id') AS location_id,
+         json_extract_string(resource, '$.name') AS location_name,
+         CASE WHEN strpos(json_extract_string(resource, '$.partOf.reference'), '/') > 0
+              THEN nullif(split_part(json_extract_string(resource, '$.partOf.reference'), '/', 2), '')
+              ELSE nullif(trim(json_extract_string(resource, '$.partOf.reference')), '') END AS parent_location_id,
+         coalesce(json_extract_string(resource, '$.type[0].coding[0].code'), '') <> 'PTRES' AS is_jurisdiction
+  FROM ({_current_rows_sql('raw_location')})
+),
+edges AS (SELECT * FROM locs WHERE is_jurisdiction),
+walk(location_id, location_name, parent_location_id, depth, id_path, name_path) AS (
+  SELECT location_id, location_name, parent_location_id, 1, [location_id], [location_name]
+  FROM edges WHERE parent_location_id IS NULL
+  UNION ALL
+  SELECT e.location_id, e.location_name, e.parent_location_id, w.depth + 1,
+         list_append(w.id_path, e.location_id), list_append(w.name_path, e.location_name)
+  FROM walk w JOIN edges e ON e.parent_location_id = w.location_id
+  WHERE NOT list_contains(w.id_path, e.location_id)
+),
+seed AS (
+  SELECT trim(location_id) AS location_id, nullif(trim(reporting_facility_name), '') AS reporting_facility_name,
+         nullif(trim(reporting_dhis2_orgunit_uid), '') AS reporting_dhis2_orgunit_uid,
+         coalesce(lower(nullif(trim(is_active), '')), 'active') AS is_active,
+         nullif(trim(location_name), '') AS n1, nullif(trim(region_name), '') AS n2, nullif(trim(district_name), '') AS n3,
+         nullif(trim(county_name), '') AS n4, nullif(trim(subcounty_name), '') AS n5, nullif(trim(parish_name), '') AS n6,
+         nullif(trim(health_facility_name), '') AS n7, nullif(trim(village_name), '') AS n8, nullif(trim(notes), '') AS n9
+  FROM location_mapping_seed
+  WHERE nullif(trim(location_id), '') IS NOT NULL
+),
+seed_ok AS (
+  SELECT location_id, max(reporting_facility_name) AS reporting_facility_name,
+         max(reporting_dhis2_orgunit_uid) AS reporting_dhis2_orgunit_uid, max(is_active) AS is_active
+  FROM (SELECT DISTINCT * FROM seed) GROUP BY location_id HAVING count(*) = 1
+)
+SELECT w.location_id, w.location_name, w.parent_location_id, w.depth, w.id_path, w.name_path,
+       NOT EXISTS (SELECT 1 FROM edges c WHERE c.parent_location_id = w.location_id) AS is_leaf,
+       CASE WHEN s.is_active = 'active' THEN s.reporting_facility_name END AS reporting_facility_name,
+       CASE WHEN s.is_active = 'active' THEN s.reporting_dhis2_orgunit_uid END AS reporting_dhis2_orgunit_uid
+FROM walk w LEFT JOIN seed_ok s ON s.location_id = w.location_id AND s.reporting_dhis2_orgunit_uid IS NOT NULL
+"""
+
+
 def location_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reachable jurisdictions with id and name paths, depth, leaf flag and own DHIS2 mapping."""
     return _w(spark, data_dir).location_tree
@@ -252,6 +311,32 @@ def patient_program_status_refresh(spark: SparkSession, data_dir: str) -> DataFr
     return _w(spark, data_dir).programme_status
 
 
+# Patients per programme, computed independently in DuckDB from current patients, conditions and flags.
+PROGRAMME_HEADCOUNT_SQL = f"""
+WITH patients AS (SELECT DISTINCT json_extract_string(resource, '$.id') AS patient_id
+                  FROM ({_current_rows_sql('raw_patient')})),
+conditions AS (
+  SELECT split_part(json_extract_string(resource, '$.subject.reference'), '/', 2) AS patient_id,
+         json_extract_string(resource, '$.code.coding[0].code') AS code
+  FROM ({_current_rows_sql('raw_condition')})
+  WHERE split_part(json_extract_string(resource, '$.subject.reference'), '/', 1) = 'Patient'
+    AND strpos(json_extract_string(resource, '$.subject.reference'), '/') > 0
+    AND coalesce(json_extract_string(resource, '$.clinicalStatus.coding[0].code') IN ('active', 'recurrence', 'relapse'), true)
+),
+visitors AS (
+  SELECT DISTINCT split_part(json_extract_string(resource, '$.subject.reference'), '/', 2) AS patient_id
+  FROM ({_current_rows_sql('raw_flag')})
+  WHERE split_part(json_extract_string(resource, '$.subject.reference'), '/', 1) = 'Patient'
+    AND strpos(json_extract_string(resource, '$.subject.reference'), '/') > 0
+    AND json_extract_string(resource, '$.code.coding[0].code') = 'visitor'
+    AND json_extract_string(resource, '$.status') = 'active'
+)
+SELECT (SELECT count(*) FROM patients) AS total_patients,
+       (SELECT count(*) FROM patients WHERE patient_id IN (SELECT patient_id FROM visitors)) AS visitor,
+       {", ".join(f"(SELECT count(*) FROM patients WHERE patient_id IN (SELECT patient_id FROM conditions WHERE code = '{code}')) AS {name}" for name, code in settings.PROGRAMME_CONDITION_CODES.items())}
+"""
+
+
 def programme_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total patients and the number in each programme."""
     from healthloom.operators.programmes import programme_headcount as count

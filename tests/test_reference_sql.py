@@ -8,13 +8,14 @@ import os
 import duckdb
 import pytest
 
-from healthloom.plans import quality, reports
+from healthloom.plans import jobs, quality, reports
 
 CASES = [
     (reports.flag_summary, reports.FLAG_SUMMARY_SQL),
     (reports.condition_summary, reports.CONDITION_SUMMARY_SQL),
     (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (reports.household_sizes, reports.HOUSEHOLD_SIZES_SQL),
+    (jobs.programme_headcount, jobs.PROGRAMME_HEADCOUNT_SQL),
 ]
 
 
@@ -43,3 +44,13 @@ def test_odd_rows_match_reference_sql(spark, data_root):
     folder = os.path.join(data_root, "odd")
     for job, sql in CASES:
         assert _norm([tuple(r) for r in job(spark, folder).collect()]) == _norm(_duck(folder, sql)), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_location_tree_matches_recursive_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    ours = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in j.location_tree(spark, folder).collect()]
+    theirs = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in _duck(folder, j.LOCATION_TREE_SQL)]
+    assert _norm(ours) == _norm(theirs)
