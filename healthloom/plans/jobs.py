@@ -386,6 +386,68 @@ def form_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).form_items
 
 
+# The vaccine schedule as SQL VALUES rows, for the reference query below.
+_SCHEDULE_VALUES_SQL = ", ".join("('%s','%s',%s,'%s')" % (p, n, "NULL" if a is None else "'%s'" % a, l)
+                                 for p, n, a, l, *_ in settings.VACCINE_SCHEDULE)
+
+# Vaccine doses from the immunization forms, extracted independently in DuckDB (recursive item walk).
+IMMUNIZATION_DOSES_SQL = f"""
+WITH RECURSIVE forms AS (
+  SELECT json_extract_string(resource, '$.id') AS form_id, resource,
+         json_extract_string(resource, '$.questionnaire') AS questionnaire
+  FROM ({_current_rows_sql('raw_questionnaire_response')})
+  WHERE json_extract_string(resource, '$.questionnaire') IN ('{"','".join(settings.DEFAULT_FORMS.immunization_forms())}')
+     OR lower(resource) LIKE '%vaccine%'
+),
+items(form_id, item) AS (
+  SELECT form_id, unnest(CAST(json_extract(resource, '$.item') AS JSON[])) FROM forms
+  UNION ALL
+  SELECT form_id, unnest(CAST(json_extract(item, '$.item') AS JSON[])) FROM items WHERE json_extract(item, '$.item') IS NOT NULL
+),
+flat AS (SELECT form_id, json_extract_string(item, '$.linkId') AS link, item FROM items),
+answers AS (
+  SELECT form_id,
+    max(json_extract_string(item, '$.answer[0].valueString')) FILTER (WHERE link IN ('patient-id','patient-id-hidden')) AS pid,
+    max(json_extract_string(item, '$.answer[0].valueDate')) FILTER (WHERE link = 'vaccines-date') AS vdate,
+    max(json_extract_string(item, '$.answer[0].valueString')) FILTER (WHERE link = 'vaccine-name') AS sname,
+    max(json_extract_string(item, '$.answer[0].valueDate')) FILTER (WHERE link = '{settings.DEFAULT_FORMS.single_dose_date_link}') AS sdate,
+    max(json_extract_string(item, '$.answer[0].valueCoding.code')) FILTER (WHERE link = 'received-malaria-vaccine') AS mal,
+    max(json_extract_string(item, '$.answer[0].valueBoolean')) FILTER (WHERE link = 'hpv-vaccine-received') AS hrec,
+    max(json_extract_string(item, '$.answer[0].valueDate')) FILTER (WHERE link = 'hpv-vaccine-date') AS hdate,
+    {", ".join(f"max(json_extract_string(item, '$.answer[0].valueBoolean')) FILTER (WHERE link = 'dose-{n}-received') AS r{n}, max(json_extract_string(item, '$.answer[0].valueDate')) FILTER (WHERE link = 'dose-{n}-date') AS d{n}" for n in range(1,5))}
+  FROM flat GROUP BY form_id
+),
+base AS (
+  SELECT f.form_id, f.questionnaire, a.*,
+         coalesce(regexp_replace(json_extract_string(f.resource, '$.subject.reference'), '^Patient/', ''), a.pid) AS patient_id
+  FROM forms f JOIN answers a USING (form_id)
+),
+doses AS (
+  SELECT b.form_id, 'child_immunization_record_all' AS source_form, fl.link AS source_link_id,
+         json_extract_string(ans, '$.valueReference.display') AS vaccine_name, b.patient_id, b.vdate AS d
+  FROM flat fl JOIN base b USING (form_id), unnest(CAST(json_extract(fl.item, '$.answer') AS JSON[])) AS t(ans)
+  WHERE b.questionnaire = '{settings.FORM_RECORD_ALL}' AND fl.link LIKE 'selected-vaccines-%'
+  UNION ALL
+  SELECT form_id, 'child_immunization_single', 'vaccine-name', sname, patient_id, sdate FROM base
+  WHERE questionnaire IS NOT NULL AND questionnaire <> '{settings.FORM_RECORD_ALL}'
+  {" ".join(f"UNION ALL SELECT form_id, 'malaria_vaccine_record', 'dose-{n}-date', 'Malaria Vaccine Dose {n}', patient_id, d{n} FROM base WHERE questionnaire = '{settings.FORM_MALARIA}' AND mal = 'yes' AND lower(trim(r{n})) IN ('true','t','yes','y','1')" for n in range(1,5))}
+  UNION ALL
+  SELECT form_id, 'hpv_vaccine_record', 'hpv-vaccine-date', 'HPV Vaccine', patient_id, hdate FROM base
+  WHERE questionnaire = '{settings.FORM_HPV}' AND lower(trim(hrec)) IN ('true','t','yes','y','1')
+),
+valid AS (
+  SELECT DISTINCT form_id, source_form, source_link_id, vaccine_name, patient_id,
+         CASE WHEN regexp_matches(trim(d), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr(trim(d), 1, 10) AS DATE) END AS administered_date
+  FROM doses WHERE vaccine_name IS NOT NULL
+),
+schedule(programme, vaccine_name, antigen_group, dose_label) AS (VALUES {_SCHEDULE_VALUES_SQL})
+SELECT v.form_id AS questionnaire_response_id, v.source_form, v.source_link_id, v.vaccine_name, v.patient_id,
+       v.administered_date, coalesce(s.programme, 'unknown') AS programme, s.antigen_group, coalesce(s.dose_label, '') AS dose_label
+FROM valid v LEFT JOIN schedule s ON s.vaccine_name = replace(v.vaccine_name, '_', '-')
+WHERE v.administered_date IS NOT NULL
+"""
+
+
 def immunization_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine doses from the immunization forms, matched to the schedule."""
     from healthloom.operators.immunization import DOSE_COLUMNS

@@ -54,3 +54,14 @@ def test_location_tree_matches_recursive_sql(spark, data_root, scale):
     ours = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in j.location_tree(spark, folder).collect()]
     theirs = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in _duck(folder, j.LOCATION_TREE_SQL)]
     assert _norm(ours) == _norm(theirs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_doses_match_recursive_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    cols = ["questionnaire_response_id", "source_form", "source_link_id", "vaccine_name", "patient_id",
+            "administered_date", "programme", "antigen_group", "dose_label"]
+    ours = [tuple(r) for r in j.immunization_facts_refresh(spark, folder).select(*cols).collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_DOSES_SQL))
