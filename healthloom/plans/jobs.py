@@ -455,6 +455,70 @@ def immunization_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).doses.select(*DOSE_COLUMNS)
 
 
+# The full schedule as SQL VALUES rows (programme, name, antigen, label, number, due, latest, FIC).
+_FULL_SCHEDULE_VALUES_SQL = ", ".join(
+    "('%s','%s','%s','%s',%d,%s,%s,%s)" % (p, n, a, lbl, num, "NULL" if due is None else due,
+                                          "NULL" if late is None else late, "true" if fic else "false")
+    for p, n, a, lbl, num, due, late, fic in settings.VACCINE_SCHEDULE)
+
+# Row-level status for the two standard periods, computed independently in DuckDB.
+IMMUNIZATION_STATUS_SQL = f"""
+WITH doses AS (SELECT * FROM ({IMMUNIZATION_DOSES_SQL})),
+patients AS (
+  SELECT json_extract_string(resource, '$.id') AS patient_id,
+         json_extract_string(resource, '$.gender') AS gender,
+         CASE WHEN regexp_matches(trim(json_extract_string(resource, '$.birthDate')), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(trim(json_extract_string(resource, '$.birthDate')), 1, 10) AS DATE) END AS birth_date,
+         CASE WHEN lower(trim(json_extract_string(resource, '$.active'))) IN ('false','f','no','n','0') THEN false ELSE true END AS is_active,
+         coalesce(CASE WHEN lower(trim(json_extract_string(resource, '$.deceasedBoolean'))) IN ('true','t','yes','y','1') THEN true
+                       WHEN lower(trim(json_extract_string(resource, '$.deceasedBoolean'))) IN ('false','f','no','n','0') THEN false END,
+                  regexp_matches(trim(json_extract_string(resource, '$.deceasedDateTime')), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  AND TRY_CAST(substr(trim(json_extract_string(resource, '$.deceasedDateTime')), 1, 10) AS DATE) IS NOT NULL
+                  AND TRY_CAST(trim(json_extract_string(resource, '$.deceasedDateTime')) AS TIMESTAMPTZ) IS NOT NULL,
+                  false) AS is_deceased
+  FROM ({_current_rows_sql('raw_patient')})
+),
+cohort AS (SELECT * FROM patients WHERE birth_date IS NOT NULL AND is_active AND NOT is_deceased),
+periods(period_start, period_end) AS (VALUES (DATE '2025-11-01', DATE '2025-12-01'), (DATE '2025-12-01', DATE '2026-01-01')),
+schedule(programme, vaccine_name, antigen_group, dose_label, dose_number, due_days, latest_days, fic_required)
+  AS (VALUES {_FULL_SCHEDULE_VALUES_SQL}),
+firsts AS (SELECT patient_id, replace(vaccine_name, '_', '-') AS vaccine, min(administered_date) AS first_date
+           FROM doses WHERE patient_id IS NOT NULL GROUP BY 1, 2),
+basis AS (SELECT patient_id, min(administered_date) AS first_under5 FROM doses
+          WHERE patient_id IS NOT NULL AND programme IN ('child_immunization', 'malaria_vaccine') GROUP BY 1),
+expected AS (
+  SELECT p.period_start, p.period_end, c.patient_id, s.*,
+         CAST(c.birth_date + s.due_days AS DATE) AS due_date, CAST(c.birth_date + s.latest_days AS DATE) AS latest_date,
+         CASE WHEN f.first_date < p.period_end THEN f.first_date END AS received_date,
+         b.first_under5
+  FROM cohort c CROSS JOIN periods p JOIN schedule s
+    ON (s.programme <> 'hpv_vaccine' AND c.birth_date > p.period_end - INTERVAL 5 YEAR)
+    OR (s.programme = 'hpv_vaccine' AND lower(coalesce(c.gender, '')) IN ('female', 'f')
+        AND date_part('year', age(CAST(p.period_end AS TIMESTAMP), CAST(c.birth_date AS TIMESTAMP))) BETWEEN 9 AND 19)
+  LEFT JOIN firsts f ON f.patient_id = c.patient_id AND f.vaccine = s.vaccine_name
+  LEFT JOIN basis b ON b.patient_id = c.patient_id
+),
+flagged AS (
+  SELECT *, coalesce(due_date < period_end, false) AS is_due FROM expected
+),
+fic AS (
+  SELECT period_start, patient_id,
+         coalesce(bool_and(received_date IS NOT NULL) FILTER (WHERE programme = 'child_immunization' AND fic_required AND is_due), false) AS is_fic
+  FROM flagged GROUP BY 1, 2
+)
+SELECT f.period_start, f.patient_id, f.vaccine_name, f.programme, f.antigen_group, f.dose_label, f.due_date, f.latest_date,
+       f.received_date, f.is_due, coalesce(f.received_date > f.latest_date, false) AS is_late,
+       CASE WHEN f.is_due AND f.received_date IS NULL THEN CAST(f.period_end - f.due_date AS INTEGER) END AS days_overdue,
+       f.is_due AND f.received_date IS NULL AS is_under_immunised,
+       f.programme <> 'hpv_vaccine' AND (f.first_under5 IS NULL OR f.first_under5 >= f.period_end) AS is_zero_dose,
+       coalesce(f.received_date >= f.period_start AND f.received_date < f.period_end, false) AS received_this_period,
+       x.is_fic,
+       CASE WHEN f.due_date IS NULL THEN 'eligible' WHEN NOT f.is_due THEN 'not_due'
+            WHEN f.received_date IS NOT NULL THEN 'received' ELSE 'due_missing' END AS follow_up_status
+FROM flagged f JOIN fic x USING (period_start, patient_id)
+"""
+
+
 def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS) -> DataFrame:
     """Row-level status per period, patient and expected dose."""
     from healthloom.operators.immunization import STATUS_COLUMNS
@@ -462,6 +526,13 @@ def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STAT
     return _w(spark, data_dir).immunization_status(list(periods)).select(*STATUS_COLUMNS)
 
 
+# Stricter zero-dose list from the reference status query.
+ZERO_DOSE_PENTA1_SQL = f"""
+SELECT period_start, patient_id, due_date, days_overdue FROM ({IMMUNIZATION_STATUS_SQL})
+WHERE vaccine_name = 'DPT-HepB Hib 1 at 6 weeks Vaccine' AND is_due AND received_date IS NULL
+"""
+
+
 def zero_dose_penta1(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS) -> DataFrame:
     """Children whose first DPT-HepB-Hib dose is due and not received."""
     status = _w(spark, data_dir).immunization_status(list(periods))

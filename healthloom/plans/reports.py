@@ -297,6 +297,21 @@ def missing_antigens_per_child(spark: SparkSession, data_dir: str, period_start:
         "missing_count", F.col("max_days_overdue").cast("int").alias("max_days_overdue"))
 
 
+def _flagged_children_sql() -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_STATUS_SQL
+
+    return f"""
+WITH status AS (SELECT * FROM ({IMMUNIZATION_STATUS_SQL}) WHERE period_start = DATE '2025-12-01')
+SELECT DISTINCT 'zero_dose' AS flag, patient_id FROM status WHERE is_zero_dose
+UNION
+SELECT DISTINCT 'under_immunised' AS flag, patient_id FROM status WHERE is_under_immunised
+"""
+
+
+# Distinct flagged children of December 2025 from the reference status query.
+FLAGGED_CHILDREN_SQL = _flagged_children_sql()
+
+
 def flagged_children(spark: SparkSession, data_dir: str, period_start: dt.date = REPORT_PERIOD_START) -> DataFrame:
     """Distinct zero-dose and distinct under-immunised children of a period."""
     status = _status(_w(spark, data_dir), period_start)

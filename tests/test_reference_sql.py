@@ -16,6 +16,8 @@ CASES = [
     (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (reports.household_sizes, reports.HOUSEHOLD_SIZES_SQL),
     (jobs.programme_headcount, jobs.PROGRAMME_HEADCOUNT_SQL),
+    (jobs.zero_dose_penta1, jobs.ZERO_DOSE_PENTA1_SQL),
+    (reports.flagged_children, reports.FLAGGED_CHILDREN_SQL),
 ]
 
 
@@ -65,3 +67,12 @@ def test_doses_match_recursive_sql(spark, data_root, scale):
             "administered_date", "programme", "antigen_group", "dose_label"]
     ours = [tuple(r) for r in j.immunization_facts_refresh(spark, folder).select(*cols).collect()]
     assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_DOSES_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_status_matches_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    ours = [tuple(r) for r in j.immunization_status_refresh(spark, folder).collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_STATUS_SQL))
