@@ -244,6 +244,49 @@ def stg_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# Household, location, deceased flag and age in days of each patient, computed independently in DuckDB.
+CLIENT_HOUSEHOLD_LOCATION_SQL = f"""
+WITH patients AS (
+  SELECT json_extract_string(resource, '$.id') AS patient_id, resource
+  FROM ({_current_rows_sql('raw_patient')})
+),
+groups AS (
+  SELECT json_extract_string(resource, '$.id') AS household_id, resource,
+         (SELECT max(_airbyte_extracted_at) FROM raw_group g
+           WHERE json_extract_string(g.resource, '$.id') = json_extract_string(c.resource, '$.id')) AS extracted_at
+  FROM ({_current_rows_sql('raw_group')}) c
+  WHERE json_extract_string(resource, '$.code.coding[0].code') = '35359004'
+    AND lower(coalesce(trim(json_extract_string(resource, '$.active')), 'true')) NOT IN ('false','f','no','n','0')
+),
+links AS (
+  SELECT g.household_id, g.extracted_at,
+         CASE WHEN strpos(json_extract_string(g.resource, '$.managingEntity.reference'), '/') > 0
+              THEN nullif(split_part(json_extract_string(g.resource, '$.managingEntity.reference'), '/', 2), '')
+              ELSE nullif(trim(json_extract_string(g.resource, '$.managingEntity.reference')), '') END AS location_id,
+         split_part(json_extract_string(m, '$.entity.reference'), '/', 2) AS patient_id,
+         lower(trim(coalesce(json_extract_string(m, '$.inactive'), ''))) IN ('true','t','yes','y','1') AS inactive
+  FROM groups g, unnest(CAST(json_extract(g.resource, '$.member') AS JSON[])) AS t(m)
+  WHERE split_part(json_extract_string(m, '$.entity.reference'), '/', 1) = 'Patient'
+    AND strpos(json_extract_string(m, '$.entity.reference'), '/') > 0
+),
+active_links AS (
+  SELECT household_id, patient_id, any_value(extracted_at) AS extracted_at, any_value(location_id) AS location_id
+  FROM links GROUP BY 1, 2 HAVING bool_or(NOT inactive)
+),
+chosen AS (
+  SELECT patient_id, household_id, location_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY extracted_at DESC, household_id) AS rn FROM active_links
+  ) WHERE rn = 1
+)
+SELECT p.patient_id, c.household_id,
+       coalesce(c.location_id, json_extract_string(list_filter(
+           CAST(json_extract(p.resource, '$.meta.tag') AS JSON[]),
+           lambda t: json_extract_string(t, '$.system') = '{settings.TAG_SYSTEM_PREFIX}{settings.TAG_LOCATION}')[1], '$.code'))
+           AS location_id
+FROM patients p LEFT JOIN chosen c USING (patient_id)
+"""
+
+
 def client_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension as of the reporting date."""
     from healthloom.operators.clients import CLIENT_DIMENSION_COLUMNS

@@ -76,3 +76,12 @@ def test_status_matches_sql(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     ours = [tuple(r) for r in j.immunization_status_refresh(spark, folder).collect()]
     assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_STATUS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_client_households_and_locations_match_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    ours = [tuple(r) for r in j.client_dimension_refresh(spark, folder).select("patient_id", "household_id", "location_id").collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.CLIENT_HOUSEHOLD_LOCATION_SQL))
