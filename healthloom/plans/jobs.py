@@ -504,8 +504,11 @@ _FULL_SCHEDULE_VALUES_SQL = ", ".join(
                                           "NULL" if late is None else late, "true" if fic else "false")
     for p, n, a, lbl, num, due, late, fic in settings.VACCINE_SCHEDULE)
 
-# Row-level status for the two standard periods, computed independently in DuckDB.
-IMMUNIZATION_STATUS_SQL = f"""
+def _status_sql(periods, zero_basis_programmes) -> str:
+    """DuckDB status rows for the given periods; zero-dose looks at doses of ``zero_basis_programmes``."""
+    period_rows = ", ".join(f"(DATE '{s}', DATE '{e}')" for s, e in periods)
+    basis = ", ".join(f"'{p}'" for p in zero_basis_programmes)
+    return f"""
 WITH doses AS (SELECT * FROM ({IMMUNIZATION_DOSES_SQL})),
 patients AS (
   SELECT json_extract_string(resource, '$.id') AS patient_id,
@@ -522,13 +525,13 @@ patients AS (
   FROM ({_current_rows_sql('raw_patient')})
 ),
 cohort AS (SELECT * FROM patients WHERE birth_date IS NOT NULL AND is_active AND NOT is_deceased),
-periods(period_start, period_end) AS (VALUES (DATE '2025-11-01', DATE '2025-12-01'), (DATE '2025-12-01', DATE '2026-01-01')),
+periods(period_start, period_end) AS (VALUES {period_rows}),
 schedule(programme, vaccine_name, antigen_group, dose_label, dose_number, due_days, latest_days, fic_required)
   AS (VALUES {_FULL_SCHEDULE_VALUES_SQL}),
 firsts AS (SELECT patient_id, replace(vaccine_name, '_', '-') AS vaccine, min(administered_date) AS first_date
            FROM doses WHERE patient_id IS NOT NULL GROUP BY 1, 2),
 basis AS (SELECT patient_id, min(administered_date) AS first_under5 FROM doses
-          WHERE patient_id IS NOT NULL AND programme IN ('child_immunization', 'malaria_vaccine') GROUP BY 1),
+          WHERE patient_id IS NOT NULL AND programme IN ({basis}) GROUP BY 1),
 expected AS (
   SELECT p.period_start, p.period_end, c.patient_id, s.*,
          CAST(c.birth_date + s.due_days AS DATE) AS due_date, CAST(c.birth_date + s.latest_days AS DATE) AS latest_date,
@@ -562,6 +565,10 @@ FROM flagged f JOIN fic x USING (period_start, patient_id)
 """
 
 
+# Row-level status for the two standard periods, computed independently in DuckDB.
+IMMUNIZATION_STATUS_SQL = _status_sql(STATUS_PERIODS, (settings.CHILD_PROGRAMME, settings.MALARIA_PROGRAMME))
+
+
 def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS) -> DataFrame:
     """Row-level status per period, patient and expected dose."""
     from healthloom.operators.immunization import STATUS_COLUMNS
@@ -585,6 +592,98 @@ def zero_dose_penta1(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS)
     ).select("period_start", "patient_id", "due_date", "days_overdue")
 
 
+def _aggregate_sql(periods) -> str:
+    """DuckDB monthly aggregate: coverage per dose and four KPIs at six levels (aggregate rule set)."""
+    anchors = ", ".join(f"'{a}'" for a in settings.LOCATION_ANCHORS)
+    levels = (("district", "district_id", "district_name"), ("subcounty", "subcounty_id", "subcounty_name"),
+              ("parish", "parish_id", "parish_name"), ("facility", "facility_id", "facility_name"),
+              ("village", "village_id", "village_name"))
+    fan = " UNION ALL ".join(
+        ["SELECT 'national' AS level, 'national' AS location_id, 'national' AS location_name, * FROM pd"]
+        + [f"SELECT '{lvl}', coalesce({i}, 'unknown'), {n}, * FROM pd" for lvl, i, n in levels])
+    fan_patients = fan.replace("FROM pd", "FROM pp")
+    return f"""
+WITH status AS (SELECT * FROM ({_status_sql(periods, (settings.CHILD_PROGRAMME,))})),
+tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+cut AS (
+  SELECT *, list_position(list_transform(name_path, lambda n: list_contains([{anchors}], lower(trim(n)))), true) AS pos
+  FROM tree
+),
+admin AS (
+  SELECT location_id,
+         CASE WHEN pos > 0 THEN list_slice(id_path, pos, len(id_path)) END AS ids,
+         CASE WHEN pos > 0 THEN list_slice(name_path, pos, len(name_path)) END AS names, location_name
+  FROM cut
+),
+geo AS (
+  SELECT location_id, ids[2] AS district_id, names[2] AS district_name, ids[4] AS subcounty_id,
+         names[4] AS subcounty_name, ids[5] AS parish_id, names[5] AS parish_name, ids[6] AS facility_id,
+         names[6] AS facility_name,
+         CASE WHEN ids IS NULL OR len(ids) > 7 THEN location_id ELSE ids[7] END AS village_id,
+         CASE WHEN ids IS NULL OR len(ids) > 7 THEN location_name ELSE names[7] END AS village_name
+  FROM admin
+),
+homes AS (SELECT * FROM ({CLIENT_HOUSEHOLD_LOCATION_SQL})),
+schedule(programme, vaccine_name, antigen_group, dose_label, dose_number, due_days, latest_days, fic_required)
+  AS (VALUES {_FULL_SCHEDULE_VALUES_SQL}),
+pd AS (
+  SELECT s.*, sc.dose_number, g.district_id, g.district_name, g.subcounty_id, g.subcounty_name, g.parish_id,
+         g.parish_name, g.facility_id, g.facility_name, g.village_id, g.village_name
+  FROM status s JOIN schedule sc USING (vaccine_name)
+  LEFT JOIN homes h USING (patient_id) LEFT JOIN geo g ON g.location_id = h.location_id
+),
+pp AS (
+  SELECT period_start, patient_id, any_value(district_id) AS district_id, any_value(district_name) AS district_name,
+         any_value(subcounty_id) AS subcounty_id, any_value(subcounty_name) AS subcounty_name,
+         any_value(parish_id) AS parish_id, any_value(parish_name) AS parish_name,
+         any_value(facility_id) AS facility_id, any_value(facility_name) AS facility_name,
+         any_value(village_id) AS village_id, any_value(village_name) AS village_name,
+         bool_or(is_zero_dose) AS zd, bool_or(is_under_immunised) AS ui, bool_or(received_this_period) AS rec,
+         bool_or(programme = 'child_immunization' AND is_due) AS fic_due, bool_or(is_fic) AS fic
+  FROM pd GROUP BY 1, 2
+),
+cov AS (
+  SELECT period_start, level, location_id, max(location_name) AS location_name, programme, antigen_group, dose_label,
+         dose_number, count(*) AS eligible, count(*) FILTER (WHERE is_due) AS due,
+         count(*) FILTER (WHERE is_due AND received_date IS NOT NULL) AS received,
+         count(*) FILTER (WHERE is_due AND received_date IS NULL) AS missed, count(*) FILTER (WHERE is_late) AS late,
+         count(*) FILTER (WHERE received_this_period) AS received_this_period
+  FROM ({fan}) GROUP BY period_start, level, location_id, programme, antigen_group, dose_label, dose_number
+),
+kpi AS (
+  SELECT period_start, level, location_id, max(location_name) AS location_name, count(*) FILTER (WHERE zd) AS zd,
+         count(*) FILTER (WHERE ui) AS ui, count(*) FILTER (WHERE rec) AS rec,
+         count(*) FILTER (WHERE fic_due) AS fic_due, count(*) FILTER (WHERE fic) AS fic
+  FROM ({fan_patients}) GROUP BY period_start, level, location_id
+)
+SELECT period_start AS period_month, level, location_id, location_name,
+       upper('IMM-COV-' || regexp_replace(programme, '[^a-zA-Z0-9]+', '_', 'g') || '-'
+             || regexp_replace(antigen_group, '[^a-zA-Z0-9]+', '_', 'g') || '-' || dose_number) AS indicator_code,
+       programme, antigen_group, dose_label, eligible, due, received, missed, late, received_this_period,
+       round(100.0 * received / nullif(due, 0), 1) AS value
+FROM cov
+UNION ALL
+SELECT period_start, level, location_id, location_name, code, NULL, NULL, NULL, 0, d, r, 0, 0, 0, v
+FROM kpi, LATERAL (VALUES ('IMM-ZD-OPEN', 0, 0, CAST(zd AS DOUBLE)), ('IMM-UI-OPEN', 0, 0, CAST(ui AS DOUBLE)),
+                          ('IMM-RECOVERED', 0, 0, CAST(rec AS DOUBLE)),
+                          ('IMM-FIC-COV', fic_due, fic, round(100.0 * fic / nullif(fic_due, 0), 1))) AS x(code, d, r, v)
+"""
+
+
+# The monthly aggregate of December 2025, computed independently in DuckDB.
+IMMUNIZATION_MONTHLY_AGGREGATE_SQL = _aggregate_sql([REPORT_MONTH])
+
+
+def _backfill_sql() -> str:
+    from healthloom.operators.immunization import month_periods
+
+    return _aggregate_sql(month_periods(BACKFILL_FIRST, BACKFILL_LAST))
+
+
+# Every month of the programme, computed independently in DuckDB.
+IMMUNIZATION_AGGREGATE_BACKFILL_SQL = _backfill_sql()
+
+
 def immunization_monthly_aggregate(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
     """Coverage per dose and four KPIs at six levels for one month."""
     return _w(spark, data_dir).immunization_aggregate([month])

@@ -413,6 +413,45 @@ def indicator_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("value").alias("value")).select("location_id", "location_name", "widget", "count", "value")
 
 
+def _on_aggregate(sql: str) -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_MONTHLY_AGGREGATE_SQL
+
+    return f"WITH agg AS (SELECT * FROM ({IMMUNIZATION_MONTHLY_AGGREGATE_SQL}))\n{sql}"
+
+
+# The four KPIs per facility name, from the reference aggregate query.
+FACILITY_KPI_PIVOT_SQL = _on_aggregate("""
+SELECT location_name,
+       CAST(sum(value) FILTER (WHERE indicator_code = 'IMM-ZD-OPEN') AS BIGINT) AS zero_dose,
+       CAST(sum(value) FILTER (WHERE indicator_code = 'IMM-UI-OPEN') AS BIGINT) AS under_immunised,
+       CAST(sum(value) FILTER (WHERE indicator_code = 'IMM-RECOVERED') AS BIGINT) AS recovered,
+       sum(due) FILTER (WHERE indicator_code = 'IMM-FIC-COV') AS fic_due,
+       sum(received) FILTER (WHERE indicator_code = 'IMM-FIC-COV') AS fic,
+       round(100.0 * sum(received) FILTER (WHERE indicator_code = 'IMM-FIC-COV')
+             / nullif(sum(due) FILTER (WHERE indicator_code = 'IMM-FIC-COV'), 0), 1) AS fic_pct
+FROM agg WHERE level = 'facility' GROUP BY location_name
+""")
+
+# The 20 facilities with the most zero-dose children, from the reference aggregate query.
+TOP_FACILITIES_SQL = _on_aggregate("""
+SELECT CAST(row_number() OVER (ORDER BY value DESC, location_id) AS INTEGER) AS rank, location_id, location_name,
+       CAST(value AS BIGINT) AS zero_dose
+FROM agg WHERE level = 'facility' AND indicator_code = 'IMM-ZD-OPEN'
+ORDER BY value DESC, location_id LIMIT 20
+""")
+
+# Villages ranked by zero-dose and under-immunised children, from the reference aggregate query.
+VILLAGE_BURDEN_SQL = _on_aggregate("""
+SELECT *, CAST(row_number() OVER (ORDER BY zero_dose DESC, under_immunised DESC, location_id) AS INTEGER) AS rank
+FROM (
+  SELECT location_id, max(location_name) AS location_name,
+         CAST(coalesce(max(value) FILTER (WHERE indicator_code = 'IMM-ZD-OPEN'), 0) AS BIGINT) AS zero_dose,
+         CAST(coalesce(max(value) FILTER (WHERE indicator_code = 'IMM-UI-OPEN'), 0) AS BIGINT) AS under_immunised
+  FROM agg WHERE level = 'village' GROUP BY location_id
+)
+""")
+
+
 def facility_kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four KPIs as columns, one row per facility name."""
     agg = _aggregate(_w(spark, data_dir)).where(F.col("level") == "facility")

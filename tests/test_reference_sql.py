@@ -18,6 +18,9 @@ CASES = [
     (jobs.programme_headcount, jobs.PROGRAMME_HEADCOUNT_SQL),
     (jobs.zero_dose_penta1, jobs.ZERO_DOSE_PENTA1_SQL),
     (reports.flagged_children, reports.FLAGGED_CHILDREN_SQL),
+    (reports.facility_kpi_pivot, reports.FACILITY_KPI_PIVOT_SQL),
+    (reports.top_facilities, reports.TOP_FACILITIES_SQL),
+    (reports.village_burden, reports.VILLAGE_BURDEN_SQL),
 ]
 
 
@@ -85,3 +88,12 @@ def test_client_households_and_locations_match_sql(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     ours = [tuple(r) for r in j.client_dimension_refresh(spark, folder).select("patient_id", "household_id", "location_id").collect()]
     assert _norm(ours) == _norm(_duck(folder, j.CLIENT_HOUSEHOLD_LOCATION_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_monthly_aggregate_matches_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    ours = [tuple(r) for r in j.immunization_monthly_aggregate(spark, folder).collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_MONTHLY_AGGREGATE_SQL))
