@@ -292,15 +292,15 @@ def month_periods(first_month: dt.date, last_month: dt.date) -> list[tuple[dt.da
 
 def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str = STATUS_RULE,
                     schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
-    """One row per period and cohort patient, with the patient's expected doses as an array.
+    """One row per period and cohort patient with the patient-level flags of the period.
 
     ``cohort`` needs patient_id, birth_date, gender, is_active, is_deceased.
-    Each array element holds one schedule dose: whether it applies to the
-    patient, its due and latest dates, received date and row-level flags; the
-    row carries the patient-level flags (zero-dose, under-immunised,
-    recovered, FIC) for the period.  The schedule is unrolled into plain
-    column expressions (one set per dose), so the whole expansion is
-    code-generated and needs no window or second shuffle.
+    The row keeps the patient's first dose dates (``first_dates``) and the
+    applicability of the under-five and HPV schedules; ``expected_doses``
+    expands it to one row per applicable dose.  Patient flags (zero-dose,
+    under-immunised, recovered, FIC) are unrolled over the schedule as plain
+    boolean column expressions, so the whole step is code-generated and needs
+    no window or second shuffle.
     """
     eligible = cohort.where(
         F.col("birth_date").isNotNull() & F.coalesce("is_active", F.lit(True)) & ~F.coalesce("is_deceased", F.lit(False))
@@ -309,38 +309,21 @@ def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str =
     end, start, birth = F.col("period_end"), F.col("period_start"), F.col("birth_date")
     under5 = birth > F.add_months(end, -12 * settings.UNDER_FIVE_YEARS)
     girl = F.lower(F.coalesce(F.col("gender"), F.lit(""))).isin("female", "f")
-    hpv_age = ages.age_years(birth, end).between(settings.HPV_MIN_AGE_YEARS, settings.HPV_MAX_AGE_YEARS)
-    hpv_applies = girl & hpv_age
+    hpv_applies = girl & ages.age_years(birth, end).between(settings.HPV_MIN_AGE_YEARS, settings.HPV_MAX_AGE_YEARS)
     zero_basis = "first_child_date" if rule == AGGREGATE_RULE else "first_under5_date"
     no_basis_dose = F.col(zero_basis).isNull() | (F.col(zero_basis) >= end)
     false = F.lit(False)
 
-    doses, under_terms, recovered_terms, fic_due_terms, fic_missing_terms = [], [], [], [], []
-    for programme, name, antigen, label, number, due_days, latest_days, fic_required in schedule:
+    under_terms, recovered_terms, fic_due_terms, fic_missing_terms = [], [], [], []
+    for programme, name, _, _, _, due_days, _, fic_required in schedule:
         hpv = programme == settings.HPV_PROGRAMME
-        applies = hpv_applies if hpv else under5
-        due = F.date_add(birth, due_days) if due_days is not None else F.lit(None).cast("date")
-        latest = F.date_add(birth, latest_days) if latest_days is not None else F.lit(None).cast("date")
+        applies = F.col("_hpv_applies") if hpv else F.col("_under5")
         first = F.col("first_dates").getItem(name)
-        received = F.when(first < end, first)
-        is_due = F.coalesce(due < end, false)
-        missing = is_due & received.isNull()
-        this_period = F.coalesce((received >= start) & (received < end), false)
-        doses.append(F.struct(
-            applies.alias("applies"), F.lit(programme).alias("programme"), F.lit(name).alias("vaccine_name"),
-            F.lit(antigen).alias("antigen_group"), F.lit(label).alias("dose_label"),
-            F.lit(number).cast("int").alias("dose_number"), F.lit(fic_required).alias("fic_required"),
-            due.alias("due_date"), latest.alias("latest_date"), received.alias("received_date"),
-            is_due.alias("is_due"), F.coalesce(received > latest, false).alias("is_late"),
-            F.when(missing, F.datediff(end, due)).cast("int").alias("days_overdue"),
-            missing.alias("is_under_immunised"),
-            (false if hpv else no_basis_dose).alias("is_zero_dose"),
-            this_period.alias("received_this_period"),
-            F.when(due.isNull(), "eligible").when(~is_due, "not_due")
-            .when(received.isNotNull(), "received").otherwise("due_missing").alias("follow_up_status"),
-        ))
+        received = first < end
+        is_due = (birth < F.date_sub(end, due_days)) if due_days is not None else false
+        missing = is_due & F.coalesce(~received, F.lit(True))
         under_terms.append(applies & missing)
-        recovered_terms.append(applies & this_period)
+        recovered_terms.append(applies & F.coalesce((first >= start) & received, false))
         if programme == settings.CHILD_PROGRAMME and fic_required:
             fic_due_terms.append(applies & is_due)
             fic_missing_terms.append(applies & missing)
@@ -352,21 +335,60 @@ def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str =
         return out
 
     has_under5_doses = any(row[0] != settings.HPV_PROGRAMME for row in schedule)
+    flagged = rows.withColumn("_under5", under5).withColumn("_hpv_applies", hpv_applies).where(
+        F.col("_under5") | F.col("_hpv_applies"))
     fic_due = any_of(fic_due_terms)
-    return rows.where(under5 | hpv_applies).select(
+    return flagged.select(
         "*",
-        F.array(*doses).alias("doses"),
-        ((under5 & no_basis_dose) if has_under5_doses else false).alias("patient_zero_dose"),
+        ((F.col("_under5") & no_basis_dose) if has_under5_doses else false).alias("patient_zero_dose"),
         any_of(under_terms).alias("patient_under_immunised"),
         any_of(recovered_terms).alias("patient_recovered"),
         fic_due.alias("patient_fic_due"),
         (fic_due & ~any_of(fic_missing_terms)).alias("patient_fic"),
+        no_basis_dose.alias("_no_basis_dose"),
     )
 
 
-def expected_doses(patient_periods_df: DataFrame, *keep) -> DataFrame:
-    """One row per period, patient and applicable dose (column ``x`` holds the dose)."""
-    return patient_periods_df.select(*keep, F.explode("doses").alias("x")).where(F.col("x.applies"))
+def expected_doses(patient_periods_df: DataFrame, *keep, schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
+    """One row per period, patient and applicable dose (column ``x`` holds the dose).
+
+    The schedule is a literal array (folded to a constant), exploded on each
+    patient row; the dose's dates and flags are then computed once per row.
+    ``is_first_dose`` marks one row per period and patient (its first
+    applicable dose), where patient-level flags can be counted once.
+    """
+    requested = {k for k in keep if isinstance(k, str)}
+    internal = [c for c in ("birth_date", "period_start", "period_end", "first_dates", "_under5", "_hpv_applies",
+                            "_no_basis_dose") if c not in requested]
+    exploded = patient_periods_df.select(*keep, *internal, F.posexplode(schedule_array(schedule)).alias("_pos", "s"))
+    s = F.col("s")
+    hpv = s["programme"] == settings.HPV_PROGRAMME
+    applies = F.when(hpv, F.col("_hpv_applies")).otherwise(F.col("_under5"))
+    end, start, birth = F.col("period_end"), F.col("period_start"), F.col("birth_date")
+    due = F.date_add(birth, s["due_days"])
+    latest = F.date_add(birth, s["latest_days"])
+    first = F.col("first_dates").getItem(s["vaccine_name"])
+    received = F.when(first < end, first)
+    is_due = F.coalesce(due < end, F.lit(False))
+    missing = is_due & received.isNull()
+    dose = F.struct(
+        s["programme"].alias("programme"), s["vaccine_name"].alias("vaccine_name"),
+        s["antigen_group"].alias("antigen_group"), s["dose_label"].alias("dose_label"),
+        s["dose_number"].alias("dose_number"), s["fic_required"].alias("fic_required"),
+        due.alias("due_date"), latest.alias("latest_date"), received.alias("received_date"),
+        is_due.alias("is_due"), F.coalesce(received > latest, F.lit(False)).alias("is_late"),
+        F.when(missing, F.datediff(end, due)).cast("int").alias("days_overdue"),
+        missing.alias("is_under_immunised"),
+        (~hpv & F.col("_no_basis_dose")).alias("is_zero_dose"),
+        F.coalesce((received >= start) & (received < end), F.lit(False)).alias("received_this_period"),
+        F.when(due.isNull(), "eligible").when(~is_due, "not_due")
+        .when(received.isNotNull(), "received").otherwise("due_missing").alias("follow_up_status"),
+    )
+    under5_first = min((i for i, row in enumerate(schedule) if row[0] != settings.HPV_PROGRAMME), default=-1)
+    hpv_first = min((i for i, row in enumerate(schedule) if row[0] == settings.HPV_PROGRAMME), default=-1)
+    first_pos = F.when(F.col("_under5"), F.lit(under5_first)).otherwise(F.lit(hpv_first))
+    kept = [c for c in exploded.columns if c not in (*internal, "_pos", "s")]
+    return exploded.where(applies).select(*kept, dose.alias("x"), (F.col("_pos") == first_pos).alias("is_first_dose"))
 
 
 STATUS_COLUMNS = (
@@ -436,17 +458,21 @@ def _level_fanout(fine: DataFrame, measure_cols: list[str], key_cols: list[str])
 def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
     """Dose coverage and four KPIs per month, level and location.
 
-    Counts are first added up at the finest geography (all five level ids),
-    which is small, and only then expanded to the six levels: each patient
-    lies in exactly one location per level, so the sums are exact distinct
-    patient counts.
+    One scan of the expected doses adds counts up at the finest geography
+    (all five level ids) and dose; patient KPIs are counted on each patient's
+    first applicable dose row, so they ride along in the same aggregate.  The
+    fine table is small; only then is it expanded to the six levels: each
+    patient lies in exactly one location per level, so the sums are exact
+    distinct patient counts.
     """
     geo = [F.col(c) for c in GEO_COLUMNS]
     pp = patient_periods_df.withColumn("period_month", F.col("period_start"))
-
-    doses = expected_doses(pp, "period_month", *geo)
+    first = F.col("is_first_dose")
+    doses = expected_doses(pp, "period_month", *geo, "patient_zero_dose", "patient_under_immunised",
+                           "patient_recovered", "patient_fic_due", "patient_fic")
     x = F.col("x")
-    fine_cov = doses.groupBy(
+    kpi_measures = ["zero_dose", "under_immunised", "recovered", "fic_due", "fic"]
+    fine = doses.groupBy(
         "period_month", *GEO_COLUMNS, x["programme"].alias("programme"), x["antigen_group"].alias("antigen_group"),
         x["dose_label"].alias("dose_label"), x["dose_number"].alias("dose_number"),
     ).agg(
@@ -456,9 +482,10 @@ def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
         F.count_if(x["is_due"] & x["received_date"].isNull()).alias("missed"),
         F.count_if(x["is_late"]).alias("late"),
         F.count_if(x["received_this_period"]).alias("received_this_period"),
+        *[F.count_if(first & F.col(f"patient_{m}")).alias(m) for m in kpi_measures],
     )
     cov_measures = ["eligible", "due", "received", "missed", "late", "received_this_period"]
-    cov = _level_fanout(fine_cov, cov_measures, ["programme", "antigen_group", "dose_label", "dose_number"])
+    cov = _level_fanout(fine, cov_measures, ["programme", "antigen_group", "dose_label", "dose_number"])
     cov_rows = cov.select(
         "period_month", "level", "location_id", "location_name",
         coverage_code(F.col("programme"), F.col("antigen_group"), F.col("dose_number")).alias("indicator_code"),
@@ -466,15 +493,7 @@ def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
         *[F.col(m).cast("long").alias(m) for m in cov_measures],
         _pct("received", "due").alias("value"),
     )
-
-    fine_kpi = pp.groupBy("period_month", *GEO_COLUMNS).agg(
-        F.count_if("patient_zero_dose").alias("zero_dose"),
-        F.count_if("patient_under_immunised").alias("under_immunised"),
-        F.count_if("patient_recovered").alias("recovered"),
-        F.count_if("patient_fic_due").alias("fic_due"),
-        F.count_if("patient_fic").alias("fic"),
-    )
-    kpi_measures = ["zero_dose", "under_immunised", "recovered", "fic_due", "fic"]
+    fine_kpi = fine.groupBy("period_month", *GEO_COLUMNS).agg(*[F.sum(m).alias(m) for m in kpi_measures])
     kpi = _level_fanout(fine_kpi, kpi_measures, [])
     zero = F.lit(0).cast("long")
     null_s = F.lit(None).cast("string")

@@ -12,12 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom import settings
-from healthloom.runtime import prepare_session, table_path
+from healthloom.runtime import checkpoint_dir, prepare_session, table_path
 from healthloom.sources import raw
 from healthloom.sources.schemas import SEED_SCHEMA
 
@@ -30,8 +29,8 @@ class Warehouse:
     ``as_of`` is the reporting date used wherever the warehouse would read the
     clock (ages, open durations, current quarter).  With ``materialize`` the
     tables that many jobs share (current resources, dimensions, doses) are
-    persisted (memory, spilling to disk) the first time they are computed;
-    lost blocks are recomputed from lineage.
+    checkpointed to the session's checkpoint folder the first time they are
+    computed.
     """
 
     _shared: dict = {}
@@ -57,23 +56,27 @@ class Warehouse:
 
     @classmethod
     def release_shared(cls) -> None:
-        """Unpersist everything the shared warehouses materialized."""
+        """Forget the shared warehouses (their tables are rebuilt on next use)."""
         for wh in cls._shared.values():
             wh.release()
         cls._shared.clear()
 
     def release(self) -> None:
-        for df in self._memo.values():
-            if isinstance(df, DataFrame):
-                df.unpersist()
         self._memo.clear()
 
     def _keep(self, key, build):
-        """Build a table once; persist it when this warehouse materializes shared tables."""
+        """Build a table once; when this warehouse materializes, checkpoint it.
+
+        The reliable checkpoint (in the session's checkpoint folder) cuts the
+        lineage, so later plans start from the stored table instead of
+        re-analysing the whole chain, and a lost executor re-reads the
+        checkpoint rather than recomputing the chain.
+        """
         if key not in self._memo:
             df = build()
             if self.materialize:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
             self._memo[key] = df
         return self._memo[key]
 
@@ -343,13 +346,14 @@ class Warehouse:
     def patient_periods(self, periods, rule: str = "status") -> DataFrame:
         from healthloom.operators.immunization import patient_periods
 
-        key = ("patient_periods", tuple(periods), rule)
-        return self._keep(key, lambda: patient_periods(self.patient_geography, self.dose_summary, periods, rule))
+        # Not persisted: a join and column expressions, cheaper to recompute than to cache nested arrays.
+        return patient_periods(self.patient_geography, self.dose_summary, periods, rule)
 
     def immunization_status(self, periods) -> DataFrame:
         from healthloom.operators.immunization import status_rows
 
-        return status_rows(self.patient_periods(periods, "status"))
+        key = ("status", tuple(periods))
+        return self._keep(key, lambda: status_rows(self.patient_periods(periods, "status")))
 
     def immunization_aggregate(self, periods) -> DataFrame:
         from healthloom.operators.immunization import monthly_aggregate
