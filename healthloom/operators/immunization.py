@@ -367,7 +367,7 @@ def expected_doses(patient_periods_df: DataFrame, *keep, schedule=settings.VACCI
     end, start, birth = F.col("period_end"), F.col("period_start"), F.col("birth_date")
     due = F.date_add(birth, s["due_days"])
     latest = F.date_add(birth, s["latest_days"])
-    first = F.col("first_dates").getItem(s["vaccine_name"])
+    first = F.col("first_dates")[s["vaccine_name"]]
     received = F.when(first < end, first)
     is_due = F.coalesce(due < end, F.lit(False))
     missing = is_due & received.isNull()
