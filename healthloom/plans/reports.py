@@ -452,6 +452,64 @@ FROM (
 """)
 
 
+# Display order of child antigens as a SQL CASE, for the reference query below.
+_DISPLAY_ORDER_CASE = ("CASE antigen_group "
+                       + " ".join(f"WHEN '{a}' THEN {i}" for i, a in enumerate(settings.ANTIGEN_DISPLAY_ORDER, start=1))
+                       + f" ELSE {len(settings.ANTIGEN_DISPLAY_ORDER) + 1} END")
+
+# Child-dose coverage in display order, from the reference aggregate query.
+ANTIGEN_COVERAGE_TABLE_SQL = _on_aggregate(f"""
+SELECT period_month, level, location_id, antigen_group, dose_label,
+       CAST({_DISPLAY_ORDER_CASE} AS INTEGER) AS display_order,
+       due, received, missed, late,
+       CASE WHEN level = 'facility' AND value IS NULL THEN 0.0 ELSE value END AS coverage_pct
+FROM agg WHERE programme = 'child_immunization' AND level IN ('national', 'facility')
+""")
+
+# The nine dashboard widgets per facility, from the reference aggregate query.
+INDICATOR_BY_FACILITY_SQL = _on_aggregate("""
+SELECT location_id, max(location_name) AS location_name, widget, CAST(sum(cnt) AS BIGINT) AS count, max(val) AS value
+FROM (
+  SELECT location_id, location_name,
+         CASE WHEN indicator_code = 'IMM-ZD-OPEN' THEN 'zero_dose' WHEN indicator_code = 'IMM-UI-OPEN' THEN 'under_immunised'
+              WHEN indicator_code = 'IMM-RECOVERED' THEN 'recovered' WHEN indicator_code = 'IMM-FIC-COV' THEN 'fic'
+              WHEN indicator_code LIKE 'IMM-COV-%' AND antigen_group = 'DPT-HepB-Hib' AND dose_label = 'Dose 1' THEN 'dpt1'
+              WHEN indicator_code LIKE 'IMM-COV-%' AND antigen_group = 'Measles-Rubella' AND dose_label = 'Dose 1' THEN 'mr1'
+              WHEN indicator_code LIKE 'IMM-COV-%' AND antigen_group = 'Measles-Rubella' AND dose_label = 'Dose 2' THEN 'mr2'
+              WHEN indicator_code LIKE 'IMM-COV-%' AND programme = 'hpv_vaccine' THEN 'hpv'
+              WHEN indicator_code LIKE 'IMM-COV-%' AND programme = 'malaria_vaccine' THEN 'malaria' END AS widget,
+         CASE WHEN indicator_code IN ('IMM-ZD-OPEN', 'IMM-UI-OPEN', 'IMM-RECOVERED') THEN value
+              WHEN programme IN ('hpv_vaccine', 'malaria_vaccine') THEN received_this_period END AS cnt,
+         CASE WHEN indicator_code = 'IMM-FIC-COV'
+                OR (indicator_code LIKE 'IMM-COV-%' AND antigen_group IN ('DPT-HepB-Hib', 'Measles-Rubella')) THEN value END AS val
+  FROM agg WHERE level = 'facility'
+) WHERE widget IS NOT NULL GROUP BY location_id, widget
+""")
+
+
+def _on_backfill(sql: str) -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_AGGREGATE_BACKFILL_SQL
+
+    return f"WITH backfill AS (SELECT * FROM ({IMMUNIZATION_AGGREGATE_BACKFILL_SQL}))\n{sql}"
+
+
+# Monthly totals of the count indicators over facilities, from the reference backfill query.
+INDICATOR_TREND_SQL = _on_backfill("""
+SELECT period_month, indicator_code, CAST(sum(value) AS BIGINT) AS total
+FROM backfill WHERE level = 'facility' AND indicator_code IN ('IMM-ZD-OPEN', 'IMM-UI-OPEN', 'IMM-RECOVERED')
+GROUP BY 1, 2
+""")
+
+# National dose coverage over 12 months and district FIC over 6, from the reference backfill query.
+COVERAGE_TREND_SQL = _on_backfill("""
+SELECT period_month, level, location_id, location_name, indicator_code, value FROM backfill
+WHERE (level = 'national' AND indicator_code LIKE 'IMM-COV-%'
+       AND period_month BETWEEN DATE '2025-01-01' AND DATE '2025-12-01')
+   OR (level = 'district' AND indicator_code = 'IMM-FIC-COV'
+       AND period_month BETWEEN DATE '2025-07-01' AND DATE '2025-12-01')
+""")
+
+
 def facility_kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four KPIs as columns, one row per facility name."""
     agg = _aggregate(_w(spark, data_dir)).where(F.col("level") == "facility")

@@ -21,6 +21,8 @@ CASES = [
     (reports.facility_kpi_pivot, reports.FACILITY_KPI_PIVOT_SQL),
     (reports.top_facilities, reports.TOP_FACILITIES_SQL),
     (reports.village_burden, reports.VILLAGE_BURDEN_SQL),
+    (reports.antigen_coverage_table, reports.ANTIGEN_COVERAGE_TABLE_SQL),
+    (reports.indicator_by_facility, reports.INDICATOR_BY_FACILITY_SQL),
 ]
 
 
@@ -97,3 +99,10 @@ def test_monthly_aggregate_matches_sql(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     ours = [tuple(r) for r in j.immunization_monthly_aggregate(spark, folder).collect()]
     assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_MONTHLY_AGGREGATE_SQL))
+
+
+@pytest.mark.parametrize("job,sql", [("indicator_trend", "INDICATOR_TREND_SQL"), ("coverage_trend", "COVERAGE_TREND_SQL")])
+def test_backfill_reports_match_sql(spark, data_root, job, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    ours = [tuple(r) for r in getattr(reports, job)(spark, folder).collect()]
+    assert _norm(ours) == _norm(_duck(folder, getattr(reports, sql)))
