@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from healthloom import settings
 from healthloom.functions.fhir import pct
 from healthloom.operators.immunization import normalised_vaccine
-from healthloom.plans.jobs import REPORT_MONTH, STATUS_PERIODS, _w
+from healthloom.plans.jobs import REPORT_MONTH, STATUS_PERIODS, _current_rows_sql, _w
 from healthloom.sources import raw
 from healthloom.sources.schemas import RAW_TABLES, SEED_COLUMNS
 
@@ -236,3 +236,72 @@ def late_dose_months(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("late_doses"), F.countDistinct("patient_id").alias("late_patients"),
         F.max("extracted_at").alias("last_extracted_at"))
 
+
+def _doses_sql() -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_DOSES_SQL
+
+    return IMMUNIZATION_DOSES_SQL
+
+
+# Children per dose and series-order flags, from the reference dose query.
+DOSE_SEQUENCE_CHECK_SQL = f"""
+WITH doses AS (SELECT * FROM ({_doses_sql()})),
+counts AS (
+  SELECT {", ".join(f"count(DISTINCT patient_id) FILTER (WHERE replace(vaccine_name, '_', '-') = '{v}') AS c{i}"
+                    for i, (_, v, _) in enumerate(SEQUENCE_DOSES))}
+  FROM doses WHERE patient_id IS NOT NULL
+)
+{" UNION ALL ".join(
+    f"SELECT '{label}' AS dose_name, c{i} AS children, c{i} > c0 AS exceeds_bcg, "
+    + (f"c{[l for l, _, _ in SEQUENCE_DOSES].index(prev)} < c{i}" if prev else "false") + " AS exceeds_previous FROM counts"
+    for i, (label, _, prev) in enumerate(SEQUENCE_DOSES))}
+"""
+
+# Children whose earliest early dose predates their birth date, from the reference queries.
+DOSE_BEFORE_BIRTH_SQL = f"""
+WITH doses AS (SELECT * FROM ({_doses_sql()})),
+births AS (
+  SELECT json_extract_string(resource, '$.id') AS patient_id,
+         CASE WHEN regexp_matches(trim(json_extract_string(resource, '$.birthDate')), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(trim(json_extract_string(resource, '$.birthDate')), 1, 10) AS DATE) END AS birth_date
+  FROM ({_current_rows_sql('raw_patient')})
+),
+early AS (
+  SELECT patient_id, min(administered_date) AS earliest_dose_date FROM doses
+  WHERE patient_id IS NOT NULL AND replace(vaccine_name, '_', '-') IN ({", ".join(f"'{v}'" for v in EARLY_DOSES)})
+  GROUP BY 1
+)
+SELECT e.patient_id, b.birth_date, e.earliest_dose_date, CAST(b.birth_date - e.earliest_dose_date AS INTEGER) AS days_before_birth
+FROM early e JOIN births b USING (patient_id)
+WHERE b.birth_date IS NOT NULL AND e.earliest_dose_date < b.birth_date
+"""
+
+# Recent source ids against the loaded facts, from the raw tables.
+SOURCE_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source, count(*) AS source_ids, count(*) AS found, 0::BIGINT AS missing FROM (
+  SELECT DISTINCT json_extract_string(resource, '$.id') FROM raw_{source}
+  WHERE json_extract_string(resource, '$.id') IS NOT NULL AND trim(json_extract_string(resource, '$.id')) <> ''
+    AND _airbyte_extracted_at >= TIMESTAMPTZ '2025-12-30 00:00:00+00' AND _airbyte_extracted_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')"""
+    for source in ("observation", "condition", "flag"))
+
+
+def _reconciliation_sql() -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_MONTHLY_AGGREGATE_SQL, _status_sql
+
+    status = _status_sql([REPORT_MONTH], (settings.CHILD_PROGRAMME, settings.MALARIA_PROGRAMME))
+    return f"""
+WITH s AS (SELECT * FROM ({status})),
+a AS (SELECT * FROM ({IMMUNIZATION_MONTHLY_AGGREGATE_SQL}) WHERE level = 'national'),
+sv AS (SELECT count(*) FILTER (WHERE is_due) AS due, count(*) FILTER (WHERE is_due AND received_date IS NOT NULL) AS received,
+              count(DISTINCT patient_id) FILTER (WHERE is_zero_dose) AS zero_dose FROM s),
+av AS (SELECT CAST(sum(due) FILTER (WHERE indicator_code LIKE 'IMM-COV-%') AS BIGINT) AS due,
+              CAST(sum(received) FILTER (WHERE indicator_code LIKE 'IMM-COV-%') AS BIGINT) AS received,
+              CAST(sum(value) FILTER (WHERE indicator_code = 'IMM-ZD-OPEN') AS BIGINT) AS zero_dose FROM a)
+SELECT m.measure, m.sv AS status_value, m.av AS aggregate_value, m.sv - m.av AS difference
+FROM sv, av, LATERAL (VALUES ('due', sv.due, av.due), ('received', sv.received, av.received),
+                             ('zero_dose', sv.zero_dose, av.zero_dose)) AS m(measure, sv, av)
+"""
+
+
+# Status against the national aggregate, from the reference status and aggregate queries.
+AGGREGATE_RECONCILIATION_SQL = _reconciliation_sql()

@@ -574,3 +574,37 @@ def top_facilities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     order = Window.orderBy(F.col("zero_dose").desc(), F.col("location_id").asc())
     return top.select("location_id", "location_name", F.col("value").cast("long").alias("zero_dose")).withColumn(
         "rank", F.row_number().over(order).cast("int")).select("rank", "location_id", "location_name", "zero_dose")
+
+
+def _recovery_sql() -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_DOSES_SQL, IMMUNIZATION_STATUS_SQL
+
+    return f"""
+WITH doses AS (SELECT * FROM ({IMMUNIZATION_DOSES_SQL})),
+status AS (SELECT * FROM ({IMMUNIZATION_STATUS_SQL})),
+december AS (SELECT * FROM doses WHERE administered_date >= DATE '2025-12-01' AND administered_date < DATE '2026-01-01'),
+recovered AS (
+  SELECT DISTINCT d.patient_id FROM december d
+  WHERE d.programme IN ('child_immunization', 'malaria_vaccine')
+    AND d.patient_id IN (SELECT patient_id FROM status WHERE period_start = DATE '2025-11-01' AND is_zero_dose)
+)
+SELECT questionnaire_response_id, source_link_id, vaccine_name, patient_id, administered_date, programme
+FROM december WHERE patient_id IN (SELECT patient_id FROM recovered)
+"""
+
+
+# Every December dose of children recovered from zero-dose, from the reference dose and status queries.
+RECOVERY_DOSES_SQL = _recovery_sql()
+
+def _uptake_sql() -> str:
+    from healthloom.plans.jobs import IMMUNIZATION_DOSES_SQL
+
+    return f"""
+SELECT patient_id, min(administered_date) AS first_date FROM ({IMMUNIZATION_DOSES_SQL})
+WHERE patient_id IS NOT NULL AND replace(vaccine_name, '_', '-') = 'DPT-HepB Hib 1 at 6 weeks Vaccine'
+GROUP BY 1 HAVING min(administered_date) BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+"""
+
+
+# Children whose first record of DPT-HepB-Hib 1 falls in the last quarter of 2025, from the reference dose query.
+DOSE_UPTAKE_SQL = _uptake_sql()

@@ -23,6 +23,12 @@ CASES = [
     (reports.village_burden, reports.VILLAGE_BURDEN_SQL),
     (reports.antigen_coverage_table, reports.ANTIGEN_COVERAGE_TABLE_SQL),
     (reports.indicator_by_facility, reports.INDICATOR_BY_FACILITY_SQL),
+    (quality.dose_sequence_check, quality.DOSE_SEQUENCE_CHECK_SQL),
+    (quality.dose_before_birth, quality.DOSE_BEFORE_BIRTH_SQL),
+    (quality.source_reconciliation, quality.SOURCE_RECONCILIATION_SQL),
+    (quality.aggregate_reconciliation, quality.AGGREGATE_RECONCILIATION_SQL),
+    (reports.recovery_doses, reports.RECOVERY_DOSES_SQL),
+    (reports.dose_uptake, reports.DOSE_UPTAKE_SQL),
 ]
 
 
