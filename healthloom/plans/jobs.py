@@ -287,6 +287,48 @@ FROM patients p LEFT JOIN chosen c USING (patient_id)
 """
 
 
+# Name, phone, ages and band of each patient at 2026-01-01, computed independently in DuckDB.
+CLIENT_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT json_extract_string(resource, '$.id') AS patient_id, resource,
+         CASE WHEN regexp_matches(trim(json_extract_string(resource, '$.birthDate')), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(trim(json_extract_string(resource, '$.birthDate')), 1, 10) AS DATE) END AS birth_date
+  FROM ({_current_rows_sql('raw_patient')})
+),
+named AS (
+  SELECT patient_id, birth_date,
+         nullif(trim(concat_ws(' ',
+           CASE WHEN json_type(json_extract(resource, '$.name[0].prefix')) = 'ARRAY'
+                THEN json_extract_string(resource, '$.name[0].prefix[0]')
+                ELSE json_extract_string(resource, '$.name[0].prefix') END,
+           json_extract_string(resource, '$.name[0].given[0]'), json_extract_string(resource, '$.name[0].given[1]'),
+           json_extract_string(resource, '$.name[0].family'))), '') AS full_name,
+         coalesce(
+           json_extract_string(list_filter(CAST(json_extract(resource, '$.telecom') AS JSON[]),
+             lambda t: json_extract_string(t, '$.use') = 'mobile' AND trim(json_extract_string(t, '$.value')) <> '')[1], '$.value'),
+           json_extract_string(list_filter(CAST(json_extract(resource, '$.telecom') AS JSON[]),
+             lambda t: json_extract_string(t, '$.use') = 'home' AND trim(json_extract_string(t, '$.value')) <> '')[1], '$.value'),
+           json_extract_string(list_filter(CAST(json_extract(resource, '$.telecom') AS JSON[]),
+             lambda t: json_extract_string(t, '$.use') = 'other' AND trim(json_extract_string(t, '$.value')) <> '')[1], '$.value')
+         ) AS phone
+  FROM p
+),
+aged AS (
+  SELECT *, CAST(DATE '2026-01-01' - birth_date AS INTEGER) AS age_days,
+         CAST(date_part('year', age(TIMESTAMP '2026-01-01', CAST(birth_date AS TIMESTAMP))) * 12
+              + date_part('month', age(TIMESTAMP '2026-01-01', CAST(birth_date AS TIMESTAMP))) AS INTEGER) AS age_months
+  FROM named
+)
+SELECT patient_id, full_name, phone, age_days, age_months, CAST(trunc(age_months / 12) AS INTEGER) AS age_years,
+       CASE WHEN birth_date IS NULL THEN 'unknown' WHEN age_days < 30 THEN 'under_1_month'
+            WHEN age_months < 2 THEN 'under_2_months' WHEN age_months / 12 < 1 THEN 'under_1'
+            WHEN trunc(age_months / 12) BETWEEN 1 AND 4 THEN '1_to_4' WHEN trunc(age_months / 12) BETWEEN 5 AND 10 THEN '5_to_10'
+            WHEN trunc(age_months / 12) BETWEEN 11 AND 19 THEN '11_to_19' WHEN trunc(age_months / 12) BETWEEN 20 AND 24 THEN '20_to_24'
+            WHEN trunc(age_months / 12) > 24 THEN 'over_24' ELSE 'unknown' END AS age_group
+FROM aged
+"""
+
+
 def client_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension as of the reporting date."""
     from healthloom.operators.clients import CLIENT_DIMENSION_COLUMNS

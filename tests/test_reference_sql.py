@@ -112,3 +112,13 @@ def test_backfill_reports_match_sql(spark, data_root, job, sql):
     folder = os.path.join(data_root, "sf0.01")
     ours = [tuple(r) for r in getattr(reports, job)(spark, folder).collect()]
     assert _norm(ours) == _norm(_duck(folder, getattr(reports, sql)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_client_profile_matches_sql(spark, data_root, scale):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, scale)
+    cols = ["patient_id", "full_name", "phone", "age_days", "age_months", "age_years", "age_group"]
+    ours = [tuple(r) for r in j.client_dimension_refresh(spark, folder).select(*cols).collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.CLIENT_PROFILE_SQL))
