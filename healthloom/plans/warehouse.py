@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,11 @@ class Warehouse:
             df = build()
             if self.materialize:
                 checkpoint_dir(self.spark)
-                df = df.checkpoint(eager=True)
+                # Persisted while it is checkpointed, so the plan runs once (not once to count and
+                # once more to write); afterwards the checkpoint files are the only copy.
+                staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+                df = staged.checkpoint(eager=True)
+                staged.unpersist()
             self._memo[key] = df
         return self._memo[key]
 
