@@ -16,12 +16,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date(c) -> Column:
-    if isinstance(c, str) and not c.startswith("date:"):
-        return F.col(c)
-    return c
-
-
 def age_days(birth, as_of) -> Column:
     """Days from birth to as_of (negative when born later)."""
     return F.datediff(_col(as_of), _col(birth))
