@@ -46,3 +46,38 @@ def test_late_older_version_never_overwrites_and_restart_changes_nothing(spark,
     run_stream(raw_stream(spark, data, "observation", max_files_per_trigger=1), handler, f"{root}/_checkpoint")
     assert len(handler.observations.versions()) == versions
     assert handler.result().count() == 2
+
+
+def test_incremental_batches_end_equal_to_full_load(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from healthloom.operators import immunization as imm
+    from healthloom.plans import jobs
+    from healthloom.streaming.loads import DoseUpsert
+
+    folder = os.path.join(data_root, "sf0.001")
+    cut = dt.datetime(2024, 9, 1)
+    observations = raw.read_raw(spark, folder, "observation")
+    handler = ObservationUpsert(spark, str(tmp_path / "obs"))
+    # Later rows first, earlier rows second: arrival order must not matter.
+    handler(observations.where(F.col("_airbyte_extracted_at") >= cut), 0)
+    handler(observations.where(F.col("_airbyte_extracted_at") < cut), 1)
+    full = jobs.program_facts_incremental_load(spark, folder)
+    assert sorted(map(tuple, handler.result().collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    components = jobs.fact_observation_components(spark, folder)
+    assert sorted(map(tuple, handler.components.read().collect()), key=repr) == \
+        sorted(map(tuple, components.collect()), key=repr)
+    # A rerun of a batch changes nothing.
+    handler(observations.where(F.col("_airbyte_extracted_at") < cut), 2)
+    assert sorted(map(tuple, handler.result().collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+    forms = raw.read_raw(spark, folder, "questionnaire_response")
+    from healthloom.operators.clients import stg_patients
+
+    births = stg_patients(raw.parse(raw.current_resources(raw.read_raw(spark, folder, "patient")), "patient")).select(
+        "patient_id", "birth_date")
+    doses = DoseUpsert(spark, str(tmp_path / "doses"), births)
+    doses(forms.where(F.col("_airbyte_extracted_at") < cut), 0)
+    doses(forms.where(F.col("_airbyte_extracted_at") >= cut), 1)
+    expected = jobs.immunization_facts_refresh(spark, folder).select(*imm.DOSE_COLUMNS)
+    assert sorted(map(tuple, doses.result().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
