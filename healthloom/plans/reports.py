@@ -46,6 +46,48 @@ def monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
                          "report_month").agg(decimal_sum("event_quantity").alias("quantity_consumed"))
 
 
+def _consumption_sql() -> str:
+    from healthloom.plans.jobs import LOCATION_TREE_SQL, _current_rows_sql
+
+    return f"""
+WITH tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+commodities AS (
+  SELECT json_extract_string(resource, '$.id') AS commodity_id, json_extract_string(resource, '$.name') AS commodity_name
+  FROM ({_current_rows_sql('raw_group')})
+  WHERE json_extract_string(resource, '$.code.coding[0].code') = '{settings.COMMODITY_GROUP_CODE}'
+),
+obs AS (
+  SELECT resource,
+         json_extract_string(resource, '$.subject.reference') AS subject,
+         trim(json_extract_string(resource, '$.effectiveDateTime')) AS eff
+  FROM ({_current_rows_sql('raw_observation')})
+  WHERE json_extract_string(resource, '$.category[0].coding[0].code') = '{settings.SUPPLY_CATEGORY_CODE}'
+),
+moves AS (
+  SELECT split_part(subject, '/', 2) AS commodity_id,
+         coalesce(CASE WHEN split_part(subject, '/', 1) = 'Location' AND strpos(subject, '/') > 0
+                       THEN nullif(split_part(subject, '/', 2), '') END,
+                  json_extract_string(list_filter(CAST(json_extract(resource, '$.meta.tag') AS JSON[]),
+                    lambda t: json_extract_string(t, '$.system') = '{settings.TAG_SYSTEM_PREFIX}{settings.TAG_LOCATION}')[1], '$.code'))
+           AS location_id,
+         CASE WHEN regexp_matches(eff, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(substr(eff, 1, 10) AS DATE) IS NOT NULL
+              THEN CAST(date_trunc('month', timezone('UTC', TRY_CAST(eff AS TIMESTAMPTZ))) AS DATE) END AS report_month,
+         TRY_CAST(trim(json_extract_string(resource, '$.valueQuantity.value')) AS DECIMAL(28, 10)) AS quantity
+  FROM obs
+  WHERE split_part(subject, '/', 1) = 'Group' AND strpos(subject, '/') > 0 AND split_part(subject, '/', 2) <> ''
+    AND coalesce(json_extract_string(resource, '$.code.coding[0].code'), json_extract_string(resource, '$.code.text')) = 'consumption'
+)
+SELECT t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, c.commodity_name, m.report_month,
+       CAST(sum(coalesce(m.quantity, 0)) AS DECIMAL(38, 10)) AS quantity_consumed
+FROM moves m LEFT JOIN commodities c USING (commodity_id) LEFT JOIN tree t ON t.location_id = m.location_id
+GROUP BY 1, 2, 3, 4
+"""
+
+
+# Consumed quantity per month, commodity and facility, computed independently in DuckDB.
+MONTHLY_CONSUMPTION_SQL = _consumption_sql()
+
+
 def monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and record count per month, facility, commodity and movement type."""
     moves = _movements_by_facility(_w(spark, data_dir))

@@ -29,6 +29,7 @@ CASES = [
     (quality.aggregate_reconciliation, quality.AGGREGATE_RECONCILIATION_SQL),
     (reports.recovery_doses, reports.RECOVERY_DOSES_SQL),
     (reports.dose_uptake, reports.DOSE_UPTAKE_SQL),
+    (reports.monthly_consumption, reports.MONTHLY_CONSUMPTION_SQL),
 ]
 
 
