@@ -88,6 +88,76 @@ GROUP BY 1, 2, 3, 4
 MONTHLY_CONSUMPTION_SQL = _consumption_sql()
 
 
+_MOVEMENT_TYPE_CASE = ("CASE event_code "
+                       + " ".join(f"WHEN '{code}' THEN '{kind}'" for code, kind in settings.MOVEMENT_TYPES.items())
+                       + " ELSE CASE WHEN movement_code IN ("
+                       + ", ".join(f"'{c}'" for c in settings.MOVEMENT_CATEGORY_TYPES)
+                       + ") THEN movement_code ELSE 'other' END END")
+
+
+def _supply_sql(select_and_group: str, flags: bool = False) -> str:
+    from healthloom.plans.jobs import LOCATION_TREE_SQL, _current_rows_sql
+
+    location_tag = (f"json_extract_string(list_filter(CAST(json_extract(resource, '$.meta.tag') AS JSON[]), "
+                    f"lambda t: json_extract_string(t, '$.system') = '{settings.TAG_SYSTEM_PREFIX}{settings.TAG_LOCATION}')[1], '$.code')")
+    source = f"""
+stockouts AS (
+  SELECT split_part(json_extract_string(resource, '$.subject.reference'), '/', 2) AS commodity_id,
+         {location_tag} AS location_id, json_extract_string(resource, '$.status') = 'active' AS is_current
+  FROM ({_current_rows_sql('raw_flag')})
+  WHERE split_part(json_extract_string(resource, '$.subject.reference'), '/', 1) = 'Group'
+    AND strpos(json_extract_string(resource, '$.subject.reference'), '/') > 0
+    AND split_part(json_extract_string(resource, '$.subject.reference'), '/', 2) <> ''
+    AND json_extract_string(resource, '$.code.coding[0].code') = '{settings.STOCKOUT_FLAG_CODE}'
+)""" if flags else f"""
+obs AS (
+  SELECT resource, json_extract_string(resource, '$.subject.reference') AS subject,
+         trim(json_extract_string(resource, '$.effectiveDateTime')) AS eff,
+         coalesce(json_extract_string(resource, '$.code.coding[0].code'), json_extract_string(resource, '$.code.text')) AS event_code,
+         json_extract_string(resource, '$.category[1].coding[0].code') AS movement_code
+  FROM ({_current_rows_sql('raw_observation')})
+  WHERE json_extract_string(resource, '$.category[0].coding[0].code') = '{settings.SUPPLY_CATEGORY_CODE}'
+),
+moves AS (
+  SELECT split_part(subject, '/', 2) AS commodity_id,
+         coalesce(CASE WHEN split_part(subject, '/', 1) = 'Location' AND strpos(subject, '/') > 0
+                       THEN nullif(split_part(subject, '/', 2), '') END, {location_tag}) AS location_id,
+         CASE WHEN regexp_matches(eff, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(substr(eff, 1, 10) AS DATE) IS NOT NULL
+              THEN CAST(date_trunc('month', timezone('UTC', TRY_CAST(eff AS TIMESTAMPTZ))) AS DATE) END AS report_month,
+         TRY_CAST(trim(json_extract_string(resource, '$.valueQuantity.value')) AS DECIMAL(28, 10)) AS quantity,
+         {_MOVEMENT_TYPE_CASE} AS movement_type
+  FROM obs
+  WHERE split_part(subject, '/', 1) = 'Group' AND strpos(subject, '/') > 0 AND split_part(subject, '/', 2) <> ''
+)"""
+    return f"""
+WITH tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+commodities AS (
+  SELECT json_extract_string(resource, '$.id') AS commodity_id, json_extract_string(resource, '$.name') AS commodity_name
+  FROM ({_current_rows_sql('raw_group')})
+  WHERE json_extract_string(resource, '$.code.coding[0].code') = '{settings.COMMODITY_GROUP_CODE}'
+),
+{source.strip()}
+{select_and_group}
+"""
+
+
+# Quantity and record count per month, facility, commodity and movement type, computed independently in DuckDB.
+MONTHLY_MOVEMENTS_SQL = _supply_sql("""
+SELECT t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, c.commodity_name, m.report_month, m.movement_type,
+       CAST(sum(coalesce(m.quantity, 0)) AS DECIMAL(38, 10)) AS total_quantity, count(*) AS record_count
+FROM moves m LEFT JOIN commodities c USING (commodity_id) LEFT JOIN tree t ON t.location_id = m.location_id
+GROUP BY 1, 2, 3, 4, 5
+""")
+
+# All and current stock-outs per facility and commodity, computed independently in DuckDB.
+STOCKOUTS_BY_FACILITY_SQL = _supply_sql("""
+SELECT t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, c.commodity_name,
+       count(*) AS total_stockouts, count(*) FILTER (WHERE s.is_current) AS current_stockouts
+FROM stockouts s LEFT JOIN commodities c USING (commodity_id) LEFT JOIN tree t ON t.location_id = s.location_id
+GROUP BY 1, 2, 3
+""", flags=True)
+
+
 def monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and record count per month, facility, commodity and movement type."""
     moves = _movements_by_facility(_w(spark, data_dir))

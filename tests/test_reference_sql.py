@@ -30,6 +30,8 @@ CASES = [
     (reports.recovery_doses, reports.RECOVERY_DOSES_SQL),
     (reports.dose_uptake, reports.DOSE_UPTAKE_SQL),
     (reports.monthly_consumption, reports.MONTHLY_CONSUMPTION_SQL),
+    (reports.monthly_movements, reports.MONTHLY_MOVEMENTS_SQL),
+    (reports.stockouts_by_facility, reports.STOCKOUTS_BY_FACILITY_SQL),
 ]
 
 
