@@ -192,6 +192,55 @@ def _cebs_by_facility(w: Warehouse) -> DataFrame:
     return w.facility_of(w.cebs_observations, "location_id")
 
 
+def _cebs_sql(select_and_group: str) -> str:
+    from healthloom.plans.jobs import LOCATION_TREE_SQL, _current_rows_sql
+
+    location_tag = (f"json_extract_string(list_filter(CAST(json_extract(resource, '$.meta.tag') AS JSON[]), "
+                    f"lambda t: json_extract_string(t, '$.system') = '{settings.TAG_SYSTEM_PREFIX}{settings.TAG_LOCATION}')[1], '$.code')")
+    return f"""
+WITH tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+reports AS (
+  SELECT json_extract_string(resource, '$.status') AS status,
+         json_extract_string(resource, '$.category[0].coding[0].code') AS category,
+         json_extract_string(resource, '$.code.coding[0].code') AS signal_code,
+         json_extract_string(resource, '$.subject.reference') AS subject,
+         {location_tag} AS location_tag,
+         trim(json_extract_string(resource, '$.effectiveDateTime')) AS eff
+  FROM ({_current_rows_sql('raw_observation')})
+  WHERE json_extract_string(resource, '$.category[0].coding[0].system') = '{settings.CEBS_CATEGORY_SYSTEM}'
+    AND json_extract_string(resource, '$.category[0].coding[0].code') IN ('{settings.CEBS_SIGNAL_CATEGORY}', '{settings.CEBS_NO_SIGNAL_CATEGORY}')
+    AND coalesce(json_array_length(json_extract(resource, '$.component')), 0) > 0
+),
+labelled AS (
+  SELECT signal_code,
+         CASE WHEN status = 'preliminary' THEN 'awaiting_verification'
+              WHEN status = 'final' AND category = '{settings.CEBS_SIGNAL_CATEGORY}' THEN 'verified_threat'
+              WHEN status = 'final' AND category = '{settings.CEBS_NO_SIGNAL_CATEGORY}' THEN 'no_signal'
+              WHEN status = 'cancelled' THEN 'dismissed' ELSE status END AS status_label,
+         coalesce(CASE WHEN split_part(subject, '/', 1) = 'Location' AND strpos(subject, '/') > 0
+                       THEN nullif(split_part(subject, '/', 2), '') END, location_tag) AS location_id,
+         CASE WHEN regexp_matches(eff, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(substr(eff, 1, 10) AS DATE) IS NOT NULL
+              THEN CAST(date_trunc('month', timezone('UTC', TRY_CAST(eff AS TIMESTAMPTZ))) AS DATE) END AS report_month
+  FROM reports
+)
+{select_and_group}
+"""
+
+
+# Surveillance reports per facility, status label and signal, computed independently in DuckDB.
+CEBS_SUMMARY_SQL = _cebs_sql("""
+SELECT t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, l.status_label, l.signal_code, count(*) AS total
+FROM labelled l LEFT JOIN tree t ON t.location_id = l.location_id GROUP BY 1, 2, 3, 4
+""")
+
+# Surveillance reports per month, facility, status label and signal, computed independently in DuckDB.
+CEBS_MONTHLY_SUMMARY_SQL = _cebs_sql("""
+SELECT l.report_month, t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, l.status_label, l.signal_code,
+       count(*) AS total
+FROM labelled l LEFT JOIN tree t ON t.location_id = l.location_id GROUP BY 1, 2, 3, 4, 5
+""")
+
+
 def cebs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveillance reports per facility, status label and signal."""
     rows = _cebs_by_facility(_w(spark, data_dir))

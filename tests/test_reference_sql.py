@@ -32,6 +32,8 @@ CASES = [
     (reports.monthly_consumption, reports.MONTHLY_CONSUMPTION_SQL),
     (reports.monthly_movements, reports.MONTHLY_MOVEMENTS_SQL),
     (reports.stockouts_by_facility, reports.STOCKOUTS_BY_FACILITY_SQL),
+    (reports.cebs_summary, reports.CEBS_SUMMARY_SQL),
+    (reports.cebs_monthly_summary, reports.CEBS_MONTHLY_SUMMARY_SQL),
 ]
 
 
