@@ -279,6 +279,68 @@ def cebs_reporter_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _observation_summary_sql() -> str:
+    from healthloom.plans.jobs import LOCATION_TREE_SQL, _current_rows_sql
+
+    location_tag = (f"json_extract_string(list_filter(CAST(json_extract(resource, '$.meta.tag') AS JSON[]), "
+                    f"lambda t: json_extract_string(t, '$.system') = '{settings.TAG_SYSTEM_PREFIX}{settings.TAG_LOCATION}')[1], '$.code')")
+    return f"""
+WITH tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+obs AS (
+  SELECT json_extract_string(resource, '$.subject.reference') AS subject, {location_tag} AS location_tag,
+         trim(json_extract_string(resource, '$.effectiveDateTime')) AS eff,
+         json_extract_string(resource, '$.category[0].coding[0].code') AS category_1_code,
+         json_extract_string(resource, '$.code.coding[0].code') AS code
+  FROM ({_current_rows_sql('raw_observation')})
+),
+placed AS (
+  SELECT category_1_code, code,
+         coalesce(CASE WHEN split_part(subject, '/', 1) = 'Location' AND strpos(subject, '/') > 0
+                       THEN nullif(split_part(subject, '/', 2), '') END, location_tag) AS location_id,
+         CASE WHEN regexp_matches(eff, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(substr(eff, 1, 10) AS DATE) IS NOT NULL
+              THEN CAST(date_trunc('month', timezone('UTC', TRY_CAST(eff AS TIMESTAMPTZ))) AS DATE) END AS report_month
+  FROM obs
+)
+SELECT p.report_month, t.reporting_facility_name, t.reporting_dhis2_orgunit_uid, p.category_1_code, p.code,
+       count(*) AS total_observations
+FROM placed p LEFT JOIN tree t ON t.location_id = p.location_id GROUP BY 1, 2, 3, 4, 5
+"""
+
+
+# Observation counts per month, facility, first category and code, computed independently in DuckDB.
+OBSERVATION_SUMMARY_SQL = _observation_summary_sql()
+
+
+def _age_groups_sql() -> str:
+    from healthloom.plans.jobs import CLIENT_PROFILE_SQL
+
+    return f"SELECT age_group, count(*) AS patients FROM ({CLIENT_PROFILE_SQL}) GROUP BY 1"
+
+
+# Patients per reporting age band at 2026-01-01, computed independently in DuckDB.
+AGE_GROUP_DISTRIBUTION_SQL = _age_groups_sql()
+
+
+def _mapped_locations_sql() -> str:
+    from healthloom.plans.jobs import LOCATION_TREE_SQL
+
+    anchors = ", ".join(f"'{a}'" for a in settings.LOCATION_ANCHORS)
+    return f"""
+WITH tree AS (SELECT * FROM ({LOCATION_TREE_SQL})),
+cut AS (
+  SELECT *, list_position(list_transform(name_path, lambda n: list_contains([{anchors}], lower(trim(n)))), true) AS pos
+  FROM tree WHERE reporting_dhis2_orgunit_uid IS NOT NULL
+)
+SELECT CASE WHEN pos > 0 THEN list_slice(name_path, pos, len(name_path))[2] END AS district_name,
+       reporting_facility_name, count(*) AS mapped_locations
+FROM cut GROUP BY 1, 2
+"""
+
+
+# Mapped locations per district and reporting facility, computed independently in DuckDB.
+MAPPED_LOCATIONS_BY_FACILITY_SQL = _mapped_locations_sql()
+
+
 def observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation counts per month, reporting facility, first category and code."""
     w = _w(spark, data_dir)

@@ -34,6 +34,9 @@ CASES = [
     (reports.stockouts_by_facility, reports.STOCKOUTS_BY_FACILITY_SQL),
     (reports.cebs_summary, reports.CEBS_SUMMARY_SQL),
     (reports.cebs_monthly_summary, reports.CEBS_MONTHLY_SUMMARY_SQL),
+    (reports.observation_summary, reports.OBSERVATION_SUMMARY_SQL),
+    (reports.age_group_distribution, reports.AGE_GROUP_DISTRIBUTION_SQL),
+    (reports.mapped_locations_by_facility, reports.MAPPED_LOCATIONS_BY_FACILITY_SQL),
 ]
 
 
