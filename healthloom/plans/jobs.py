@@ -28,7 +28,7 @@ BACKFILL_LAST = dt.date(2025, 12, 1)
 
 
 def _current_rows_sql(table: str) -> str:
-    """DuckDB SQL selecting the current version of each resource of a raw table (for reference queries)."""
+    """DuckDB SQL selecting the current version of each resource of a raw table (for the independent check queries)."""
     return f"""
 SELECT resource FROM (
   SELECT resource, row_number() OVER (
@@ -471,7 +471,7 @@ def form_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).form_items
 
 
-# The vaccine schedule as SQL VALUES rows, for the reference query below.
+# The vaccine schedule as SQL VALUES rows, for the check query below.
 _SCHEDULE_VALUES_SQL = ", ".join("('%s','%s',%s,'%s')" % (p, n, "NULL" if a is None else "'%s'" % a, l)
                                  for p, n, a, l, *_ in settings.VACCINE_SCHEDULE)
 
@@ -618,7 +618,7 @@ def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STAT
     return _w(spark, data_dir).immunization_status(list(periods)).select(*STATUS_COLUMNS)
 
 
-# Stricter zero-dose list from the reference status query.
+# Stricter zero-dose list from the independent status query.
 ZERO_DOSE_PENTA1_SQL = f"""
 SELECT period_start, patient_id, due_date, days_overdue FROM ({IMMUNIZATION_STATUS_SQL})
 WHERE vaccine_name = 'DPT-HepB Hib 1 at 6 weeks Vaccine' AND is_due AND received_date IS NULL

@@ -243,7 +243,7 @@ def _doses_sql() -> str:
     return IMMUNIZATION_DOSES_SQL
 
 
-# Children per dose and series-order flags, from the reference dose query.
+# Children per dose and series-order flags, from the independent dose query.
 DOSE_SEQUENCE_CHECK_SQL = f"""
 WITH doses AS (SELECT * FROM ({_doses_sql()})),
 counts AS (
@@ -257,7 +257,7 @@ counts AS (
     for i, (label, _, prev) in enumerate(SEQUENCE_DOSES))}
 """
 
-# Children whose earliest early dose predates their birth date, from the reference queries.
+# Children whose earliest early dose predates their birth date, from the independent queries.
 DOSE_BEFORE_BIRTH_SQL = f"""
 WITH doses AS (SELECT * FROM ({_doses_sql()})),
 births AS (
@@ -303,5 +303,5 @@ FROM sv, av, LATERAL (VALUES ('due', sv.due, av.due), ('received', sv.received,
 """
 
 
-# Status against the national aggregate, from the reference status and aggregate queries.
+# Status against the national aggregate, from the independent status and aggregate queries.
 AGGREGATE_RECONCILIATION_SQL = _reconciliation_sql()

@@ -387,7 +387,7 @@ def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes(w.dim_households, w.bridge_household_members)
 
 
-# Current-version selection in SQL (DuckDB dialect), shared by the reference queries below.
+# Current-version selection in SQL (DuckDB dialect), shared by the check queries below.
 _CURRENT_ROWS_SQL = """
 SELECT resource FROM (
   SELECT resource, row_number() OVER (
@@ -531,7 +531,7 @@ SELECT DISTINCT 'under_immunised' AS flag, patient_id FROM status WHERE is_under
 """
 
 
-# Distinct flagged children of December 2025 from the reference status query.
+# Distinct flagged children of December 2025 from the independent status query.
 FLAGGED_CHILDREN_SQL = _flagged_children_sql()
 
 
@@ -642,7 +642,7 @@ def _on_aggregate(sql: str) -> str:
     return f"WITH agg AS (SELECT * FROM ({IMMUNIZATION_MONTHLY_AGGREGATE_SQL}))\n{sql}"
 
 
-# The four KPIs per facility name, from the reference aggregate query.
+# The four KPIs per facility name, from the independent aggregate query.
 FACILITY_KPI_PIVOT_SQL = _on_aggregate("""
 SELECT location_name,
        CAST(sum(value) FILTER (WHERE indicator_code = 'IMM-ZD-OPEN') AS BIGINT) AS zero_dose,
@@ -655,7 +655,7 @@ SELECT location_name,
 FROM agg WHERE level = 'facility' GROUP BY location_name
 """)
 
-# The 20 facilities with the most zero-dose children, from the reference aggregate query.
+# The 20 facilities with the most zero-dose children, from the independent aggregate query.
 TOP_FACILITIES_SQL = _on_aggregate("""
 SELECT CAST(row_number() OVER (ORDER BY value DESC, location_id) AS INTEGER) AS rank, location_id, location_name,
        CAST(value AS BIGINT) AS zero_dose
@@ -663,7 +663,7 @@ FROM agg WHERE level = 'facility' AND indicator_code = 'IMM-ZD-OPEN'
 ORDER BY value DESC, location_id LIMIT 20
 """)
 
-# Villages ranked by zero-dose and under-immunised children, from the reference aggregate query.
+# Villages ranked by zero-dose and under-immunised children, from the independent aggregate query.
 VILLAGE_BURDEN_SQL = _on_aggregate("""
 SELECT *, CAST(row_number() OVER (ORDER BY zero_dose DESC, under_immunised DESC, location_id) AS INTEGER) AS rank
 FROM (
@@ -675,12 +675,12 @@ FROM (
 """)
 
 
-# Display order of child antigens as a SQL CASE, for the reference query below.
+# Display order of child antigens as a SQL CASE, for the check query below.
 _DISPLAY_ORDER_CASE = ("CASE antigen_group "
                        + " ".join(f"WHEN '{a}' THEN {i}" for i, a in enumerate(settings.ANTIGEN_DISPLAY_ORDER, start=1))
                        + f" ELSE {len(settings.ANTIGEN_DISPLAY_ORDER) + 1} END")
 
-# Child-dose coverage in display order, from the reference aggregate query.
+# Child-dose coverage in display order, from the independent aggregate query.
 ANTIGEN_COVERAGE_TABLE_SQL = _on_aggregate(f"""
 SELECT period_month, level, location_id, antigen_group, dose_label,
        CAST({_DISPLAY_ORDER_CASE} AS INTEGER) AS display_order,
@@ -689,7 +689,7 @@ SELECT period_month, level, location_id, antigen_group, dose_label,
 FROM agg WHERE programme = 'child_immunization' AND level IN ('national', 'facility')
 """)
 
-# The nine dashboard widgets per facility, from the reference aggregate query.
+# The nine dashboard widgets per facility, from the independent aggregate query.
 INDICATOR_BY_FACILITY_SQL = _on_aggregate("""
 SELECT location_id, max(location_name) AS location_name, widget, CAST(sum(cnt) AS BIGINT) AS count, max(val) AS value
 FROM (
@@ -716,14 +716,14 @@ def _on_backfill(sql: str) -> str:
     return f"WITH backfill AS (SELECT * FROM ({IMMUNIZATION_AGGREGATE_BACKFILL_SQL}))\n{sql}"
 
 
-# Monthly totals of the count indicators over facilities, from the reference backfill query.
+# Monthly totals of the count indicators over facilities, from the independent backfill query.
 INDICATOR_TREND_SQL = _on_backfill("""
 SELECT period_month, indicator_code, CAST(sum(value) AS BIGINT) AS total
 FROM backfill WHERE level = 'facility' AND indicator_code IN ('IMM-ZD-OPEN', 'IMM-UI-OPEN', 'IMM-RECOVERED')
 GROUP BY 1, 2
 """)
 
-# National dose coverage over 12 months and district FIC over 6, from the reference backfill query.
+# National dose coverage over 12 months and district FIC over 6, from the independent backfill query.
 COVERAGE_TREND_SQL = _on_backfill("""
 SELECT period_month, level, location_id, location_name, indicator_code, value FROM backfill
 WHERE (level = 'national' AND indicator_code LIKE 'IMM-COV-%'
@@ -816,7 +816,7 @@ FROM december WHERE patient_id IN (SELECT patient_id FROM recovered)
 """
 
 
-# Every December dose of children recovered from zero-dose, from the reference dose and status queries.
+# Every December dose of children recovered from zero-dose, from the independent dose and status queries.
 RECOVERY_DOSES_SQL = _recovery_sql()
 
 def _uptake_sql() -> str:
@@ -829,5 +829,5 @@ GROUP BY 1 HAVING min(administered_date) BETWEEN DATE '2025-10-01' AND DATE '202
 """
 
 
-# Children whose first record of DPT-HepB-Hib 1 falls in the last quarter of 2025, from the reference dose query.
+# Children whose first record of DPT-HepB-Hib 1 falls in the last quarter of 2025, from the independent dose query.
 DOSE_UPTAKE_SQL = _uptake_sql()
