@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 
 # Spark already runs one task per core, so the library must not start threads of its own.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-MAX_PIECES = 700_000
+MAX_PIECES = 1_200_000
 
 _encoders: dict = {}
 
@@ -20,6 +21,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+class _Known(dict):
+    """Ids of pieces as packed 32-bit integers; the library encodes a piece when it is first asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= MAX_PIECES:
+            self.clear()
+        encoding = self.tokenizer.encode_batch_fast([piece.decode()], add_special_tokens=False)[0]
+        self[piece] = ids = array("I", encoding.ids).tobytes()
+        return ids
+
+
 class PieceEncoder:
     """Token ids of texts under a tokenizer that drops white space.
 
@@ -39,19 +54,11 @@ class PieceEncoder:
             i for piece in "ab" for i in self.tokenizer.encode(piece, add_special_tokens=False).ids
         ]:
             raise ValueError("this tokenizer keeps white space; pieces cannot be encoded one by one")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids (unsigned, 32 bits) of each UTF-8 text."""
-        split = [text.split() for text in texts]
-        unseen = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(unseen) > MAX_PIECES:
-            self.known = {}
-            unseen = list(set().union(*split))
-        encodings = self.tokenizer.encode_batch_fast([p.decode() for p in unseen], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(unseen, encodings))
-        ids = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, pieces)), "<u4") for pieces in split]
+        self.known = _Known(self.tokenizer)
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """Ids (unsigned, 32 bits) of a UTF-8 text."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
 
 
 def piece_encoder(definition: str) -> PieceEncoder:

@@ -82,11 +82,10 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", limit: in
         for batch in batches:
             lengths, counts = [], []
             for _, run in text_runs(batch.column(batch.num_columns - 1)):
-                short = [t if len(t) <= 2 * chunk else b"" for t in run]
-                for value, ids in zip(run, encoder.encode(short)):
+                for value in run:
                     lengths.append(len(value))
                     counts.append(spliced_counts(value.decode(), encode, chunk, overlap)
-                                  if len(value) > 2 * chunk else len(ids))
+                                  if len(value) > 2 * chunk else len(encoder.encode(value)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(lengths, pa.int64()), pa.array(counts, pa.int64())],
                 [*batch.schema.names[:-1], "n_bytes", "n_tokens"])

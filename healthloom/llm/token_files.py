@@ -35,17 +35,17 @@ _STORED = np.arange(4) < np.arange(5)[:, None]
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Symbols, control bytes and data bytes of unsigned 32-bit ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.empty(len(values), "<u4")
-    ranks[order] = np.arange(len(values), dtype="<u4")
-    coded = ranks[inverse]
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    ranks = np.zeros(len(counts), "<u4")
+    ranks[order] = np.arange(len(order), dtype="<u4")
+    coded = ranks[ids]
     lengths = 1 + (coded > 0xFF) + (coded > 0xFFFF) + (coded > 0xFFFFFF).astype(np.uint8)
     codes = np.zeros(-len(coded) % 4 + len(coded), np.uint8)
     codes[:len(coded)] = lengths - 1
     control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
     data = coded.view(np.uint8).reshape(-1, 4)[_STORED[lengths]]
-    return values[order].astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
+    return order.astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 
 def unpack(symbols: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         for batch in batches:
             names = batch.column(0).to_pylist()
             for begin, run in text_runs(batch.column(1)):
-                for at, ids in enumerate(encoder.encode(run), begin):
+                for at, ids in enumerate(map(encoder.encode, run), begin):
                     keys.append(names[at])
                     parts.append(np.concatenate([ids, ending]))
                     size += len(ids) + 1
