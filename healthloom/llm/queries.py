@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from healthloom.llm import bpe, sharding, token_counts, token_files
+from healthloom.llm import bpe, decontamination, line_dedup, near_duplicates, sharding, token_counts, token_files
 from healthloom.llm.pieces import read_tokenizer
 from healthloom.llm.tables import remove_at_exit, shared_path
 from healthloom.runtime import table_path
@@ -61,3 +61,22 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: s
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents share, and digest what each document keeps."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word runs are at least 85 % alike; the smallest id of a group is kept."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs, width=3, percent=85).drop("text_key")
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain benchmark passages, with the item and the words found."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.benchmark_leaks(docs, _read(spark, data_dir, "benchmark")).drop("text_key")
