@@ -181,3 +181,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return named.join(least, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("least", "doc_id"), F.col("least").isNull()).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one of smallest key."""
+    groups = near_duplicate_groups(docs, key, text, width, percent)
+    names = (groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("text_key")).alias("alone"))
+             .agg(F.min(F.when(F.col("kept"), F.struct("doc_id", "text_key"))).alias("of"))
+             .select(F.col("of.doc_id").alias("_id"), F.col("of.text_key").alias("_key")))
+    names = stored(names, "kept-documents")
+    return (docs.join(names, docs[key].eqNullSafe(names["_id"]) & (F.xxhash64(F.coalesce(docs[text], F.lit(""))) == names["_key"]))
+            .dropDuplicates(["_id", "_key"]).drop("_id", "_key"))

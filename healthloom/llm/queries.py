@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from healthloom.llm import bpe, decontamination, line_dedup, near_duplicates, sharding, token_counts, token_files
+from healthloom.llm import bpe, decontamination, line_dedup, near_duplicates, quality, sharding, token_counts, token_files, toxicity
 from healthloom.llm.pieces import read_tokenizer
 from healthloom.llm.tables import remove_at_exit, shared_path
 from healthloom.runtime import table_path
@@ -80,3 +80,20 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain benchmark passages, with the item and the words found."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.benchmark_leaks(docs, _read(spark, data_dir, "benchmark")).drop("text_key")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that a fifth of the labels are held out from."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _read(spark, data_dir, "labels").filter(~held_out)
+    scored = toxicity.score_documents(docs, toxicity.learn(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and keep those whose make-up is that of their language."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
