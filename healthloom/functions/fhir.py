@@ -7,6 +7,8 @@ they stay inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,13 @@ def first_coding(concept) -> Column:
     return F.get(_col(concept)["coding"], 0)
 
 
+def utc_time(value) -> Column:
+    """A date, a time or a column as a timestamp; Python values without a zone are UTC, wherever the driver runs."""
+    if isinstance(value, dt.date):  # datetimes too
+        return F.lit(str(value)).cast("timestamp")
+    return F.lit(value).cast("timestamp")
+
+
 def first_of(arr) -> Column:
     """Element 0 of an array, NULL when the array is NULL or empty."""
     return F.get(_col(arr), 0)

@@ -189,40 +189,6 @@ def fact_encounters(encounters: DataFrame) -> DataFrame:
     )
 
 
-def encounters_from_forms(forms: DataFrame) -> DataFrame:
-    """Encounters as recorded by the forms that reference them, when no Encounter resources are landed.
-
-    One row per referenced encounter id: the patient (subject, when a
-    Patient), the recording practitioner and location (tags, else author),
-    the first and last authored times, the number of forms and the
-    questionnaires used.  The aggregate is partial on the map side, so an
-    encounter referenced by very many forms stays cheap.
-    """
-    r = F.col("r")
-    tags = r["meta"]["tag"]
-    rows = forms.select(
-        ref_id(r["encounter"]["reference"]).alias("encounter_id"),
-        _routed(r["subject"]["reference"], "Patient").alias("patient_id"),
-        F.coalesce(tag_code(tags, settings.TAG_PRACTITIONER), ref_id(r["author"]["reference"])).alias("participant_id"),
-        tag_code(tags, settings.TAG_ORGANISATION).alias("service_provider_id"),
-        tag_code(tags, settings.TAG_LOCATION).alias("location_id"),
-        strict_timestamp(r["authored"]).alias("authored_at"),
-        r["questionnaire"].alias("questionnaire"),
-        "extracted_at",
-    ).where(F.col("encounter_id").isNotNull())
-    return rows.groupBy("encounter_id").agg(
-        F.max("patient_id").alias("patient_id"),
-        F.max("participant_id").alias("participant_id"),
-        F.max("service_provider_id").alias("service_provider_id"),
-        F.max("location_id").alias("location_id"),
-        F.min("authored_at").alias("period_start"),
-        F.max("authored_at").alias("period_end"),
-        F.count(F.lit(1)).alias("form_count"),
-        F.array_sort(F.collect_set("questionnaire")).alias("questionnaires"),
-        F.max("extracted_at").alias("extracted_at"),
-    )
-
-
 # Single-reference paths and array paths read by the link table.
 SINGLE_REFERENCE_PATHS = (
     "subject", "encounter", "author", "partOf", "managingEntity", "organization", "participatingOrganization",

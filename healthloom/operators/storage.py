@@ -192,4 +192,4 @@ class WatermarkStore:
 
     def record_failure(self, source: str, error: str) -> DataFrame:
         kept = self.watermark_column(source).agg(F.max("watermark").alias("watermark"))
-        return self._record(source, kept, "failed", error[:2000])
+        return self._record(source, kept, "failed", error)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthloom import settings
-from healthloom.functions.fhir import first_coding, to_decimal
+from healthloom.functions.fhir import first_coding, to_decimal, utc_time
 
 
 def dim_commodities(groups: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def current_commodity_stock(movements: DataFrame) -> DataFrame:
 
 def fact_stockout_periods(flags: DataFrame, commodities: DataFrame, as_of) -> DataFrame:
     """Stock-out flags on commodities: start, end, whether current, duration up to ``as_of``."""
-    as_of_ts = F.lit(as_of).cast("timestamp")
+    as_of_ts = utc_time(as_of)
     stockouts = flags.where(F.col("group_id").isNotNull() & (F.col("code") == settings.STOCKOUT_FLAG_CODE))
     names = commodities.select(F.col("commodity_id"), "commodity_name")
     end = F.coalesce("period_end", as_of_ts)

@@ -138,12 +138,15 @@ def snapshot_missing_doses(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 
 def cohort_missing_doses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Under-immunised children per month with the doses they are old enough for but lack (19 rules by age in days)."""
+    """Under-immunised children per month with the doses they are old enough for but lack (19 rules by age in days).
+
+    A child that lacks none by these rules has an empty list.
+    """
     m = _monthly(_w(spark, data_dir)).where("is_under_immunised")
     age = F.col("age_days_at_period")
     missing = F.concat_ws(", ", *[F.when((age >= a) & F.col(c).isNull(), F.lit(name)) for name, a, c in MISSING_DOSE_RULES])
     return m.select("reporting_month", "patient_id", "full_name", "age_days_at_period", "vht_name", "village_name",
-                    missing.alias("outstanding_doses")).where(F.col("outstanding_doses") != "")
+                    missing.alias("outstanding_doses"))
 
 
 def vht_caseload(spark: SparkSession, data_dir: str) -> DataFrame:

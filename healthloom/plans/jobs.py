@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom import settings
+from healthloom.functions.fhir import utc_time
 from healthloom.operators import storage
 from healthloom.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from healthloom.runtime import new_run_dir
@@ -103,7 +104,7 @@ def incremental_watermark_scan(spark: SparkSession, data_dir: str, source: str =
     root = table_dir or new_run_dir(spark, "incremental_scan")
     store = storage.WatermarkStore(spark, f"{root}/watermarks")
     if stored_watermark is not None and store.table.read() is None:
-        store.advance(source, spark.createDataFrame([(stored_watermark,)], "watermark timestamp"))
+        store.advance(source, spark.range(1).select(utc_time(stored_watermark).alias("watermark")))
     rows = incremental_scan(spark, data_dir, source, store)
     try:
         loaded = storage.VersionedTable(spark, f"{root}/landing/{source}").commit(rows)
@@ -121,7 +122,7 @@ def incremental_scan(spark: SparkSession, data_dir: str, source: str, store: sto
     The stored watermark is a single value, read once so that the cutoff is a
     literal the Parquet scan can push down.
     """
-    mark = store.watermark_column(source).agg(F.max("watermark").alias("w")).first()["w"]
+    mark = store.watermark_column(source).agg(F.max("watermark").cast("string").alias("w")).first()["w"]
     return raw.incremental_rows(raw.read_raw(spark, data_dir, source), mark, overlap_days)
 
 
@@ -359,10 +360,17 @@ def fact_observation_components(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encounters as recorded by the forms that reference them (no Encounter resources are landed)."""
-    from healthloom.operators.facts import encounters_from_forms
+    """Current version of each encounter: who, where, class, type, service, reason, period and tags."""
+    from healthloom.operators import facts
 
-    return encounters_from_forms(_w(spark, data_dir).current("questionnaire_response"))
+    return facts.fact_encounters(_w(spark, data_dir).current("encounter"))
+
+
+def caregiver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and first phone of every caregiver who is linked to a patient."""
+    from healthloom.operators import clients
+
+    return clients.caregiver_contacts(_w(spark, data_dir).current("related_person"))
 
 
 def fact_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom import settings
-from healthloom.functions.fhir import pct
+from healthloom.functions.fhir import pct, utc_time
 from healthloom.operators.immunization import normalised_vaccine
 from healthloom.plans.jobs import REPORT_MONTH, STATUS_PERIODS, _current_rows_sql, _w
 from healthloom.sources import raw
@@ -65,7 +65,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str,
     parts = []
     for source, (fact, key) in facts.items():
         recent = raw.with_header(w.raw(source)).where(
-            (F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(as_of))
+            (F.col("extracted_at") >= utc_time(start)) & (F.col("extracted_at") < utc_time(as_of))
         ).select("resource_id").distinct()
         found = fact.select(F.col(key).alias("resource_id"), F.lit(True).alias("_found"))
         parts.append(recent.join(found, "resource_id", "left").agg(

@@ -83,7 +83,7 @@ class DailyRefresh:
             self.watermarks.advance(source, w.raw(source).agg(F.max("_airbyte_extracted_at").alias("watermark")))
         # Programmes and code catalogues.
         self.publish("programmes", "dim_patient_program_status", w.programme_status)
-        self.publish("programmes", "code_catalogues", w.code_catalogues)
+        self.publish("programmes", "code_catalogues", w.refreshed_catalogues(self.table("code_catalogues").read()))
         # Supply and surveillance.
         self.publish("supply", "dim_commodities", w.dim_commodities, "dim_commodities")
         self.publish("supply", "fact_commodity_stock_movements", w.stock_movements, "stock_movements")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom import settings
-from healthloom.runtime import checkpoint_dir, prepare_session, table_path
+from healthloom.runtime import checkpoint_dir, data_state, prepare_session, table_path
 from healthloom.sources import raw
 from healthloom.sources.schemas import SEED_SCHEMA
 
@@ -48,17 +48,23 @@ class Warehouse:
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                forms: settings.FormSettings = settings.DEFAULT_FORMS) -> "Warehouse":
-        """One materialized warehouse per session, folder, reporting date and form settings."""
+        """One materialized warehouse per session, folder, reporting date and form settings.
+
+        It serves only as long as the landed tables stay as they are: when rows
+        have arrived, the next caller gets a new one.
+        """
         key = (spark.sparkContext.applicationId, data_dir, as_of, forms)
-        found = cls._shared.get(key)
-        if found is None:
-            found = cls._shared[key] = cls(spark, data_dir, as_of, forms, materialize=True)
+        state = data_state(spark, data_dir)
+        known, found = cls._shared.get(key, (None, None))
+        if found is None or known != state:
+            found = cls(spark, data_dir, as_of, forms, materialize=True)
+            cls._shared[key] = state, found
         return found
 
     @classmethod
     def release_shared(cls) -> None:
         """Forget the shared warehouses (their tables are rebuilt on next use)."""
-        for wh in cls._shared.values():
+        for _, wh in cls._shared.values():
             wh.release()
         cls._shared.clear()
 
@@ -262,11 +268,15 @@ class Warehouse:
 
     @cached_property
     def code_catalogues(self) -> DataFrame:
+        return self.refreshed_catalogues(None)
+
+    def refreshed_catalogues(self, stored: DataFrame | None) -> DataFrame:
+        """The code catalogues as of now, with the review columns of the stored ones."""
         from healthloom.operators.codes import code_catalogues, merge_review_columns
 
         fresh = code_catalogues(self.fact_conditions, self.fact_flags, self.fact_observations,
                                 self.fact_observation_components)
-        return merge_review_columns(fresh, None)
+        return merge_review_columns(fresh, stored)
 
     @cached_property
     def programme_status(self) -> DataFrame:

@@ -21,6 +21,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Forms and locations are walked level by level until one is empty, however many rows or levels there are.
+    "spark.sql.cteRecursionRowLimit": "-1",
+    "spark.sql.cteRecursionLevelLimit": "-1",
 }
 
 
@@ -92,6 +95,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
 
 
+def data_state(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells one state of a data folder from another: bytes, files and the latest change of a table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = files.getContentSummary(path)
+    latest = max((entry.getModificationTime() for entry in files.listStatus(path)), default=0)
+    return whole.getLength(), whole.getFileCount(), latest
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if not data_dir.endswith(".parquet") else data_dir

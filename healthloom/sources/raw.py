@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthloom.functions.fhir import strict_timestamp
+from healthloom.functions.fhir import strict_timestamp, utc_time
 from healthloom.runtime import table_path
 from healthloom.sources import schemas
 
@@ -93,5 +93,5 @@ def incremental_rows(raw: DataFrame, watermark, overlap_days: int = 1) -> DataFr
     """Rows extracted at or after ``watermark`` minus the overlap; all rows without a watermark."""
     if watermark is None:
         return raw
-    cutoff = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
+    cutoff = utc_time(watermark) - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
     return raw.where(F.col("_airbyte_extracted_at") >= cutoff)
