@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from healthloom.llm.perfect_hash import mixed
 from healthloom.llm.pieces import text_runs
+from healthloom.llm.tables import stored
 from healthloom.llm.words import word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -107,11 +108,18 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     counts = (docs.select(F.col(lang).cast("string"), F.col(text).cast("binary"))
               .mapInArrow(_profiles, "lang string, kind string, name binary, n long")
               .groupBy("lang", "kind", "name").agg(F.sum("n").alias("n")))
-    ranked = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "name"))
-    totals = F.sum("n").over(Window.partitionBy("lang", "kind"))
+    counts = stored(counts, "language-counts")
+    totals = {(r["lang"], r["kind"]): r["total"] for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("total")).collect()}
+
+    def first(rows: DataFrame, *groups) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang", "kind", *groups).orderBy(F.desc("n"), "name"))
+        return rows.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
+
+    # Ranked in hash buckets first, so that no task sorts all words of a language.
+    common = first(first(counts, F.pmod(F.xxhash64("name"), F.lit(256))))
     found: dict = {}
-    for r in counts.select("*", ranked.alias("rank"), totals.alias("total")).filter(F.col("rank") <= COMMON_WORDS).orderBy("rank").collect():
-        found.setdefault(r["lang"], {}).setdefault(r["kind"], []).append((bytes(r["name"]), r["n"], r["total"]))
+    for r in common.orderBy("rank").collect():
+        found.setdefault(r["lang"], {}).setdefault(r["kind"], []).append((bytes(r["name"]), r["n"], totals[r["lang"], r["kind"]]))
     references = {}
     for name, kinds in found.items():
         if kinds["documents"][0][1] >= MIN_DOCUMENTS and "words" in kinds:
