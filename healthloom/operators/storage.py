@@ -1,11 +1,12 @@
 """Table maintenance on Parquet: versioned tables, upserts, child replacement, period overwrite.
 
-Plain Parquet has no ``MERGE``, so every change writes a complete new version
-of a table into its own folder and then becomes visible at once: readers
-always take the newest committed version (one with a ``_SUCCESS`` marker), so
-a reader never sees a half-written table and never reads a folder that is
-being overwritten.  Old versions are left in place for readers still using
-them.  A single writer per table is assumed.
+Plain Parquet has no ``MERGE``.  A snapshot (``VersionedTable``) is written
+whole into a folder of its own; a table that grows (``PartedTable``) is kept
+in parts, and a write stores only the parts that it changes.  Either way a
+write becomes visible at once: readers take the newest committed version (one
+with a ``_SUCCESS`` marker) and never see a half-written table.  Old versions
+are left in place for readers still using them.  A single writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -74,6 +75,78 @@ class VersionedTable:
         return self.spark.read.parquet(target)
 
 
+class PartedTable:
+    """A Parquet table in parts, of which a write replaces only those that it names.
+
+    A part is a hash bucket of a key or a period: the text value of ``part``
+    over the rows.  A write stores its parts in a new folder; then a small
+    versioned table, which names the folder of every part, is committed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.part = F.coalesce(part.cast("string"), F.lit("none"))
+        self.index = VersionedTable(spark, f"{self.path}/parts")
+        self._written: set[str] = set()
+
+    def versions(self) -> list[str]:
+        return self.index.versions()
+
+    def folders(self) -> dict[str, str]:
+        """The folder of every part; part '' is an empty file that holds the schema."""
+        stored = self.index.read()
+        return {} if stored is None else {r["part"]: r["folder"] for r in stored.collect()}
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that rows belong to."""
+        return [r[0] for r in rows.select(self.part).distinct().collect()]
+
+    def parts_before(self, day) -> list[str]:
+        """For a table in periods: those that start before a date."""
+        return [part for part in self.folders() if part and part < str(day)]
+
+    def read(self, parts=None) -> DataFrame | None:
+        """The table, or the named parts of it; None for a table never written."""
+        folders = self.folders()
+        wanted = [f"{self.path}/{folder}" for part, folder in folders.items() if parts is None or part in ("", *parts)]
+        return self.spark.read.parquet(*wanted) if folders else None
+
+    def replace(self, rows: DataFrame, parts) -> DataFrame:
+        """Make ``rows``, which all belong to ``parts``, their content; the other parts stay as stored."""
+        folders = self.folders()
+        if not folders:
+            folders[""] = f"schema-{uuid.uuid4().hex}"
+            rows.limit(0).write.parquet(f"{self.path}/{folders['']}")
+        name = f"write-{uuid.uuid4().hex}"
+        (rows.withColumn("stored_part", self.part).hint("rebalance", "stored_part")
+         .write.partitionBy("stored_part").parquet(f"{self.path}/{name}"))
+        kept = {part: folder for part, folder in folders.items() if part not in parts}
+        fs, target, _ = _fs(self.spark, f"{self.path}/{name}")
+        for status in fs.listStatus(target):
+            folder = status.getPath().getName()
+            if status.isDirectory() and "=" in folder:
+                kept[folder.split("=", 1)[1]] = f"{name}/{folder}"
+                self._written.add(f"{name}/{folder}")
+        self.index.commit(self.spark.createDataFrame(list(kept.items()), "part string, folder string").coalesce(1))
+        return self.read()
+
+    def drop_parts(self, parts) -> DataFrame:
+        """Remove parts from the table, and from storage those files that this object wrote and no part uses."""
+        kept = {part: folder for part, folder in self.folders().items() if part not in parts}
+        self.index.commit(self.spark.createDataFrame(list(kept.items()), "part string, folder string").coalesce(1))
+        for folder in self._written - set(kept.values()):
+            fs, target, _ = _fs(self.spark, f"{self.path}/{folder}")
+            fs.delete(target, True)
+        self._written &= set(kept.values())
+        return self.read()
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """The hash bucket of a key, as the part of a table."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def null_safe_key(left: DataFrame, right: DataFrame, keys) -> Column:
     """Join condition on ``keys`` where NULL equals NULL."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -154,7 +227,7 @@ class WatermarkStore:
     load has been written; a failure is recorded without moving it.
     """
 
-    COLUMNS = ("source", "watermark", "status", "error", "recorded_at")
+    SCHEMA = "source string, watermark timestamp, status string, error string, recorded_at timestamp, history string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -163,33 +236,39 @@ class WatermarkStore:
     def frame(self) -> DataFrame:
         stored = self.table.read()
         if stored is None:
-            return self.spark.createDataFrame(
-                [], "source string, watermark timestamp, status string, error string, recorded_at timestamp")
+            return self.spark.createDataFrame([], self.SCHEMA)
         return stored
 
     def watermark_column(self, source: str) -> DataFrame:
         """One-row frame with the stored watermark of ``source`` (no row when none is stored)."""
         return self.frame().where((F.col("source") == source) & F.col("watermark").isNotNull()).select("watermark")
 
-    def _record(self, source: str, watermark: Column, status: str, error: str | None) -> DataFrame:
+    def history(self, source: str) -> str | None:
+        """The fingerprint of the rows before the overlap that the last load stored (see ``advance``)."""
+        row = self.frame().where((F.col("source") == source)).select("history").first()
+        return row and row["history"]
+
+    def _record(self, source: str, watermark: DataFrame, status: str, error: str | None, history: str | None) -> DataFrame:
         now = F.current_timestamp()
         current = self.frame()
         row = watermark.select(
             F.lit(source).alias("source"), F.col("watermark").cast("timestamp").alias("watermark"),
             F.lit(status).alias("status"), F.lit(error).cast("string").alias("error"), now.alias("recorded_at"),
+            F.lit(history).cast("string").alias("history"),
         )
         return self.table.commit(current.where(F.col("source") != source).unionByName(row))
 
-    def advance(self, source: str, new_watermark: DataFrame) -> DataFrame:
+    def advance(self, source: str, new_watermark: DataFrame, history: str | None = None) -> DataFrame:
         """Store the largest extraction time read (``new_watermark`` has one column ``watermark``).
 
-        Without new rows the stored watermark is kept.
+        Without new rows the stored watermark is kept.  ``history`` may say which
+        rows the next load will not read again.
         """
         previous = self.watermark_column(source).select(F.col("watermark").alias("w"))
         combined = new_watermark.select(F.col("watermark").alias("w")).unionByName(previous)
         best = combined.agg(F.max("w").alias("watermark"))
-        return self._record(source, best, "success", None)
+        return self._record(source, best, "success", None, history)
 
     def record_failure(self, source: str, error: str) -> DataFrame:
         kept = self.watermark_column(source).agg(F.max("watermark").alias("watermark"))
-        return self._record(source, kept, "failed", error)
+        return self._record(source, kept, "failed", error, self.history(source))

@@ -18,7 +18,7 @@ from healthloom import settings
 from healthloom.functions.fhir import utc_time
 from healthloom.operators import storage
 from healthloom.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from healthloom.runtime import new_run_dir
+from healthloom.runtime import kept_dir, new_run_dir, prepare_session
 from healthloom.sources import raw
 from healthloom.sources import schemas
 
@@ -146,11 +146,10 @@ def status_retention_purge(spark: SparkSession, data_dir: str, keep_from: dt.dat
 
     w = _w(spark, data_dir)
     root = table_dir or new_run_dir(spark, "status_retention")
-    table = storage.VersionedTable(spark, f"{root}/fact_immunization_status", partition_by=("period_start",))
+    table = storage.PartedTable(spark, f"{root}/fact_immunization_status", F.col("period_start"))
     periods = month_periods(dt.date(2025, 9, 1), dt.date(2025, 12, 1))
-    table.commit(w.immunization_status(periods).select(*STATUS_COLUMNS))
-    cutoff = keep_from or storage.quarter_start(as_of)
-    kept = table.commit(storage.purge_before(table.read(), "period_start", cutoff))
+    table.replace(w.immunization_status(periods).select(*STATUS_COLUMNS), [str(start) for start, _ in periods])
+    kept = table.drop_parts(table.parts_before(keep_from or storage.quarter_start(as_of)))
     return kept.groupBy("period_start").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -347,11 +346,54 @@ def dim_households(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def program_facts_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation fact table after a load of all input."""
+def load_new_rows(spark: SparkSession, data_dir: str, source: str, handler, store: storage.WatermarkStore) -> None:
+    """Give ``handler`` the rows of a raw table that its stored tables may lack, then move the watermark.
+
+    These are the rows since the watermark minus one day.  If the rows before
+    that are not those of the last load (rows that arrived late, a replaced
+    table), everything is loaded anew.  Only two narrow columns are read to tell.
+    """
+    rows = raw.read_raw(spark, data_dir, source)  # one listing of files: later ones wait for the next load
+
+    def state(mark) -> tuple:
+        old = F.col("_airbyte_extracted_at") < utc_time(mark) - F.expr("INTERVAL 1 DAY")
+        name = F.xxhash64("_airbyte_raw_id", "_airbyte_extracted_at").cast("decimal(38,0)")
+        found = rows.agg(F.max("_airbyte_extracted_at").cast("string").alias("latest"),
+                         F.concat_ws("/", F.count_if(old), F.sum(F.when(old, name))).alias("history")).first()
+        return found["latest"], found["history"]
+
+    mark = store.watermark_column(source).agg(F.max("watermark").cast("string").alias("w")).first()["w"]
+    latest, history = state(mark)
+    anew = mark is None or history != store.history(source)
+    try:
+        handler(rows if anew else raw.incremental_rows(rows, mark), anew=anew)
+    except Exception as exc:
+        store.record_failure(source, str(exc))
+        raise
+    if anew or latest > mark:
+        mark = latest if anew else max(latest, mark)
+        store.advance(source, spark.range(1).select(utc_time(mark).alias("watermark")), state(mark)[1])
+
+
+def program_facts_incremental_load(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                                   buckets: int = 8) -> DataFrame:
+    """Bring the stored condition, flag, observation and component facts up to date; the observations.
+
+    Rows are merged by resource id, the newest version wins, and each source's
+    watermark moves after its tables are written, so a load that was stopped
+    resumes there.  ``buckets`` is how many parts each table has, and must stay
+    the same from its first load on.
+    """
     from healthloom.operators.facts import OBSERVATION_COLUMNS
+    from healthloom.streaming.loads import FactUpsert, ObservationUpsert
 
-    return _w(spark, data_dir).fact_observations.select(*OBSERVATION_COLUMNS)
+    prepare_session(spark)
+    root = table_dir or kept_dir(spark, "program_facts", data_dir)
+    observations = ObservationUpsert(spark, root, buckets)
+    for handler in (FactUpsert(spark, root, "condition", buckets), FactUpsert(spark, root, "flag", buckets), observations):
+        source = handler.resource_type
+        load_new_rows(spark, data_dir, source, handler, storage.WatermarkStore(spark, f"{root}/watermarks/{source}"))
+    return observations.result().select(*OBSERVATION_COLUMNS)
 
 
 def fact_observation_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,9 +429,11 @@ def fact_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).fact_flags.select(*FLAG_COLUMNS)
 
 
-def code_catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code catalogues of conditions, flags, observations and components."""
-    return _w(spark, data_dir).code_catalogues
+def code_catalogue_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Code catalogues of conditions, flags, observations and components; reviews in the stored ones are kept."""
+    root = table_dir or kept_dir(spark, "code_catalogues", data_dir)
+    table = storage.VersionedTable(spark, f"{root}/code_catalogues")
+    return table.commit(_w(spark, data_dir).refreshed_catalogues(table.read()))
 
 
 def top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,11 +585,19 @@ WHERE v.administered_date IS NOT NULL
 """
 
 
-def immunization_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccine doses from the immunization forms, matched to the schedule."""
-    from healthloom.operators.immunization import DOSE_COLUMNS
+def immunization_facts_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                               buckets: int = 8) -> DataFrame:
+    """Bring the stored vaccine doses up to date with new and changed forms; all doses.
+
+    All doses of a changed form are replaced, and the form watermark moves after the write.
+    """
+    from healthloom.streaming.loads import DoseUpsert
 
-    return _w(spark, data_dir).doses.select(*DOSE_COLUMNS)
+    w = _w(spark, data_dir)
+    root = table_dir or kept_dir(spark, "immunization_facts", data_dir)
+    handler = DoseUpsert(spark, root, w.stg_patients.select("patient_id", "birth_date"), w.forms, buckets)
+    load_new_rows(spark, data_dir, "questionnaire_response", handler, storage.WatermarkStore(spark, f"{root}/watermarks"))
+    return handler.result()
 
 
 # The full schedule as SQL VALUES rows (programme, name, antigen, label, number, due, latest, FIC).
@@ -619,11 +671,24 @@ FROM flagged f JOIN fic x USING (period_start, patient_id)
 IMMUNIZATION_STATUS_SQL = _status_sql(STATUS_PERIODS, (settings.CHILD_PROGRAMME, settings.MALARIA_PROGRAMME))
 
 
-def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS) -> DataFrame:
-    """Row-level status per period, patient and expected dose."""
+def immunization_status_refresh(spark: SparkSession, data_dir: str, periods=STATUS_PERIODS,
+                                table_dir: str | None = None) -> DataFrame:
+    """Row-level status per period, patient and expected dose: the periods given.
+
+    They replace the same periods of the stored status; those more than two
+    months before the newest leave it.
+    """
     from healthloom.operators.immunization import STATUS_COLUMNS
 
-    return _w(spark, data_dir).immunization_status(list(periods)).select(*STATUS_COLUMNS)
+    w = _w(spark, data_dir)
+    table = storage.PartedTable(spark, f"{table_dir or kept_dir(spark, 'immunization_status', data_dir)}/fact_immunization_status",
+                                F.col("period_start"))
+    starts = [start for start, _ in periods]
+    table.replace(w.immunization_status(list(periods)).select(*STATUS_COLUMNS), [str(start) for start in starts])
+    newest = max(starts)
+    months = 12 * newest.year + newest.month - 1 - 2
+    table.drop_parts(set(table.parts_before(dt.date(months // 12, months % 12 + 1, 1))) - {str(start) for start in starts})
+    return table.read([str(start) for start in starts]).select(*STATUS_COLUMNS)
 
 
 # Stricter zero-dose list from the independent status query.
@@ -734,14 +799,28 @@ def _backfill_sql() -> str:
 IMMUNIZATION_AGGREGATE_BACKFILL_SQL = _backfill_sql()
 
 
-def immunization_monthly_aggregate(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
-    """Coverage per dose and four KPIs at six levels for one month."""
-    return _w(spark, data_dir).immunization_aggregate([month])
+def _stored_months(spark: SparkSession, data_dir: str, periods, table_dir: str | None) -> DataFrame:
+    """Compute the monthly aggregate of some months, put them in place of the stored ones, and return them."""
+    from healthloom.operators.immunization import AGGREGATE_COLUMNS
+
+    w = _w(spark, data_dir)
+    root = table_dir or kept_dir(spark, "immunization_aggregate", data_dir)
+    table = storage.PartedTable(spark, f"{root}/agg_immunization_monthly", F.col("period_month"))
+    months = [str(start) for start, _ in periods]
+    whole = table.replace(w.immunization_aggregate(periods).select(*AGGREGATE_COLUMNS), months)
+    storage.VersionedTable(spark, f"{root}/mv_immunization_monthly_report").commit(whole)
+    return table.read(months)
+
+
+def immunization_monthly_aggregate(spark: SparkSession, data_dir: str, month=REPORT_MONTH,
+                                   table_dir: str | None = None) -> DataFrame:
+    """Coverage per dose and four KPIs at six levels for one month, which alone changes in the stored aggregate."""
+    return _stored_months(spark, data_dir, [month], table_dir)
 
 
 def immunization_aggregate_backfill(spark: SparkSession, data_dir: str, first_month: dt.date = BACKFILL_FIRST,
-                                    last_month: dt.date = BACKFILL_LAST) -> DataFrame:
-    """The monthly aggregate for every month of the programme, as one plan."""
+                                    last_month: dt.date = BACKFILL_LAST, table_dir: str | None = None) -> DataFrame:
+    """The monthly aggregate for every month of the programme, as one plan; exactly these months are overwritten."""
     from healthloom.operators.immunization import month_periods
 
-    return _w(spark, data_dir).immunization_aggregate(month_periods(first_month, last_month))
+    return _stored_months(spark, data_dir, month_periods(first_month, last_month), table_dir)

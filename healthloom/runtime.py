@@ -7,6 +7,7 @@ time zone is pinned to UTC; and jobs that write tables need a shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -95,6 +96,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
 
 
+def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a job keeps its tables about one data folder from run to run."""
+    return f"{warehouse_dir(spark).rstrip('/')}/{job}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def data_state(spark: SparkSession, data_dir: str) -> tuple:
     """What tells one state of a data folder from another: bytes, files and the latest change of a table."""
     path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)

@@ -1,7 +1,7 @@
 """Incremental fact loads re-aimed at streams.
 
 Raw rows are read with Structured Streaming and every micro-batch is merged
-into versioned fact tables by ``foreachBatch``.  A resource's stored row keeps
+into stored fact tables by ``foreachBatch``.  A resource's stored row keeps
 its version keys (extraction time, last update, extraction record id), so a
 batch replaces a stored row only with a newer version: an older version that
 arrives late never overwrites newer data, and nothing is dropped for being
@@ -12,21 +12,33 @@ row is doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom.operators import storage
 from healthloom.runtime import table_path
-from healthloom.operators.facts import OBSERVATION_COLUMNS, fact_observation_components, fact_observations
+from healthloom.operators.facts import fact_conditions, fact_flags, fact_observation_components, fact_observations
 from healthloom.sources import raw, schemas
 
-VERSION_KEYS = ("extracted_at", "last_updated", "_raw_id")
+#: How each resource type becomes facts, and their key.
+FACTS = {"observation": (fact_observations, "observation_id"), "condition": (fact_conditions, "condition_id"),
+         "flag": (fact_flags, "flag_id")}
+#: Parts of a stored table.  Choose more for large tables, before their first load: a batch rewrites whole buckets.
+BUCKETS = 8
 
 
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: the greatest version (partial-aggregated ``max_by``)."""
-    order = F.struct(*[F.col(c) for c in VERSION_KEYS])
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("_row"))
+def _version() -> Column:
+    """What orders the versions of a resource."""
+    return F.struct("extracted_at", "last_updated", "raw_id", "version_id").alias("_version")
+
+
+def _newest(stored: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the greatest ``_version``; of equal ones, the one that has just been read."""
+    rows = incoming.withColumn("_read", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_read", F.lit(False)))
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*incoming.columns), F.struct("_version", "_read")).alias("_row"))
     return best.select("_row.*")
 
 
@@ -48,30 +60,52 @@ def raw_stream(spark: SparkSession, data_dir: str, resource_type: str, max_files
     return reader.option("pathGlobFilter", f"raw_{resource_type}.parquet").parquet(data_dir)
 
 
-class ObservationUpsert:
-    """Merges micro-batches of raw observations into the observation and component facts."""
+class FactUpsert:
+    """Merges batches of raw rows of one resource type into its facts, kept in hash buckets of the key.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A batch rewrites only the buckets that its resources fall into.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, resource_type: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.observations = storage.VersionedTable(spark, f"{root}/fact_observations")
-        self.components = storage.VersionedTable(spark, f"{root}/fact_observation_components")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = raw.parse(raw.current_resources(batch), "observation")
-        incoming = fact_observations(current).join(
-            current.select(F.col("resource_id").alias("observation_id"), F.col("raw_id").alias("_raw_id")),
-            "observation_id")
-        stored = self.observations.read()
-        candidates = incoming if stored is None else stored.unionByName(incoming)
-        winners = self.observations.commit(_newest(candidates, "observation_id"))
-        # Observations whose stored row now comes from this batch get their components replaced.
-        changed = winners.join(incoming.select("observation_id", "_raw_id", "extracted_at"),
-                               ["observation_id", "_raw_id", "extracted_at"], "left_semi").select("observation_id")
-        fresh = fact_observation_components(current).join(changed, "observation_id", "left_semi")
-        self.components.commit(storage.replace_children(self.components.read(), changed, fresh, "observation_id"))
+        self.resource_type = resource_type
+        self.build, self.key = FACTS[resource_type]
+        self.all_parts = [str(b) for b in range(buckets)]
+        self.facts = storage.PartedTable(spark, f"{root}/fact_{resource_type}s", storage.key_bucket(self.key, buckets))
+
+    def __call__(self, batch: DataFrame, batch_id: int = 0, anew: bool = False) -> None:
+        """Merge a batch, or with ``anew`` let it replace all that is stored."""
+        current = raw.parse(raw.current_resources(batch), self.resource_type).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            versions = current.select(F.col("resource_id").alias(self.key), _version())
+            parts = self.all_parts if anew else self.facts.parts_of(versions)
+            incoming = self.build(current).join(versions, self.key)
+            self.facts.replace(_newest(None if anew else self.facts.read(parts), incoming, self.key), parts)
+            self.merge_children(current, versions, parts, anew)
+        finally:
+            current.unpersist()
+
+    def merge_children(self, current: DataFrame, versions: DataFrame, parts: list[str], anew: bool) -> None:
+        """Nothing hangs on most facts."""
 
     def result(self) -> DataFrame:
-        return self.observations.read().select(*OBSERVATION_COLUMNS)
+        return self.facts.read().drop("_version")
+
+
+class ObservationUpsert(FactUpsert):
+    """Merges batches of raw observations into the observation and component facts."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        super().__init__(spark, root, "observation", buckets)
+        self.components = storage.PartedTable(spark, f"{root}/fact_observation_components",
+                                              storage.key_bucket(self.key, buckets))
+
+    def merge_children(self, current: DataFrame, versions: DataFrame, parts: list[str], anew: bool) -> None:
+        # Observations whose stored row now comes from this batch get their components replaced.
+        changed = self.facts.read(parts).join(versions, [self.key, "_version"], "left_semi").select(self.key)
+        fresh = fact_observation_components(current).join(changed, self.key, "left_semi")
+        stored = None if anew else self.components.read(parts)
+        self.components.replace(storage.replace_children(stored, changed, fresh, self.key), parts)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_available_now: bool = True) -> None:
@@ -87,37 +121,46 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_available_no
 class DoseUpsert:
     """Merges micro-batches of forms into the dose facts, replacing all doses of a changed form."""
 
-    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, form_settings=None):
+    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, form_settings=None, buckets: int = BUCKETS):
         from healthloom import settings
 
         self.spark = spark
-        self.forms = storage.VersionedTable(spark, f"{root}/form_versions")
-        self.doses = storage.VersionedTable(spark, f"{root}/fact_immunizations")
+        key = "questionnaire_response_id"
+        self.all_parts = [str(b) for b in range(buckets)]
+        self.forms = storage.PartedTable(spark, f"{root}/form_versions", storage.key_bucket(key, buckets))
+        self.doses = storage.PartedTable(spark, f"{root}/fact_immunizations", storage.key_bucket(key, buckets))
         self.patients = patients
         self.form_settings = form_settings or settings.DEFAULT_FORMS
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int = 0, anew: bool = False) -> None:
+        """Merge a batch, or with ``anew`` let it replace all that is stored."""
         from healthloom.operators import immunization as imm
 
-        current = raw.parse(raw.current_resources(batch), "questionnaire_response")
-        incoming = current.select(F.col("resource_id").alias("form_id"), "extracted_at", "last_updated",
-                                  F.col("raw_id").alias("_raw_id"))
-        stored = self.forms.read()
-        winners = self.forms.commit(_newest(incoming if stored is None else stored.unionByName(incoming), "form_id"))
-        changed = winners.join(incoming, ["form_id", "_raw_id", "extracted_at"], "left_semi").select(
-            F.col("form_id").alias("questionnaire_response_id"))
-        forms = imm.immunization_forms(current.join(changed.withColumnRenamed("questionnaire_response_id", "resource_id"),
-                                                    "resource_id", "left_semi"), self.form_settings)
-        items = imm.flatten_items(self.spark, forms)
-        doses = imm.extract_doses(items, imm.form_headers(forms), imm.form_answers(items, self.form_settings),
-                                  self.form_settings)
-        facts = imm.fact_immunizations(doses, self.patients).select(*imm.DOSE_COLUMNS)
-        self.doses.commit(storage.replace_children(self.doses.read(), changed, facts, "questionnaire_response_id"))
+        key = "questionnaire_response_id"
+        current = raw.parse(raw.current_resources(batch), "questionnaire_response").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            incoming = current.select(F.col("resource_id").alias(key), _version())
+            parts = self.all_parts if anew else self.forms.parts_of(incoming)
+            self.forms.replace(_newest(None if anew else self.forms.read(parts), incoming, key), parts)
+            changed = self.forms.read(parts).join(incoming, [key, "_version"], "left_semi").select(key)
+            forms = imm.immunization_forms(current.join(changed.withColumnRenamed(key, "resource_id"), "resource_id", "left_semi"),
+                                           self.form_settings)
+            items = imm.flatten_items(self.spark, forms)
+            doses = imm.extract_doses(items, imm.form_headers(forms), imm.form_answers(items, self.form_settings),
+                                      self.form_settings)
+            facts = imm.fact_immunizations(doses, self.patients).select(*imm.DOSE_COLUMNS)
+            stored = None if anew else self.doses.read(parts)
+            self.doses.replace(storage.replace_children(stored, changed, facts, key), parts)
+        finally:
+            current.unpersist()
 
     def result(self) -> DataFrame:
+        """The doses; ages follow the birth dates that patients have now."""
         from healthloom.operators import immunization as imm
 
         stored = self.doses.read()
         if stored is None:
             return self.spark.createDataFrame([], imm.DOSE_SCHEMA)
-        return stored.select(*imm.DOSE_COLUMNS)
+        births = self.patients.select("patient_id", F.col("birth_date").alias("_birth"))
+        age = F.datediff("administered_date", "_birth").cast("int")
+        return stored.join(births, "patient_id", "left").withColumn("age_days_at_dose", age).select(*imm.DOSE_COLUMNS)

@@ -42,9 +42,9 @@ def test_late_older_version_never_overwrites_and_restart_changes_nothing(spark,
     assert fact_observation_components(current).count() == 2
 
     # A restart from the checkpoint with no new files leaves the tables as they are.
-    versions = len(handler.observations.versions())
+    versions = len(handler.facts.versions())
     run_stream(raw_stream(spark, data, "observation", max_files_per_trigger=1), handler, f"{root}/_checkpoint")
-    assert len(handler.observations.versions()) == versions
+    assert len(handler.facts.versions()) == versions
     assert handler.result().count() == 2
 
 
