@@ -156,8 +156,8 @@ def keyed_upsert(target: DataFrame | None, changes: DataFrame, keys, preserve=()
     """Insert new keys and replace existing ones; keys missing from ``changes`` stay.
 
     ``changes`` is first reduced to one row per key (the greatest ``order``,
-    with partial aggregation); ``preserve`` columns keep the stored value of
-    existing keys.  Keys are compared null-safely.
+    with partial aggregation); ``preserve`` columns, and those that ``changes``
+    lacks, keep the stored value of existing keys.  Keys are compared null-safely.
     """
     keys = list(keys)
     if order is not None:
@@ -168,7 +168,7 @@ def keyed_upsert(target: DataFrame | None, changes: DataFrame, keys, preserve=()
     incoming = changes.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct().withColumn("_hit", F.lit(True))
     cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys])
     kept = target.join(incoming, cond, "left").where(F.col("_hit").isNull()).select(*target.columns)
-    preserve = [c for c in preserve if c in target.columns]
+    preserve = [c for c in target.columns if c in preserve or c not in changes.columns]
     if preserve:
         stored = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[F.col(c).alias(f"_t_{c}") for c in preserve])
         cond = reduce(lambda a, b: a & b, [changes[k].eqNullSafe(stored[f"_t_{k}"]) for k in keys])

@@ -52,3 +52,10 @@ def test_current_dimension_rows_keep_latest_current_version(spark):
                                  ("p2", "only", 1, None)], "id string, name string, version int, is_current_flag string")
     out = {r["id"]: r["name"] for r in storage.current_dimension_rows(dim, ["id"], F.col("version"), "is_current_flag").collect()}
     assert out == {"p1": "new", "p2": "only"}
+
+
+def test_columns_that_changes_lack_keep_their_stored_value(spark):
+    target = spark.createDataFrame([("a", 1, "seen"), ("b", 2, "new")], "k string, n int, note string")
+    changes = spark.createDataFrame([("a", 5), ("c", 7)], "k string, n int")
+    found = storage.keyed_upsert(target, changes, ["k"]).select("k", "n", "note").collect()
+    assert sorted(map(tuple, found), key=repr) == [("a", 5, "seen"), ("b", 2, "new"), ("c", 7, None)]
