@@ -47,7 +47,7 @@ def imm_patient_status_snapshot(spark: SparkSession, data_dir: str, as_of: dt.da
 def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month: dt.date = BACKFILL_FIRST,
                                 last_month: dt.date = BACKFILL_LAST, force: bool = False,
                                 table_dir: str | None = None) -> DataFrame:
-    """Store the wide monthly mart, computing only months not yet stored unless ``force``."""
+    """Store the wide monthly mart: the last month anew, the others only if not yet stored or with ``force``."""
     w = _w(spark, data_dir)
     table = storage.VersionedTable(spark, f"{table_dir or new_run_dir(spark, 'imm_patient_monthly')}/fact_imm_patient_monthly",
                                    partition_by=("reporting_month",))
@@ -55,6 +55,7 @@ def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month:
     wanted = _build_monthly(w, first_month, last_month)
     months = [p[0] for p in _months(first_month, last_month)]
     if stored is not None and not force:
+        stored = stored.where(F.col("reporting_month") != F.lit(last_month))
         done = stored.select("reporting_month").distinct()
         wanted = wanted.join(done, "reporting_month", "left_anti")
         return table.commit(stored.unionByName(wanted))
