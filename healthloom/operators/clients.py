@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthloom import settings
@@ -69,6 +69,27 @@ def stg_patients(patients: DataFrame) -> DataFrame:
     )
 
 
+def patient_history(versions: DataFrame) -> DataFrame:
+    """Every recorded version of each patient, numbered, with the time span in which it held.
+
+    ``versions`` are parsed rows of all deliveries; a version delivered twice counts once.
+    """
+    r = F.col("r")
+    typed = versions.select(
+        F.col("resource_id").alias("patient_id"), "raw_id", "last_updated", F.col("extracted_at").alias("valid_from"),
+        human_name(r["name"]).alias("full_name"), r["gender"].alias("gender"), strict_date(r["birthDate"]).alias("birth_date"),
+        tolerant_bool(r["active"], True).alias("is_active"),
+        F.coalesce(tolerant_bool(r["deceasedBoolean"], None), strict_timestamp(r["deceasedDateTime"]).isNotNull()).alias("is_deceased"),
+        tag_code(r["meta"]["tag"], settings.TAG_PRACTITIONER).alias("practitioner_tag_id"),
+        tag_code(r["meta"]["tag"], settings.TAG_LOCATION).alias("location_tag_id"),
+    ).dropDuplicates(["patient_id", "raw_id"])
+    order = Window.partitionBy("patient_id").orderBy("valid_from", F.col("last_updated").asc_nulls_first(), "raw_id")
+    return typed.select(
+        "patient_id", F.row_number().over(order).alias("version_number"), "full_name", "gender", "birth_date", "is_active",
+        "is_deceased", "practitioner_tag_id", "location_tag_id", "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+        F.lead("raw_id").over(order).isNull().alias("is_current"))
+
+
 def household_groups(groups: DataFrame) -> DataFrame:
     """Current Groups coded as households."""
     return groups.where(first_coding(F.col("r")["code"])["code"] == settings.HOUSEHOLD_GROUP_CODE)

@@ -408,6 +408,14 @@ def fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_encounters(_w(spark, data_dir).current("encounter"))
 
 
+def patient_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded version of each patient with its time span and a flag for the current one."""
+    from healthloom.operators import clients
+
+    deliveries = raw.with_header(_w(spark, data_dir).raw("patient"))
+    return clients.patient_history(raw.parse(deliveries, "patient"))
+
+
 def caregiver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and first phone of every caregiver who is linked to a patient."""
     from healthloom.operators import clients
