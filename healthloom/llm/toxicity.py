@@ -111,7 +111,7 @@ def _counts(batches):
     for batch in batches:
         labels = batch.column(1).to_pylist()
         for begin, run in text_runs(batch.column(0)):
-            found = [stems(t) for t in run]
+            found = [np.unique(stems(t)) for t in run]
             own = labels[begin:begin + len(run)]
             for row, some in enumerate((found, *([f for f, x in zip(found, own) if x == label] for label in (1, 0)))):
                 if some:

@@ -32,6 +32,16 @@ def test_held_out_toxic_documents_are_recognised(spark):
     assert silent < 0.5
 
 
+def test_one_long_labelled_document_weighs_no_more_than_others(spark):
+    rng = random.Random(8)
+    rows = [(i, _text(rng, 80) + (" vilething " if i % 5 == 0 else " harmless harmless " if i % 5 == 1 else " "), int(i % 5 == 0)) for i in range(400)]
+    long = (400, _text(rng, 5000) + " harmless" * 5000, 1)
+    docs = spark.createDataFrame([*rows, long], "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic"), docs.filter("doc_id % 3 > 0").select("doc_id", "toxic"))
+    found = {r.doc_id: r.score for r in toxicity.score_documents(docs, model).collect()}
+    assert all((found[i] >= 0.5) == x for i, _, x in rows)
+
+
 def test_measures_count_as_stated():
     text = b"a b c d e f g h x a b c d e f g h\nsame\nsame\n\n#1 *"
     assert quality.measures(text)[:5] == (21, 28, 2, 1, 16)
