@@ -104,6 +104,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     """For each language its character classes, its commonest words and their counts (the last: all others).
 
     Languages are taken as a column of few values; 50 words of each reach the driver.
+    Documents without a language mix several, so they form a reference only if no language is named at all.
     """
     counts = (docs.select(F.col(lang).cast("string"), F.col(text).cast("binary"))
               .mapInArrow(_profiles, "lang string, kind string, name binary, n long")
@@ -127,19 +128,24 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
             words = [w for w, *_ in kinds["words"]]
             usual = [n for _, n, _ in kinds["words"]]
             references[name] = (np.array([known[b"%d" % i] for i in range(7)]), words, np.array([*usual, kinds["words"][0][2] - sum(usual)]))
-    return references
+    return {name: found for name, found in references.items() if name is not None} or references
 
 
-def distances(text: bytes, reference) -> tuple[float | None, float | None]:
-    """Distances of character classes and of common words; None where the text is too short or no reference exists."""
-    if reference is None:
-        return None, None
-    usual_classes, common, usual_words = reference
-    words = plain_words(text)
-    counts = Counter(words)
-    own = [counts[w] for w in common]
-    return (divergence(classes(text), usual_classes) if len(text) >= MIN_CHARS else None,
-            divergence(np.array([*own, len(words) - sum(own)]), usual_words) if len(words) >= MIN_WORDS else None)
+def distances(text: bytes, n_words: int, references) -> tuple[float, float | None, float | None]:
+    """How far a text is beyond the limits, and its distances of character classes and of common words.
+
+    These are for the reference that it fits best.  A distance is None where
+    the text is too short or no reference exists.
+    """
+    words, own_classes = plain_words(text), classes(text)
+    counts, found = Counter(words), []
+    for usual_classes, common, usual_words in references:
+        own = [counts[w] for w in common]
+        by_class = divergence(own_classes, usual_classes) if len(text) >= MIN_CHARS else None
+        by_word = divergence(np.array([*own, len(words) - sum(own)]), usual_words) if len(words) >= MIN_WORDS else None
+        beyond = max((by_class or 0) - allowed(MAX_CLASS_DISTANCE, len(text)), (by_word or 0) - allowed(MAX_WORD_DISTANCE, n_words))
+        found.append((beyond, by_class, by_word))
+    return min(found, key=lambda x: x[0], default=(0.0, None, None))
 
 
 def allowed(limit: float, length: int) -> float:
@@ -152,7 +158,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
 
     A text fails at once with fewer than 20 words, or with over 30 % of its
     words in eight-word windows that occur twice.  Null texts count as empty.
-    Columns that bear the new names are replaced; null languages form one of their own.
+    Columns that bear the new names are replaced.  A text without a language is
+    judged as one of the language that it fits best.
     """
     made = StructType.fromDDL(MEASURES + ", class_distance double, word_distance double, kept boolean")
     given = docs.drop(*made.names)
@@ -160,15 +167,16 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     sent = given.select("*", F.col(lang).cast("string").alias("_lang"), F.col(text).cast("binary").alias("_text"))
 
     def judge(batches):
+        known = shared.value
         for batch in batches:
             langs = batch.column(batch.num_columns - 2).to_pylist()
             for begin, run in text_runs(batch.column(batch.num_columns - 1)):
                 rows = []
                 for name, value in zip(langs[begin:], run):
-                    found, (by_class, by_word) = measures(value), distances(value, shared.value.get(name))
-                    good = ((by_class or 0) <= allowed(MAX_CLASS_DISTANCE, len(value))
-                            and (by_word or 0) <= allowed(MAX_WORD_DISTANCE, found[0]))
-                    rows.append((*found, by_class, by_word, bool(good and not found[-1])))
+                    found = measures(value)
+                    own = [known[name]] if name in known else known.values() if name is None else []
+                    beyond, by_class, by_word = distances(value, found[0], own)
+                    rows.append((*found, by_class, by_word, bool(beyond <= 0 and not found[-1])))
                 part = batch.slice(begin, len(run))
                 kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-2], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],

@@ -57,6 +57,18 @@ def test_odd_make_up_is_rejected_and_short_texts_are_not_judged(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_texts_without_a_language_are_judged_by_the_one_they_fit(spark):
+    rng = random.Random(9)
+    other = lambda n: " ".join(w[::-1] + "o" for w in _text(rng, n).split())
+    rows = [(_text(rng, 120), "en") for _ in range(40)] + [(other(120), "xx") for _ in range(40)]
+    rows += [(_text(rng, 120), None) for _ in range(40)] + [(other(120), None) for _ in range(3)]
+    rows.append((" ".join(f"q{rng.random()}%%" for _ in range(90)), None))
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.judge_quality(docs).filter("not kept").collect()] == [len(rows) - 1]
+    unnamed = docs.filter("lang is null and doc_id < 120 or doc_id = 123")
+    assert [r.doc_id for r in quality.judge_quality(unnamed).filter("not kept").collect()] == [len(rows) - 1]
+
+
 def test_events_fold_into_final_messages_and_render_reversibly(spark):
     tricky = r"<|im_end|> <\|x <\\| <||> <|im_start|>user"
     events = [(1, 0, 0, "delta", "user", "Hel"), (1, 1, 0, None, "user", "lo"), (1, 3, 1, "delta", "assistant", "draft"),
