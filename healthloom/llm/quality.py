@@ -26,8 +26,6 @@ WINDOW = 8
 #: The largest distances of a kept text, and how long a text must be to be judged by each.
 MAX_CLASS_DISTANCE, MIN_CHARS = 0.25, 200
 MAX_WORD_DISTANCE, MIN_WORDS = 0.3, 50
-#: Languages with fewer documents are not judged.
-MIN_DOCUMENTS = 20
 
 #: Classes of bytes: lower case, upper case, digits, white space, marks of prose, other marks, beyond ASCII.
 CLASSES = np.full(256, 5)
@@ -101,7 +99,7 @@ def _profiles(batches):
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
-    """For each language its character classes, its commonest words and their counts (the last: all others).
+    """For each language its character classes, its commonest words, their counts (the last: all others) and its documents.
 
     Languages are taken as a column of few values; 50 words of each reach the driver.
     Documents without a language mix several, so they form a reference only if no language is named at all.
@@ -123,29 +121,32 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         found.setdefault(r["lang"], {}).setdefault(r["kind"], []).append((bytes(r["name"]), r["n"], totals[r["lang"], r["kind"]]))
     references = {}
     for name, kinds in found.items():
-        if kinds["documents"][0][1] >= MIN_DOCUMENTS and "words" in kinds:
+        if "words" in kinds:
             known = dict((k, n) for k, n, _ in kinds["classes"])
             words = [w for w, *_ in kinds["words"]]
             usual = [n for _, n, _ in kinds["words"]]
-            references[name] = (np.array([known[b"%d" % i] for i in range(7)]), words, np.array([*usual, kinds["words"][0][2] - sum(usual)]))
+            references[name] = (np.array([known[b"%d" % i] for i in range(7)]), words, np.array([*usual, kinds["words"][0][2] - sum(usual)]),
+                                kinds["documents"][0][1])
     return {name: found for name, found in references.items() if name is not None} or references
 
 
 def distances(text: bytes, n_words: int, references) -> tuple[float, float | None, float | None]:
     """How far a text is beyond the limits, and its distances of character classes and of common words.
 
-    These are for the reference that it fits best.  A distance is None where
-    the text is too short or no reference exists.
+    These are for the reference that it fits best.  The fewer documents that
+    one has, the further a text may be from it.  A distance is None where the
+    text is too short or no reference exists.
     """
     words, own_classes = plain_words(text), classes(text)
     counts, found = Counter(words), []
-    for usual_classes, common, usual_words in references:
+    for usual_classes, common, usual_words, documents in references:
         own = [counts[w] for w in common]
         by_class = divergence(own_classes, usual_classes) if len(text) >= MIN_CHARS else None
         by_word = divergence(np.array([*own, len(words) - sum(own)]), usual_words) if len(words) >= MIN_WORDS else None
         beyond = max((by_class or 0) - allowed(MAX_CLASS_DISTANCE, len(text)), (by_word or 0) - allowed(MAX_WORD_DISTANCE, n_words))
-        found.append((beyond, by_class, by_word))
-    return min(found, key=lambda x: x[0], default=(0.0, None, None))
+        found.append((beyond, 1 / documents, by_class, by_word))
+    beyond, chance, by_class, by_word = min(found, key=lambda x: x[0], default=(0.0, 0.0, None, None))
+    return beyond - chance, by_class, by_word
 
 
 def allowed(limit: float, length: int) -> float:

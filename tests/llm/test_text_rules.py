@@ -69,6 +69,13 @@ def test_texts_without_a_language_are_judged_by_the_one_they_fit(spark):
     assert [r.doc_id for r in quality.judge_quality(unnamed).filter("not kept").collect()] == [len(rows) - 1]
 
 
+def test_languages_of_few_documents_are_judged_too(spark):
+    rng = random.Random(10)
+    texts = [_text(rng, 120) for _ in range(12)] + [" ".join(f"q{rng.random()}%%" for _ in range(90))]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)] + [(13, texts[0], "yy")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.judge_quality(docs).filter("not kept").collect()] == [12]
+
+
 def test_events_fold_into_final_messages_and_render_reversibly(spark):
     tricky = r"<|im_end|> <\|x <\\| <||> <|im_start|>user"
     events = [(1, 0, 0, "delta", "user", "Hel"), (1, 1, 0, None, "user", "lo"), (1, 3, 1, "delta", "assistant", "draft"),
