@@ -135,18 +135,8 @@ def _walks(width: int, percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Words stand between white space and are compared without the case of A to
-    Z.  Two documents are linked if their sets of ``width``-word runs have a
-    Jaccard similarity of ``percent`` or more; a component is all that links
-    reach, and its id is its smallest key.  A text with fewer words is one run;
-    a null text, or one without words, is linked with nothing.  Repeated rows
-    are in one component, and null keys never name one that has another key.
-    ``text_key`` is a hash of the text, which tells apart rows with equal keys.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """Each document's ``group``, a hash that no two components share; null for texts without words."""
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     sets = stored(keyed.mapInArrow(_sketches(width), "doc_id long, text_key long, n_shingles long, node long, bands array<long>"),
@@ -176,7 +166,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .mapInArrow(_walks(width, percent), "a long, b long"))
 
     groups = connected_components(links)
-    named = sets.drop("bands").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    return sets.drop("bands").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Words stand between white space and are compared without the case of A to
+    Z.  Two documents are linked if their sets of ``width``-word runs have a
+    Jaccard similarity of ``percent`` or more; a component is all that links
+    reach, and its id is its smallest key.  A text with fewer words is one run;
+    a null text, or one without words, is linked with nothing.  Repeated rows
+    are in one component, and null keys never name one that has another key.
+    ``text_key`` is a hash of the text, which tells apart rows with equal keys.
+    """
+    named = _grouped(docs, key, text, width, percent)
     least = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
@@ -185,10 +190,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                          percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns: the one of smallest key."""
-    groups = near_duplicate_groups(docs, key, text, width, percent)
-    names = (groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("text_key")).alias("alone"))
-             .agg(F.min(F.when(F.col("kept"), F.struct("doc_id", "text_key"))).alias("of"))
+    """One document of each group of near duplicates, with all its columns: the one of smallest key.
+
+    Unlike texts stay even if their keys are equal.
+    """
+    groups = _grouped(docs, key, text, width, percent)
+    alone = F.when(F.col("group").isNull(), F.struct("doc_id", "text_key"))
+    names = (groups.groupBy("group", alone.alias("alone"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("of"))
              .select(F.col("of.doc_id").alias("_id"), F.col("of.text_key").alias("_key")))
     names = stored(names, "kept-documents")
     return (docs.join(names, docs[key].eqNullSafe(names["_id"]) & (F.xxhash64(F.coalesce(docs[text], F.lit(""))) == names["_key"]))

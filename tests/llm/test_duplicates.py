@@ -66,6 +66,16 @@ def test_near_duplicates_are_those_of_brute_force(spark):
     assert kept.filter("text rlike '[a-z]'").count() == len({g for g, s in zip(group, sets) if s})
 
 
+def test_one_document_of_each_group_stays_whatever_its_key(spark):
+    rng = random.Random(12)
+    first, second, third = (_text(rng, 60) for _ in range(3))
+    rows = [(1, first), (1, second), (2, first + " x"), (None, second + " x"), (None, third), (None, third + " x"), (None, ""), (3, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r.doc_id, r.text) for r in kept.collect()}
+    assert len(found) == kept.count() == 5
+    assert found - {(None, third), (None, third + " x")} == {(1, first), (1, second), (None, ""), (3, None)}
+
+
 def test_clusters_cut_into_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 200)
     rng = random.Random(6)
