@@ -8,12 +8,15 @@ word by word.  Only Spark's own functions run here.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from healthloom.llm.tables import small_side, stored
 
-#: 1: the word counts; 0: any word may stand here.
-MASKS = ("11101011", "1100110101")
+#: Masks for items of so many words or more.  1: the word counts; 0: any word may stand here.
+#: Wherever the replaced words of a leak stand, one window of its masks holds none of them.
+MASKS = {5: ("1011", "11001"), 10: ("10010011", "10101001"), 15: ("10010111", "101110001")}
 #: A leak is a stretch of so many words of an item (all, if it has fewer) ...
 STRETCH = 20
 #: ... of which so large a share stands at the same places in the document.
@@ -25,10 +28,10 @@ def words(text):
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(hashes):
-    """For each mask the hashes of all its windows, in order of their first word."""
+def _seeds(hashes, lengths):
+    """For each mask of these item lengths the hashes of all its windows, in order of their first word."""
     found = []
-    for number, mask in enumerate(MASKS):
+    for number, mask in [(n + i, mask) for n in lengths for i, mask in enumerate(MASKS[n])]:
         places = F.greatest(F.size(hashes) - len(mask) + 1, F.lit(0))
         picked = F.transform(F.slice(hashes, 1, places), lambda x: x + number)
         for offset in [i for i, c in enumerate(mask) if c == "1"][1:]:
@@ -37,11 +40,11 @@ def _seeds(hashes):
     return F.array(*found)
 
 
-def _windows(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per window of ``words``: the keys, its place and its hash."""
+def _windows(texts: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
+    """One row per window of ``words`` under the masks of these item lengths: the keys, its place and its hash."""
     # The hashes may wrap around when the mask's number is added; they stay below 2^62 for that.
     hashed = texts.select(*keys, F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 2)).alias("hashes"))
-    return (hashed.select(*keys, F.explode(_seeds(F.col("hashes"))).alias("seeds"))
+    return (hashed.select(*keys, F.explode(_seeds(F.col("hashes"), lengths)).alias("seeds"))
             .select(*keys, F.posexplode("seeds").alias("place", "seed")))
 
 
@@ -52,15 +55,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     Columns: ``doc_id``, ``text_key`` (a hash of the text, which tells apart rows
     with equal keys), ``item_id``, ``n_words`` compared and ``n_equal`` of them.
     Items of equal words count as one, under the smallest id.  Items of fewer
-    words than a mask are no evidence and are not searched for; null and empty
-    texts match nothing.  Repeated rows give one row.
+    than five words are everyday phrases, no evidence, and are not searched
+    for; null and empty texts match nothing.  Repeated rows give one row.
     """
     given = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     items = stored(benchmark.select(words(F.col(item_text)).alias("words"), F.col(item).alias("item_id"))
                    .groupBy("words").agg(F.min("item_id").alias("item_id")), "benchmark-items")
-    seeds = stored(_windows(items, "item_id").select("item_id", F.col("place").alias("item_place"), "seed"), "benchmark-seeds")
+    # Documents are searched only with the masks that some item needs.
+    length = F.coalesce(*(F.when(F.size("words") >= n, n) for n in sorted(MASKS, reverse=True)))
+    lengths = [n for n, in items.select(length).distinct().collect() if n] or [max(MASKS)]
+    seeds = reduce(DataFrame.union, [_windows(items.filter(length == n), [n], "item_id") for n in lengths])
+    seeds = stored(seeds.select("item_id", F.col("place").alias("item_place"), "seed"), "benchmark-seeds")
 
-    windows = _windows(given.select("doc_id", "text_key", words(F.col("text")).alias("words")), "doc_id", "text_key")
+    windows = _windows(given.select("doc_id", "text_key", words(F.col("text")).alias("words")), lengths, "doc_id", "text_key")
     hits = (windows.join(small_side(seeds), "seed")
             .groupBy("doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.count("*").alias("hits")))
     found = small_side(stored(hits.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("item_id", "shift")).alias("hits"))

@@ -1,6 +1,7 @@
 """Line and near-duplicate removal and benchmark leaks against brute force.  All texts are made up for the tests."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -99,3 +100,22 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert found == {(1, 0), (2, 1)}
     assert {r.doc_id for r in decontamination.drop_leaking(docs, benchmark).collect()} == set(range(9)) - {1, 2}
     assert decontamination.drop_leaking(docs, benchmark.limit(0)).count() == 9
+
+
+def test_masks_reach_every_leak_whatever_words_are_replaced():
+    for length in range(5, decontamination.STRETCH + 1):
+        masks = decontamination.MASKS[max(n for n in decontamination.MASKS if n <= length)]
+        windows = [{at + i for i, c in enumerate(mask) if c == "1"} for mask in masks for at in range(length - len(mask) + 1)]
+        replaced = max(n for n in range(length) if length - n >= decontamination.SHARE * length)
+        assert all(any(w.isdisjoint(places) for w in windows) for places in combinations(range(length), replaced))
+
+
+def test_short_benchmark_items_are_found(spark):
+    rng = random.Random(11)
+    items = [_text(rng, n) for n in (5, 8, 10, 15, 20)]
+    texts = [_text(rng, 50) for _ in range(6)]
+    for i, places in enumerate([(), (3,), (3, 6), (3, 7, 11), (3, 7, 11, 15)]):
+        texts[i] += " " + " ".join("other" if at in places else w for at, w in enumerate(items[i].split())) + " " + _text(rng, 50)
+    docs, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{key} long, text string") for x, key in ((texts, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0, 5, 5), (1, 1, 8, 7), (2, 2, 10, 8), (3, 3, 15, 12), (4, 4, 20, 16)}
