@@ -190,18 +190,17 @@ def with_admin_path(tree: DataFrame, anchors=settings.LOCATION_ANCHORS) -> DataF
 def level_columns(prefix: str = "") -> list:
     """Named level columns (ids and names) from admin_ids/admin_path at positions 1-7.
 
-    The village is the location itself when the admin path is longer than
-    seven or missing.
+    A location above village level, or without an admin path, is its own village.
     """
-    own_village = F.col("admin_path").isNull() | (F.col("admin_level") > 7)
+    has_village = F.coalesce(F.col("admin_level") >= 7, F.lit(False))
     cols = []
     id_names = ("region_id", "district_id", "county_id", "subcounty_id", "parish_id", "health_facility_id", "village_id")
     for pos, (id_name, name) in enumerate(zip(id_names, settings.ADMIN_LEVEL_NAMES), start=1):
         level_id = F.get(F.col("admin_ids"), pos - 1)
         level_name = F.get(F.col("admin_path"), pos - 1)
         if pos == 7:
-            level_id = F.when(own_village, F.col("location_id")).otherwise(level_id)
-            level_name = F.when(own_village, F.col("location_name")).otherwise(level_name)
+            level_id = F.when(has_village, level_id).otherwise(F.col("location_id"))
+            level_name = F.when(has_village, level_name).otherwise(F.col("location_name"))
         cols.append(level_id.alias(prefix + id_name))
         cols.append(level_name.alias(prefix + name))
     return cols

@@ -742,8 +742,8 @@ geo AS (
   SELECT location_id, ids[2] AS district_id, names[2] AS district_name, ids[4] AS subcounty_id,
          names[4] AS subcounty_name, ids[5] AS parish_id, names[5] AS parish_name, ids[6] AS facility_id,
          names[6] AS facility_name,
-         CASE WHEN ids IS NULL OR len(ids) > 7 THEN location_id ELSE ids[7] END AS village_id,
-         CASE WHEN ids IS NULL OR len(ids) > 7 THEN location_name ELSE names[7] END AS village_name
+         CASE WHEN len(ids) >= 7 THEN ids[7] ELSE location_id END AS village_id,
+         CASE WHEN len(ids) >= 7 THEN names[7] ELSE location_name END AS village_name
   FROM admin
 ),
 homes AS (SELECT * FROM ({CLIENT_HOUSEHOLD_LOCATION_SQL})),

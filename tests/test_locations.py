@@ -55,10 +55,21 @@ def test_five_level_district_shifts_levels_by_position(spark):
     stg = locations.stg_locations(current(spark, "location", locs))
     seed = _seed(spark, [])
     dim = {r["location_id"]: r for r in locations.dim_locations(locations.location_tree(spark, stg, seed), stg).collect()}
-    assert dim["f"]["county_name"] == "A Subcounty" and dim["f"]["village_name"] is None
+    assert dim["f"]["county_name"] == "A Subcounty" and dim["f"]["village_name"] == "A HC"
     assert dim["f"]["admin_level"] == 5
 
 
+def test_village_of_every_level(spark):
+    names = ["Central Region", "D", "C", "S", "P", "F", "Village", "Dwelling", "Room"]
+    chain = [_loc(f"l{i}", name, f"l{i - 1}" if i > 1 else None) for i, name in enumerate(names, start=1)]
+    stg = locations.stg_locations(current(spark, "location", [*chain, _loc("alone", "Elsewhere")]))
+    dim = locations.dim_locations(locations.location_tree(spark, stg, _seed(spark, [])), stg)
+    villages = {r["location_id"]: (r["village_id"], r["village_name"]) for r in dim.collect()}
+    assert villages["l3"] == ("l3", "C") and villages["l6"] == ("l6", "F")
+    assert villages["l7"] == villages["l8"] == villages["l9"] == ("l7", "Village")
+    assert villages["alone"] == ("alone", "Elsewhere")
+
+
 def test_seed_cleaning_rejects_blank_and_conflicting_ids(spark):
     seed = _seed(spark, [
         {"location_id": " a ", "location_name": " A ", "is_active": "Active "},
