@@ -10,13 +10,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from healthloom.llm import bpe, decontamination, line_dedup, near_duplicates, quality, sharding, token_counts, token_files, toxicity
+from healthloom.llm import (
+    bpe, decontamination, filter_audit, importance, line_dedup, near_duplicates, packing, quality, sharding, token_counts,
+    token_files, toxicity)
 from healthloom.llm.pieces import read_tokenizer
 from healthloom.llm.tables import remove_at_exit, shared_path
 from healthloom.runtime import table_path
 
 SHARDS = 16
 END_ID = 2
+PACKED_END_ID = 1
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +100,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")
+
+
+def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's words and draw a tenth of those with 20 words or more."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, _read(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every document's tokens into sequences of 2,048 along the curve and digest the pieces."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json", tokenizer_dir), PACKED_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order: short, repetitive, loud or marked-up texts, and copies."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    checked = filter_audit.with_labels(filter_audit.check_texts(docs), _read(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(checked, "ABCDE")

@@ -2,36 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, functions as F
 
-from healthloom.runtime import checkpoint_dir
-
-
-def shared_path(spark, name: str) -> str:
-    """A new path in the folder that the driver and all executors share."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame once as Parquet and return the stored table.
-
-    The plan behind it runs once, later stages read only the columns they
-    need, and a lost executor costs a reread instead of a recomputation.  The
-    files go away when the application ends.
-    """
-    spark = df.sparkSession
-    path = shared_path(spark, name)
-    df.write.parquet(path)
-    remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
-
+from healthloom.runtime import remove_at_exit, shared_path, stored
 
-def remove_at_exit(spark, path: str) -> None:
-    """Have the application delete a folder that it has just made when it ends."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+__all__ = ["remove_at_exit", "shared_path", "small_side", "stored"]
 
 
 def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

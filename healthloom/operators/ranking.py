@@ -19,22 +19,22 @@ def rows_before(df: DataFrame, order: list, column: str = "before", amount: str
     order among themselves and may lie in several ranges, so no value of a key
     burdens one task.  Pass narrow rows: they are shuffled whole.
     """
-    keys = [*order, "_given"]
-    ranged = stored(df.withColumn("_given", F.monotonically_increasing_id())
+    keys = [*order, "_as_given"]
+    ranged = stored(df.withColumn("_as_given", F.monotonically_increasing_id())
                     .repartitionByRange(*keys).sortWithinPartitions(*keys)
-                    .withColumn("_at", F.monotonically_increasing_id()).drop("_given"), "ranges")
-    ranged = ranged.withColumn("_range", F.shiftright("_at", _ROW_BITS))
-    totals = ranged.groupBy("_range").agg((F.sum(amount) if amount else F.count("*")).alias("_total"))
+                    .withColumn("_in_order", F.monotonically_increasing_id()).drop("_as_given"), "ranges")
+    ranged = ranged.withColumn("_range", F.shiftright("_in_order", _ROW_BITS))
+    totals = ranged.groupBy("_range").agg((F.sum(amount) if amount else F.count("*")).alias("_range_total"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    starts = totals.select("_range", F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_range_start"))
     if amount:
-        above = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        above = Window.partitionBy("_range").orderBy("_in_order").rowsBetween(Window.unboundedPreceding, -1)
         inside = F.coalesce(F.sum(amount).over(above), F.lit(0))
     else:
-        inside = F.col("_at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (ranged.withColumn("_inside", inside).join(F.broadcast(starts), "_range")
-            .withColumn(column, (F.col("_start") + F.col("_inside")).cast("long"))
-            .drop("_range", "_at", "_inside", "_start"))
+        inside = F.col("_in_order").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (ranged.withColumn("_in_range", inside).join(F.broadcast(starts), "_range")
+            .withColumn(column, (F.col("_range_start") + F.col("_in_range")).cast("long"))
+            .drop("_range", "_in_order", "_in_range", "_range_start"))
 
 
 def ranked(df: DataFrame, order: list, column: str = "rank", within: tuple[str, ...] = ()) -> DataFrame:
