@@ -22,8 +22,8 @@ ID_BYTES = 4
 
 
 def directions(vocabulary: int) -> np.ndarray:
-    """The direction in which each token id pulls its document: a fixed random point of the cube around 0."""
-    return np.random.default_rng(0).uniform(-1, 1, (vocabulary, DIMENSIONS)).astype(np.float32)
+    """How far each token id pulls its document along each dimension: a fixed random point of the cube around 0."""
+    return np.random.default_rng(0).uniform(-1, 1, (DIMENSIONS, vocabulary))
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -59,11 +59,12 @@ def encode_places(docs: DataFrame, definition: str, end_id: int, key: str = "doc
         pulls = directions(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         for batch in batches:
             for begin, texts in text_runs(batch.column(1)):
-                found = [np.concatenate([encoder.encode(t), ending]) for t in texts]
-                means = np.array([pulls[ids].mean(axis=0) for ids in found])
+                found = [np.concatenate([ids, ending]) for ids in encoder.encode_all(texts)]
+                lengths, every = np.array([len(ids) for ids in found]), np.concatenate(found)
+                means = np.stack([np.add.reduceat(pull[every], np.cumsum(lengths) - lengths) / lengths for pull in pulls], axis=1)
                 places = hilbert_keys(((means + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, len(texts)), pa.array(places), pa.array([len(ids) for ids in found], pa.int64()),
+                    [batch.column(0).slice(begin, len(texts)), pa.array(places), pa.array(lengths),
                      pa.array([ids.tobytes() for ids in found], pa.binary())], ["key", "place", "doc_tokens", "ids"])
 
     given = docs.select(F.col(key).alias("key"), F.col(text).cast("binary"))

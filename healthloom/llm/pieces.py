@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from string import punctuation
 
 import numpy as np
 
@@ -11,6 +12,7 @@ import numpy as np
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 MAX_PIECES = 1_200_000
+MAX_PIECE_BYTES = 64
 
 _encoders: dict = {}
 
@@ -21,27 +23,16 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-class _Known(dict):
-    """Ids of pieces as packed 32-bit integers; the library encodes a piece when it is first asked for."""
-
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        encoding = self.tokenizer.encode_batch_fast([piece.decode()], add_special_tokens=False)[0]
-        self[piece] = ids = array("I", encoding.ids).tobytes()
-        return ids
-
-
 class PieceEncoder:
     """Token ids of texts under a tokenizer that drops white space.
 
     Such a tokenizer never forms a token across white space, so a text's ids
     are those of its pieces in order.  Words repeat; each piece is encoded by
-    the library once and then looked up.  The table of pieces starts afresh
-    when it reaches ``MAX_PIECES``, which bounds its memory.
+    the library once and then looked up.  If the tokenizer also drops case and
+    always parts a word from the sign behind it, a piece like ``Word.`` takes
+    the ids of ``word`` and ``.``.  The table of pieces starts afresh when it
+    reaches ``MAX_PIECES`` and keeps none longer than ``MAX_PIECE_BYTES``, which
+    bounds its memory.
     """
 
     def __init__(self, definition: str):
@@ -50,15 +41,43 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-            i for piece in "ab" for i in self.tokenizer.encode(piece, add_special_tokens=False).ids
-        ]:
+        self.known: dict[bytes, bytes] = {}
+        if not self._same("a b", "a", "b"):
             raise ValueError("this tokenizer keeps white space; pieces cannot be encoded one by one")
-        self.known = _Known(self.tokenizer)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids (unsigned, 32 bits) of a UTF-8 text."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts_words = not any(map(str.isalpha, added)) and all(self._same(f"Word{sign}", "word", sign) for sign in punctuation)
+
+    def _same(self, whole: str, *parts: str) -> bool:
+        ids, *others = (e.ids for e in self.tokenizer.encode_batch([whole, *parts], add_special_tokens=False))
+        return ids == sum(others, [])
+
+    def _learn(self, pieces: set[bytes]) -> list[bytes]:
+        """Enter unknown pieces into the table; the library gets all of them at once.  Returns those too long to keep."""
+        known, made = self.known, {}
+        for piece in pieces if self.parts_words else ():
+            text = piece.decode()
+            word, sign = (text[:-1], text[-1]) if text[-1] in punctuation else (text, "")
+            if word.isalpha() and (sign or not piece.islower()):
+                made[piece] = word.encode().lower(), sign.encode()
+        new = list((pieces.difference(made) | {part for parts in made.values() for part in parts if part}).difference(known))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+            known[piece] = array("I", found.ids).tobytes()
+        for piece, (word, sign) in made.items():
+            known[piece] = known[word] + known[sign] if sign else known[word]
+        return [piece for piece in (*new, *made) if len(piece) > MAX_PIECE_BYTES]
+
+    def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids (unsigned, 32 bits) of some UTF-8 texts."""
+        split = [text.split() for text in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > MAX_PIECES:
+            self.known.clear()
+            new = set().union(*split)
+        long = self._learn(new)
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]
+        for piece in set(long):
+            del self.known[piece]
+        return found
 
 
 def piece_encoder(definition: str) -> PieceEncoder:

@@ -5,68 +5,88 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from healthloom.llm.pieces import piece_encoder, text_runs
 
-_LONE_SPACE = re.compile(r"(?<=[^\s])[ \n](?=[^\s])")
 
+class ChunkedCounter:
+    """Counts the tokens of long texts from encodings of overlapping chunks.
 
-def spliced_counts(text: str, encode, chunk: int, overlap: int) -> int:
-    """Tokens of a long text, from encodings of overlapping chunks.
-
-    ``encode(text)`` returns ids and character offsets.  Neighbouring chunks
-    are spliced in their overlap, at a single space between two other
-    characters where both encodings start the same next token: no token
-    crosses such a space, so what stands before it cannot change what comes
-    after.  An overlap without such a place is doubled, at last to the whole
-    rest of the text.
+    Neighbouring chunks are spliced in their overlap, where in both encodings a
+    word has just ended and the next token begins at the same place.  There the
+    tokenizer's search for words stands at the same point of the same text, so
+    all that follows is equal.  An overlap without such a place is widened; if
+    the whole chunk has none (one endless word), the chunk itself is doubled,
+    so the work stays in proportion to the text.
     """
-    total, done, end = 0, 0, chunk
-    left, left_at = encode(text[:end]), 0
-    while end < len(text):
-        stop, width = min(len(text), end + chunk), overlap
-        while True:
-            begin = max(done, end - width)
-            right = encode(text[begin:stop])
-            if begin == done:  # all that was not yet spliced has been encoded anew
-                left, left_at = right, begin
-                break
-            if cut := _splice(text, left, left_at, right, begin, end):
-                before, after, done = cut
-                total += before
-                left, left_at = (right[0][after:], right[1][after:]), begin
-                break
-            width *= 2
-        end = stop
-    return total + len(left[0])
-
-
-def _splice(text, left, left_at, right, right_at, end):
-    """The last common boundary: tokens before it in the left and the right encoding, and its place."""
-    starts = [a + left_at for a, _ in left[1]]
-    others = [a + right_at for a, _ in right[1]]
-    for found in reversed(list(_LONE_SPACE.finditer(text, right_at, end))):
-        place = found.start()
-        i, j = bisect_left(starts, place), bisect_left(others, place)
-        if not 0 < i < len(starts) or j >= len(others) or left[1][i - 1][1] + left_at > place:
-            continue
-        ends = left[1][i][1] + left_at, right[1][j][1] + right_at
-        if left[0][i] == right[0][j] and starts[i] == others[j] and ends[0] == ends[1] < end:
-            return i, j, place
-    return None
+
+    def __init__(self, tokenizer, chunk: int = 16_384, overlap: int = 128):
+        self.tokenizer, self.chunk, self.overlap = tokenizer, chunk, overlap
+        suffix = tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("this tokenizer does not mark the ends of words")
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, i in tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith(suffix)
+        # Added tokens are found before anything else, so no chunk may cut one.
+        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, added)) if added else "(?!)")
+
+    def count(self, text: str) -> int:
+        """Tokens of a text."""
+        parts = self.added.split(text)
+        return len(parts) - 1 + sum(map(self._count_plain, parts))
+
+    def _encode(self, text: str, begin: int, end: int):
+        """Token starts in the text, and whether each stands right behind a word's end."""
+        found = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
+        ends = self.ends_word[np.array(found.ids, np.int64)]
+        return [begin + start for start, _ in found.offsets], np.concatenate([[False], ends[:-1]]) if len(ends) else ends
+
+    def _count_plain(self, text: str) -> int:
+        total, begin, end = 0, 0, self.chunk
+        left = self._encode(text, begin, end)
+        while end < len(text):
+            width, splice = self.overlap, None
+            while splice is None and width < end - begin:
+                right = self._encode(text, end - width, end + self.chunk)
+                splice, width = self._splice(left, right, end), 4 * width
+            if splice is None:
+                end += end - begin
+                left = self._encode(text, begin, end)
+                continue
+            before, after = splice
+            total += before
+            begin, end = right[0][after], end + self.chunk
+            left = right[0][after:], right[1][after:]
+        return total + len(left[0])
+
+    @staticmethod
+    def _splice(left, right, end: int):
+        """How many tokens stand before the first common place, in the left and in the right encoding."""
+        for j in np.flatnonzero(right[1]).tolist():
+            place = right[0][j]
+            if place >= end:
+                return None
+            i = bisect_left(left[0], place)
+            if i < len(left[0]) and left[0][i] == place and left[1][i]:
+                return i, j
+        return None
 
 
 def count_tokens(docs: DataFrame, definition: str, text: str = "text", limit: int = 2048,
-                 chunk: int = 32_768, overlap: int = 256) -> DataFrame:
+                 chunk: int = 16_384, overlap: int = 128) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` to documents.
 
-    ``definition`` is the JSON of a tokenizer that drops white space.  Texts of
-    more than two chunks are encoded chunk by chunk and spliced; shorter ones
-    word by word from a table of known words.  A null text counts as empty.
-    Every column but the text is kept; repeated rows are counted each; columns
-    that bear the new names are replaced.
+    ``definition`` is the JSON of a tokenizer that drops white space and marks
+    the ends of words.  Texts of more than ``chunk`` bytes are encoded in
+    overlapping chunks and spliced; those within one chunk need no splice and
+    are looked up piece by piece.  A null text counts as empty.  Every column
+    but the text is kept; repeated rows are counted each; columns that bear the
+    new names are replaced.
     """
     kept = docs.drop("n_bytes", "n_tokens", "over_limit")
     others = [c for c in kept.columns if c != text]
@@ -74,18 +94,13 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", limit: in
 
     def count(batches):
         encoder = piece_encoder(shared.value)
-
-        def encode(part):
-            found = encoder.tokenizer.encode(part, add_special_tokens=False)
-            return found.ids, found.offsets
-
+        long = ChunkedCounter(encoder.tokenizer, chunk, overlap)
         for batch in batches:
             lengths, counts = [], []
             for _, run in text_runs(batch.column(batch.num_columns - 1)):
-                for value in run:
-                    lengths.append(len(value))
-                    counts.append(spliced_counts(value.decode(), encode, chunk, overlap)
-                                  if len(value) > 2 * chunk else len(encoder.encode(value)))
+                short = iter(encoder.encode_all([value for value in run if len(value) <= chunk]))
+                lengths += map(len, run)
+                counts += [len(next(short)) if len(value) <= chunk else long.count(value.decode()) for value in run]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(lengths, pa.int64()), pa.array(counts, pa.int64())],
                 [*batch.schema.names[:-1], "n_bytes", "n_tokens"])

@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         for batch in batches:
             names = batch.column(0).to_pylist()
             for begin, run in text_runs(batch.column(1)):
-                for at, ids in enumerate(map(encoder.encode, run), begin):
+                for at, ids in enumerate(encoder.encode_all(run), begin):
                     keys.append(names[at])
                     parts.append(np.concatenate([ids, ending]))
                     size += len(ids) + 1

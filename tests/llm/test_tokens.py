@@ -4,6 +4,7 @@ The texts are made up for the tests.
 """
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -40,14 +41,27 @@ def test_counts_are_those_of_the_library(spark, word_ids):
 
 def test_chunks_are_spliced_where_no_token_can_cross():
     tokenizer = Tokenizer.from_file(_path("word_bpe_49k.json"))
+    signs = random.Random(1)
+    mixed = ["".join(signs.choices("ab漢 's.é1\u0301\n<|>" + "xyz" * 3, k=400)) for _ in range(20)]
+    for text in filter(None, [*TEXTS, *mixed, "a<|endoftext|>" * 30]):
+        for chunk, overlap in ((7, 2), (64, 5), (500, 16)):
+            found = token_counts.ChunkedCounter(tokenizer, chunk, overlap).count(text)
+            assert found == len(tokenizer.encode(text, add_special_tokens=False).ids), (text, chunk)
 
-    def encode(text):
-        found = tokenizer.encode(text, add_special_tokens=False)
-        return found.ids, found.offsets
 
-    for text in filter(None, TEXTS):
-        for chunk, overlap in ((7, 2), (64, 5), (500, 16)):
-            assert token_counts.spliced_counts(text, encode, chunk, overlap) == len(encode(text)[0])
+def test_texts_without_spaces_take_time_in_proportion():
+    tokenizer = Tokenizer.from_file(_path("word_bpe_49k.json"))
+    encoded = []
+
+    class Watched(token_counts.ChunkedCounter):
+        def _encode(self, text, begin, end):
+            encoded.append(min(end, len(text)) - begin)
+            return super()._encode(text, begin, end)
+
+    for text in ("漢字仮名" * 20_000, "漢字。仮名、" * 20_000, "one-two/" * 10_000):
+        encoded.clear()
+        Watched(tokenizer, 1000, 50).count(text)
+        assert sum(encoded) < 8 * len(text)
 
 
 def test_token_files_give_back_all_ids_in_order(spark, tmp_path, word_ids):
