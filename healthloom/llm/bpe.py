@@ -10,9 +10,10 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from healthloom.llm.pieces import text_runs
+from healthloom.llm.pieces import kept_by_worker, text_runs
 
-MAX_PIECES = 500_000
+MAX_PIECES = 600_000
+MAX_PIECE_LENGTH = 40
 
 # White space as Unicode defines it; Python's own \s has four control characters more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -21,8 +22,6 @@ _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S
 
 _NONE = 1 << 60
 
-_codecs: dict = {}
-
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary.
@@ -55,7 +54,11 @@ class ByteBPE:
             self.bytes[i] = token.encode()
         self.added = {token: np.array([i], "<i4").tobytes() for token, i in added.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = dict(self.added)
+        self.no_id, self.made_ids = len(self.bytes), np.array(self.made)
+        pairs = np.array([left * (self.no_id + 1) + right for left, right in self.merges])
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece.
@@ -108,23 +111,83 @@ class ByteBPE:
                 put(before[i], pair(before[i], i))
         return [i for i in ids if i >= 0]
 
-    def _stretch(self, text: str) -> bytes:
-        """Ids of a stretch of text, as 32-bit integers; stretches repeat, so they are kept."""
-        found = [i for piece in _PIECES.findall(text) for i in self.merge(piece.encode())]
-        if len(self.known) >= MAX_PIECES:
-            self.known.clear()
-        self.known[text] = packed = np.array(found, "<i4").tobytes()
-        return packed
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; added tokens that stand in it keep their own id."""
-        known, parts = self.known.get, []
-        for part in self.splitter.split(text) if self.splitter else [text]:
-            if part in self.added:
-                parts.append(self.added[part])
-            else:
-                parts += [known(s) or self._stretch(s) for s in _STRETCHES.findall(part)]
-        return np.frombuffer(b"".join(parts), "<i4")
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids; ``_NONE`` where they do not merge."""
+        pairs = left * (self.no_id + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NONE)
+
+    def merge_short(self, pieces: list[bytes], size: int) -> list[bytes]:
+        """Packed ids of pieces of up to ``size`` - 2 bytes: the trees of all pieces are merged step by step together.
+
+        Row by row as in ``merge``, with an empty place before and behind the bytes of each piece.
+        """
+        lengths = np.array(list(map(len, pieces)))
+        ids = np.full((len(pieces), size), self.no_id)
+        ids[:, 1:][np.arange(size - 1) < lengths[:, None]] = np.array(self.first)[np.frombuffer(b"".join(pieces), np.uint8)]
+        after, before = (np.tile(np.arange(size) + step, (len(pieces), 1)) for step in (1, -1))
+        tree = np.full((len(pieces), 2 * size), _NONE)
+
+        def leaf(ranks, places):
+            return np.where(ranks == _NONE, _NONE, ranks * size + places)
+
+        tree[:, size:-1] = leaf(self._rank(ids[:, :-1], ids[:, 1:]), np.arange(size - 1))
+        for level in range(size - 1, 0, -1):
+            tree[:, level] = np.minimum(tree[:, 2 * level], tree[:, 2 * level + 1])
+        rows = np.flatnonzero(tree[:, 1] != _NONE)
+        while len(rows):
+            lowest = tree[rows, 1]
+            at = lowest % size
+            gone, previous = after[rows, at], before[rows, at]
+            following = after[rows, gone]
+            ids[rows, at], ids[rows, gone] = self.made_ids[lowest // size], self.no_id
+            after[rows, at], before[rows, following] = following, at
+            tree[rows, size + gone] = _NONE
+            tree[rows, size + at] = leaf(self._rank(ids[rows, at], ids[rows, following]), at)
+            tree[rows, size + previous] = leaf(self._rank(ids[rows, previous], ids[rows, at]), previous)
+            for node in (size + gone, size + at, size + previous):
+                while node[0] > 1:
+                    node = node >> 1
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            rows = rows[tree[rows, 1] != _NONE]
+        left = ids != self.no_id
+        packed, ends = ids[left].astype("<i4").tobytes(), 4 * np.cumsum(left.sum(axis=1))
+        return [packed[begin:end] for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def _learn(self, stretches: set[str]) -> list[str]:
+        """Enter unknown stretches of text into the table; returns entries too long to keep.
+
+        The pieces of stretches repeat in others (``door`` in ``door.``), so both are kept.
+        """
+        split = {stretch: _PIECES.findall(stretch) for stretch in stretches}
+        pieces = list(set().union(*split.values()).difference(self.known))
+        coded = [piece.encode() for piece in pieces]
+        smallest = 0
+        for size in (8, 16, 32, 64):
+            some = [i for i, piece in enumerate(coded) if smallest < len(piece) <= size - 2]
+            if some:
+                self.known.update(zip([pieces[i] for i in some], self.merge_short([coded[i] for i in some], size)))
+            smallest = size - 2
+        for piece, code in zip(pieces, coded):
+            if len(code) > smallest:
+                self.known[piece] = np.array(self.merge(code), "<i4").tobytes()
+        for stretch, parts in split.items():
+            self.known[stretch] = b"".join([self.known[part] for part in parts])
+        return [text for text in {*stretches, *pieces} if len(text) > MAX_PIECE_LENGTH]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of some texts; added tokens that stand in them keep their own id."""
+        split = [[stretch for i, part in enumerate(self.splitter.split(text) if self.splitter else [text])
+                  for stretch in ([part] if i % 2 else _STRETCHES.findall(part))] for text in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > MAX_PIECES:
+            self.known = dict(self.added)
+            new = set().union(*split).difference(self.known)
+        long = self._learn(new)
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<i4") for parts in split]
+        for text in long:
+            del self.known[text]
+        return found
 
     def decode(self, ids) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
@@ -132,11 +195,8 @@ class ByteBPE:
 
 
 def codec(definition: str) -> ByteBPE:
-    """The codec of this Python worker, kept between its tasks."""
-    if definition not in _codecs:
-        _codecs.clear()
-        _codecs[definition] = ByteBPE(definition)
-    return _codecs[definition]
+    """The codec of this Python worker."""
+    return kept_by_worker(("codec", definition), lambda: ByteBPE(definition))
 
 
 def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
@@ -153,7 +213,7 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> D
         bpe = codec(shared.value)
         for batch in batches:
             for begin, run in text_runs(batch.column(batch.num_columns - 1)):
-                found = [bpe.encode(t.decode()) for t in run]
+                found = bpe.encode_all([t.decode() for t in run])
                 ends = np.cumsum([0, *map(len, found)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
                 texts = pa.array([bpe.decode(i.tolist()) for i in found], pa.string())

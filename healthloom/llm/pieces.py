@@ -14,7 +14,7 @@ os.environ["TOKENIZERS_PARALLELISM"] = "false"
 MAX_PIECES = 1_200_000
 MAX_PIECE_BYTES = 64
 
-_encoders: dict = {}
+_kept: dict = {}
 
 
 def read_tokenizer(path: str) -> str:
@@ -80,12 +80,20 @@ class PieceEncoder:
         return found
 
 
+def kept_by_worker(name, make):
+    """What ``make`` gives, kept between the tasks of this Python worker.
+
+    Only the latest is kept, so the tables of one stage do not take memory from the next.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def piece_encoder(definition: str) -> PieceEncoder:
-    """The encoder of this Python worker, kept between its tasks."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = PieceEncoder(definition)
-    return _encoders[definition]
+    """The encoder of this Python worker."""
+    return kept_by_worker(("encoder", definition), lambda: PieceEncoder(definition))
 
 
 def text_runs(values, max_rows: int = 512, max_bytes: int = 4_000_000):

@@ -6,25 +6,26 @@ import numpy as np
 import xxhash
 
 from healthloom.llm.perfect_hash import mixed
+from healthloom.llm.pieces import kept_by_worker
 
 MAX_WORDS = 1_000_000
+MAX_WORD_BYTES = 64
 
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
+        found = xxhash.xxh64_intdigest(word)
+        if len(word) <= MAX_WORD_BYTES:
+            self[word] = found
         return found
 
 
-_hashes = _Hashes()
-
-
 def word_hashes(text: bytes, fold_case: bool = True) -> np.ndarray:
     """Hashes of a UTF-8 text's words: what stands between white space of ASCII, A to Z lower-cased if asked."""
     words = (text.lower() if fold_case else text).split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(kept_by_worker("words", _Hashes).__getitem__, words), np.uint64, len(words))
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
