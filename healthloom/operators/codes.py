@@ -50,23 +50,18 @@ def code_catalogues(conditions: DataFrame, flags: DataFrame, observations: DataF
 
 
 def merge_review_columns(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Carry analyst review columns of stored catalogue rows onto a fresh refresh.
+    """Fresh counts with the reviews of the stored catalogue; codes that no longer occur stay as they were stored.
 
-    Keys are matched with null-safe equality; new keys get NULL review columns.
+    Grouping treats NULL keys as equal, and each side has a key at most once.  New keys get NULL reviews.
     """
-    if stored is None:
-        return fresh.select(
-            *[c for c in fresh.columns],
-            F.lit(None).cast("boolean").alias("is_reviewed"),
-            F.lit(None).cast("string").alias("mapped_concept"),
-            F.lit(None).cast("string").alias("review_note"),
-        ).select(*CATALOGUE_COLUMNS)
-    s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in CATALOGUE_KEY], *REVIEW_COLUMNS)
-    cond = None
-    for k in CATALOGUE_KEY:
-        c = fresh[k].eqNullSafe(s[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return fresh.join(s, cond, "left").select(*CATALOGUE_COLUMNS)
+    counted = [c for c in fresh.columns if c not in CATALOGUE_KEY]
+    no_review = F.lit(None).cast("struct<is_reviewed boolean, mapped_concept string, review_note string>")
+    both = fresh.select(*CATALOGUE_KEY, F.struct(F.lit(True).alias("is_fresh"), *counted).alias("counted"), no_review.alias("review"))
+    if stored is not None:
+        both = both.unionByName(stored.select(
+            *CATALOGUE_KEY, F.struct(F.lit(False).alias("is_fresh"), *counted).alias("counted"), F.struct(*REVIEW_COLUMNS).alias("review")))
+    merged = both.groupBy(*CATALOGUE_KEY).agg(F.max("counted").alias("counted"), F.max("review").alias("review"))
+    return merged.select(*CATALOGUE_KEY, "counted.*", "review.*").select(*CATALOGUE_COLUMNS)
 
 
 def top_codes(catalogue: DataFrame, k: int = 100, buckets: int = 32) -> DataFrame:

@@ -147,11 +147,6 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def null_safe_key(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition on ``keys`` where NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def keyed_upsert(target: DataFrame | None, changes: DataFrame, keys, preserve=(), order: Column | None = None) -> DataFrame:
     """Insert new keys and replace existing ones; keys missing from ``changes`` stay.
 
@@ -221,16 +216,17 @@ def quarter_start(day) -> "object":
 
 
 class WatermarkStore:
-    """Per-source extraction watermarks and run outcomes, kept as a versioned table.
+    """Per-source extraction watermarks, loaded files and run outcomes, kept as versioned tables.
 
-    A watermark moves only when ``advance`` is called after the data of a
-    load has been written; a failure is recorded without moving it.
+    Both move only when ``advance`` is called after the data of a load has been
+    written; a failure is recorded without moving them.
     """
 
-    SCHEMA = "source string, watermark timestamp, status string, error string, recorded_at timestamp, history string"
+    SCHEMA = "source string, watermark timestamp, status string, error string, recorded_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.table = VersionedTable(spark, path)
 
     def frame(self) -> DataFrame:
@@ -243,32 +239,35 @@ class WatermarkStore:
         """One-row frame with the stored watermark of ``source`` (no row when none is stored)."""
         return self.frame().where((F.col("source") == source) & F.col("watermark").isNotNull()).select("watermark")
 
-    def history(self, source: str) -> str | None:
-        """The fingerprint of the rows before the overlap that the last load stored (see ``advance``)."""
-        row = self.frame().where((F.col("source") == source)).select("history").first()
-        return row and row["history"]
+    def files(self, source: str) -> VersionedTable:
+        """The files of ``source`` that have been loaded: path, modification time and length."""
+        return VersionedTable(self.spark, f"{self.path}/files/{source}")
 
-    def _record(self, source: str, watermark: DataFrame, status: str, error: str | None, history: str | None) -> DataFrame:
+    def _record(self, source: str, watermark: DataFrame, status: str, error: str | None) -> DataFrame:
         now = F.current_timestamp()
         current = self.frame()
         row = watermark.select(
             F.lit(source).alias("source"), F.col("watermark").cast("timestamp").alias("watermark"),
             F.lit(status).alias("status"), F.lit(error).cast("string").alias("error"), now.alias("recorded_at"),
-            F.lit(history).cast("string").alias("history"),
         )
         return self.table.commit(current.where(F.col("source") != source).unionByName(row))
 
-    def advance(self, source: str, new_watermark: DataFrame, history: str | None = None) -> DataFrame:
-        """Store the largest extraction time read (``new_watermark`` has one column ``watermark``).
+    def rewind(self, source: str, watermark: DataFrame) -> DataFrame:
+        """Set the watermark of ``source`` to another time, earlier or later."""
+        return self._record(source, watermark, "rewound", None)
+
+    def advance(self, source: str, new_watermark: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """Store the largest extraction time read (``new_watermark`` has one column ``watermark``), and the files loaded.
 
-        Without new rows the stored watermark is kept.  ``history`` may say which
-        rows the next load will not read again.
+        Without new rows, or when only late ones came, the stored watermark is kept.
         """
         previous = self.watermark_column(source).select(F.col("watermark").alias("w"))
         combined = new_watermark.select(F.col("watermark").alias("w")).unionByName(previous)
         best = combined.agg(F.max("w").alias("watermark"))
-        return self._record(source, best, "success", None, history)
+        if files is not None:
+            self.files(source).commit(files.coalesce(1))
+        return self._record(source, best, "success", None)
 
     def record_failure(self, source: str, error: str) -> DataFrame:
         kept = self.watermark_column(source).agg(F.max("watermark").alias("watermark"))
-        return self._record(source, kept, "failed", error, self.history(source))
+        return self._record(source, kept, "failed", error)

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom import settings
 from healthloom.functions.fhir import pct
 from healthloom.operators import cohort, storage
+from healthloom.operators.ranking import ranked
 from healthloom.plans.jobs import BACKFILL_FIRST, BACKFILL_LAST, _w
 from healthloom.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from healthloom.runtime import new_run_dir
+from healthloom.runtime import kept_dir
 
 
 def _matrix(w: Warehouse) -> DataFrame:
@@ -49,7 +50,7 @@ def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month:
                                 table_dir: str | None = None) -> DataFrame:
     """Store the wide monthly mart: the last month anew, the others only if not yet stored or with ``force``."""
     w = _w(spark, data_dir)
-    table = storage.VersionedTable(spark, f"{table_dir or new_run_dir(spark, 'imm_patient_monthly')}/fact_imm_patient_monthly",
+    table = storage.VersionedTable(spark, f"{table_dir or kept_dir(spark, 'imm_patient_monthly', data_dir)}/fact_imm_patient_monthly",
                                    partition_by=("reporting_month",))
     stored = table.read()
     wanted = _build_monthly(w, first_month, last_month)
@@ -174,9 +175,8 @@ def cohort_location_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                         "children", "zero_dose", "under_immunised")
         parts.append(full)
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    order = Window.partitionBy("reporting_month", "level").orderBy(
-        F.col("zero_dose").desc(), *[F.col(c).asc_nulls_last() for c in ("district_name", "subcounty_name", "village_name")])
-    return out.withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.desc("zero_dose"), *[F.asc_nulls_last(c) for c in ("district_name", "subcounty_name", "village_name")]]
+    return ranked(out, order, within=("reporting_month", "level")).withColumn("rank", F.col("rank").cast("int"))
 
 
 def cohort_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,41 +204,52 @@ def malaria_hpv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vht_activity(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                  doses_from: dt.date = dt.date(2018, 1, 1)) -> DataFrame:
-    """Every active VHT, even without data: patients, households and doses over three windows.
+    """Every active VHT, even without data: patients, households and doses for all time, this year and three months.
 
-    "All time" patients are those of the latest month's cohort; doses count
-    from ``doses_from``.  Windows: all time, the calendar year of ``as_of``,
-    and the three months before ``as_of``.
+    ``as_of`` is the day after the last one reported on, and "this year" is the
+    year of that last day.  "All time" patients are those of the latest month's
+    cohort; the other windows count living under-fives by the last update of
+    their record.  Doses count from ``doses_from``, for the VHT of the patient.
     """
     w = _w(spark, data_dir)
+    places = ("district_name", "subcounty_name", "parish_name", "health_facility_name", "village_name")
+    end = F.lit(as_of).cast("date")
+    windows = {"this_year": F.trunc(F.date_sub(end, 1), "year"), "last_3_months": F.add_months(end, -3)}
+    homes = w.dim_locations.select("location_id", *places)
     roster = (w.practitioner_assignments.where(F.col("is_vht") & F.col("role_active") & F.col("practitioner_id").isNotNull())
-              .groupBy("practitioner_id").agg(F.max("practitioner_name").alias("vht_name")))
-    latest = _monthly(w).where(F.col("reporting_month") == F.lit(BACKFILL_LAST))
-    patients = latest.groupBy(F.col("vht_id").alias("practitioner_id")).agg(
+              .join(homes, "location_id", "left").groupBy("practitioner_id")
+              .agg(F.max("practitioner_name").alias("vht_name"),
+                   F.min_by(F.struct(*places), F.struct(F.col("village_name").isNull(), "village_name", "location_id")).alias("home"))
+              .select("practitioner_id", "vht_name", "home.*"))
+    latest = _monthly(w).where(F.col("reporting_month") == F.lit(BACKFILL_LAST)).groupBy(F.col("vht_id").alias("practitioner_id")).agg(
         F.count(F.lit(1)).alias("patients_all_time"), F.countDistinct("household_id").alias("households_all_time"))
-    as_of_col = F.lit(as_of).cast("date")
-    year_start = F.trunc(as_of_col, "year")
-    recent_start = F.add_months(as_of_col, -3)
-    d = w.doses.where(F.col("administered_date") >= F.lit(doses_from)).where(F.col("administered_date") < as_of_col)
+
+    children = (w.dim_patients.join(w.stg_patients.select("patient_id", F.to_date("last_updated").alias("updated")), "patient_id")
+                .where((F.col("birth_date") >= F.add_months(end, -60)) & ~F.coalesce("is_deceased", F.lit(False)))
+                .select(F.col("practitioner_tag_id").alias("practitioner_id"), "household_id", "updated"))
+    # A household is in a window exactly if its latest update is, so one row per household serves all windows.
+    homes_seen = children.groupBy("practitioner_id", "household_id").agg(
+        F.max("updated").alias("latest"), *[F.count_if(F.col("updated") >= start).alias(name) for name, start in windows.items()])
+    seen = homes_seen.groupBy("practitioner_id").agg(
+        *[F.sum(name).alias(f"patients_{name}") for name in windows],
+        *[F.count_if(F.col("household_id").isNotNull() & (F.col("latest") >= start)).alias(f"households_{name}") for name, start in windows.items()])
+
     date = F.col("administered_date")
-    doses = d.groupBy("practitioner_id").agg(
-        F.count(F.lit(1)).alias("doses_all_time"),
-        F.count_if(date >= year_start).alias("doses_this_year"),
-        F.count_if(date >= recent_start).alias("doses_last_3_months"),
-        F.countDistinct(F.when(date >= recent_start, F.col("patient_id"))).alias("patients_last_3_months"),
-        F.max(date).alias("last_dose_date"),
-    )
-    out = roster.join(patients, "practitioner_id", "left").join(doses, "practitioner_id", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "practitioner_id", "vht_name",
-        *[F.coalesce(c, zero).alias(c) for c in ("patients_all_time", "households_all_time", "doses_all_time",
-                                                 "doses_this_year", "doses_last_3_months", "patients_last_3_months")],
-        "last_dose_date",
-        F.datediff(as_of_col, "last_dose_date").alias("days_since_last_dose"),
-        F.col("last_dose_date").isNull().alias("never_reported"),
-        (F.coalesce("doses_last_3_months", zero) == 0).alias("not_reporting_last_3_months"),
-    )
+    given = (w.doses.where((date >= F.lit(doses_from)) & (date < end)).select("patient_id", "administered_date")
+             .join(w.dim_patients.select("patient_id", F.col("practitioner_tag_id").alias("practitioner_id")), "patient_id"))
+    doses = given.groupBy("practitioner_id").agg(
+        F.count(F.lit(1)).alias("doses_all_time"), *[F.count_if(date >= start).alias(f"doses_{name}") for name, start in windows.items()],
+        F.max(date).alias("last_dose_date"))
+
+    counts = [f"{what}_{when}" for what in ("patients", "households", "doses") for when in ("all_time", *windows)]
+    joined = roster
+    for part in (latest, seen, doses):
+        joined = joined.join(part, "practitioner_id", "left")
+    counted = joined.select("practitioner_id", "vht_name", *places,
+                            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "last_dose_date")
+    return counted.select("*", F.datediff(end, "last_dose_date").alias("days_since_last_dose"),
+                          (F.col("doses_all_time") == 0).alias("never_reported"),
+                          *[(F.col(f"doses_{name}") == 0).alias(f"not_reporting_{name}") for name in windows])
 
 
 def cohort_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

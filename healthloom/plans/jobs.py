@@ -18,7 +18,7 @@ from healthloom import settings
 from healthloom.functions.fhir import utc_time
 from healthloom.operators import storage
 from healthloom.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from healthloom.runtime import kept_dir, new_run_dir, prepare_session
+from healthloom.runtime import kept_dir, prepare_session
 from healthloom.sources import raw
 from healthloom.sources import schemas
 
@@ -48,6 +48,12 @@ def _w(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Wa
     return Warehouse.shared(spark, data_dir, as_of=as_of)
 
 
+def publish(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame], table_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write tables as new snapshots, to which their readers switch in one step; returns the stored tables."""
+    root = table_dir or kept_dir(spark, "warehouse", data_dir)
+    return {name: storage.VersionedTable(spark, f"{root}/{name}").commit(df) for name, df in tables.items()}
+
+
 # ---------------------------------------------------------------------------
 # Sources and table maintenance
 # ---------------------------------------------------------------------------
@@ -81,7 +87,7 @@ def location_seed_import(spark: SparkSession, data_dir: str, run_time: dt.dateti
     """Load the mapping sheet into the seed table, keeping rejected rows with a reason."""
     w = _w(spark, data_dir)
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    root = table_dir or new_run_dir(spark, "location_seed")
+    root = table_dir or kept_dir(spark, "location_seed", data_dir)
     from healthloom.operators.locations import merge_seed
 
     accepted, rejected = w.seed_split
@@ -99,12 +105,14 @@ def incremental_watermark_scan(spark: SparkSession, data_dir: str, source: str =
     The selected rows are loaded (written to the source's landing copy), and
     only then is the source's watermark advanced to the largest extraction
     time read.  A failed load is recorded and leaves the watermark in place.
+    ``stored_watermark`` sets the watermark to start from; with None the scan
+    resumes where the last one ended.
     """
     _w(spark, data_dir)
-    root = table_dir or new_run_dir(spark, "incremental_scan")
+    root = table_dir or kept_dir(spark, "incremental_scan", data_dir)
     store = storage.WatermarkStore(spark, f"{root}/watermarks")
-    if stored_watermark is not None and store.table.read() is None:
-        store.advance(source, spark.range(1).select(utc_time(stored_watermark).alias("watermark")))
+    if stored_watermark is not None:
+        store.rewind(source, spark.range(1).select(utc_time(stored_watermark).alias("watermark")))
     rows = incremental_scan(spark, data_dir, source, store)
     try:
         loaded = storage.VersionedTable(spark, f"{root}/landing/{source}").commit(rows)
@@ -130,7 +138,7 @@ def snapshot_history_append(spark: SparkSession, data_dir: str, snapshot_month:
                             table_dir: str | None = None) -> DataFrame:
     """Stamp the patient dimension with its month and add it to the history, replacing that month."""
     w = _w(spark, data_dir)
-    root = table_dir or new_run_dir(spark, "patient_history")
+    root = table_dir or kept_dir(spark, "patient_history", data_dir)
     history = storage.VersionedTable(spark, f"{root}/dim_patients_history", partition_by=("snapshot_month",))
     snap = w.dim_patients.select(
         F.lit(snapshot_month).cast("date").alias("snapshot_month"), "patient_id", "household_id", "location_id",
@@ -141,11 +149,14 @@ def snapshot_history_append(spark: SparkSession, data_dir: str, snapshot_month:
 
 def status_retention_purge(spark: SparkSession, data_dir: str, keep_from: dt.date | None = dt.date(2025, 10, 1),
                            as_of: dt.date = dt.date(2025, 12, 31), table_dir: str | None = None) -> DataFrame:
-    """Store four months of status, drop periods before ``keep_from``; rows left per period."""
+    """Store four months in the row-level status, drop its periods before ``keep_from``; rows left per period.
+
+    This is the table that ``immunization_status_refresh`` keeps.
+    """
     from healthloom.operators.immunization import STATUS_COLUMNS, month_periods
 
     w = _w(spark, data_dir)
-    root = table_dir or new_run_dir(spark, "status_retention")
+    root = table_dir or kept_dir(spark, "immunization_status", data_dir)
     table = storage.PartedTable(spark, f"{root}/fact_immunization_status", F.col("period_start"))
     periods = month_periods(dt.date(2025, 9, 1), dt.date(2025, 12, 1))
     table.replace(w.immunization_status(periods).select(*STATUS_COLUMNS), [str(start) for start, _ in periods])
@@ -207,11 +218,16 @@ def location_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).location_tree
 
 
-def location_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension with seven named levels, reporting facility, UID and mapping level."""
+def location_dimension_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish staged locations and the location dimension; the dimension.
+
+    It has seven named levels, the reporting facility, its UID and the mapping level.
+    """
     from healthloom.operators.locations import DIM_LOCATION_COLUMNS
 
-    return _w(spark, data_dir).dim_locations.select(*DIM_LOCATION_COLUMNS)
+    w = _w(spark, data_dir)
+    tables = publish(spark, data_dir, {"stg_locations": w.stg_locations, "dim_locations": w.dim_locations}, table_dir)
+    return tables["dim_locations"].select(*DIM_LOCATION_COLUMNS)
 
 
 def dim_organization_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +240,18 @@ def location_affiliation_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return _w(spark, data_dir).location_affiliation_counts
 
 
-def workforce_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Practitioner assignments through care teams and organizations to locations."""
-    return _w(spark, data_dir).practitioner_assignments
+def workforce_dimension_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the workforce tables; practitioner assignments through care teams and organizations to locations."""
+    w = _w(spark, data_dir)
+    return publish(spark, data_dir, {
+        "stg_practitioners": w.stg_practitioners,
+        "stg_practitioner_roles": w.stg_practitioner_roles,
+        "stg_care_teams": w.stg_care_teams,
+        "bridge_care_team_members": w.bridge_care_team_members,
+        "dim_organization_affiliations": w.dim_organization_affiliations,
+        "location_affiliation_counts": w.location_affiliation_counts,
+        "dim_practitioner_assignments": w.practitioner_assignments,
+    }, table_dir)["dim_practitioner_assignments"]
 
 
 def bridge_care_team_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,16 +354,22 @@ FROM aged
 """
 
 
-def client_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient dimension as of the reporting date."""
+def client_dimension_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish patients and households; the patient dimension as of the reporting date."""
     from healthloom.operators.clients import CLIENT_DIMENSION_COLUMNS
 
-    return _w(spark, data_dir).dim_patients.select(*CLIENT_DIMENSION_COLUMNS)
+    w = _w(spark, data_dir)
+    tables = publish(spark, data_dir, {
+        "stg_patients": w.stg_patients, "bridge_household_members": w.bridge_household_members,
+        "dim_households": w.dim_households, "dim_patients": w.dim_patients}, table_dir)
+    return tables["dim_patients"].select(*CLIENT_DIMENSION_COLUMNS)
 
 
-def dim_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households with location, active-member count and reporting facility."""
-    return _w(spark, data_dir).dim_households
+def dim_households(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish household members and households; households with location, active members and reporting facility."""
+    w = _w(spark, data_dir)
+    return publish(spark, data_dir, {"bridge_household_members": w.bridge_household_members, "dim_households": w.dim_households},
+                   table_dir)["dim_households"]
 
 
 # ---------------------------------------------------------------------------
@@ -346,33 +377,30 @@ def dim_households(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def load_new_rows(spark: SparkSession, data_dir: str, source: str, handler, store: storage.WatermarkStore) -> None:
-    """Give ``handler`` the rows of a raw table that its stored tables may lack, then move the watermark.
+def load_new_rows(spark: SparkSession, data_dir: str, source: str, handler, store: storage.WatermarkStore) -> bool:
+    """Give ``handler`` the rows of a raw table that its stored tables lack; whether there were any.
 
-    These are the rows since the watermark minus one day.  If the rows before
-    that are not those of the last load (rows that arrived late, a replaced
-    table), everything is loaded anew.  Only two narrow columns are read to tell.
+    These are the rows of files that have landed since the last load, however
+    old the rows are.  If a loaded file has changed or gone, everything is
+    loaded anew.  The files and the watermark are recorded after the write, so a
+    load that was stopped starts again with the same files.
     """
-    rows = raw.read_raw(spark, data_dir, source)  # one listing of files: later ones wait for the next load
-
-    def state(mark) -> tuple:
-        old = F.col("_airbyte_extracted_at") < utc_time(mark) - F.expr("INTERVAL 1 DAY")
-        name = F.xxhash64("_airbyte_raw_id", "_airbyte_extracted_at").cast("decimal(38,0)")
-        found = rows.agg(F.max("_airbyte_extracted_at").cast("string").alias("latest"),
-                         F.concat_ws("/", F.count_if(old), F.sum(F.when(old, name))).alias("history")).first()
-        return found["latest"], found["history"]
-
-    mark = store.watermark_column(source).agg(F.max("watermark").cast("string").alias("w")).first()["w"]
-    latest, history = state(mark)
-    anew = mark is None or history != store.history(source)
+    listed, loaded = raw.landed_files(spark, data_dir, f"raw_{source}"), store.files(source).read()
+    anew = loaded is None or not loaded.join(listed, list(raw.FILE_COLUMNS), "left_anti").isEmpty()
+    if anew:
+        rows = raw.read_raw(spark, data_dir, source)
+    else:
+        new = [r["path"] for r in listed.join(loaded, list(raw.FILE_COLUMNS), "left_anti").collect()]
+        if not new:
+            return False
+        rows = raw.read_files(spark, new)
     try:
-        handler(rows if anew else raw.incremental_rows(rows, mark), anew=anew)
+        handler(rows, anew=anew)
     except Exception as exc:
         store.record_failure(source, str(exc))
         raise
-    if anew or latest > mark:
-        mark = latest if anew else max(latest, mark)
-        store.advance(source, spark.range(1).select(utc_time(mark).alias("watermark")), state(mark)[1])
+    store.advance(source, rows.agg(F.max("_airbyte_extracted_at").alias("watermark")), listed)
+    return True
 
 
 def program_facts_incremental_load(spark: SparkSession, data_dir: str, table_dir: str | None = None,
@@ -494,9 +522,24 @@ def programme_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def supply_surveillance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock movements with movement types and read balances."""
-    return _w(spark, data_dir).stock_movements
+def supply_surveillance_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the supply and surveillance tables; stock movements with movement types and read balances.
+
+    Movements are merged into the stored ones by observation, so a rerun adds nothing.
+    """
+    from healthloom.operators.surveillance import cebs_observation_components as components
+
+    w = _w(spark, data_dir)
+    root = table_dir or kept_dir(spark, "warehouse", data_dir)
+    stored = storage.VersionedTable(spark, f"{root}/fact_commodity_stock_movements").read()
+    return publish(spark, data_dir, {
+        "dim_commodities": w.dim_commodities,
+        "dim_current_commodity_stock": w.current_stock,
+        "fact_commodity_stockout_periods": w.stockout_periods,
+        "fact_cebs_observation_components": components(w.current("observation")),
+        "fact_cebs_observations": w.cebs_observations,
+        "fact_commodity_stock_movements": storage.keyed_upsert(stored, w.stock_movements, ["observation_id"]),
+    }, root)["fact_commodity_stock_movements"]
 
 
 def current_commodity_stock(spark: SparkSession, data_dir: str) -> DataFrame:

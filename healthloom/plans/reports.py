@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from healthloom import settings
 from healthloom.functions.fhir import month_start, pct
+from healthloom.operators.ranking import ranked
 from healthloom.operators.supply import decimal_sum
-from healthloom.plans.jobs import REPORT_MONTH, STATUS_PERIODS, _w
+from healthloom.plans.jobs import REPORT_MONTH, STATUS_PERIODS, _w, publish
 from healthloom.plans.warehouse import Warehouse
 
 REPORT_PERIOD_START = dt.date(2025, 12, 1)
@@ -39,11 +40,12 @@ def _movements_by_facility(w: Warehouse) -> DataFrame:
     return moves.withColumn("report_month", month_start("effective_at"))
 
 
-def monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumed quantity per month, commodity and reporting facility (any status)."""
+def monthly_consumption(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the consumed quantity per month, commodity and reporting facility (any status)."""
     moves = _movements_by_facility(_w(spark, data_dir)).where(F.col("movement_type") == "consumption")
-    return moves.groupBy("reporting_facility_name", "reporting_dhis2_orgunit_uid", "commodity_name",
-                         "report_month").agg(decimal_sum("event_quantity").alias("quantity_consumed"))
+    report = moves.groupBy("reporting_facility_name", "reporting_dhis2_orgunit_uid", "commodity_name",
+                           "report_month").agg(decimal_sum("event_quantity").alias("quantity_consumed"))
+    return publish(spark, data_dir, {"mv_monthly_consumption": report}, table_dir)["mv_monthly_consumption"]
 
 
 def _consumption_sql() -> str:
@@ -248,11 +250,12 @@ def cebs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total"))
 
 
-def cebs_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surveillance reports per month, facility, status label and signal."""
+def cebs_monthly_summary(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the surveillance reports per month, facility, status label and signal."""
     rows = _cebs_by_facility(_w(spark, data_dir)).withColumn("report_month", month_start("effective_at"))
-    return rows.groupBy("report_month", "reporting_facility_name", "reporting_dhis2_orgunit_uid", "status_label",
-                        "signal_code").agg(F.count(F.lit(1)).alias("total"))
+    report = rows.groupBy("report_month", "reporting_facility_name", "reporting_dhis2_orgunit_uid", "status_label",
+                          "signal_code").agg(F.count(F.lit(1)).alias("total"))
+    return publish(spark, data_dir, {"mv_cebs_monthly_summary": report}, table_dir)["mv_cebs_monthly_summary"]
 
 
 def cebs_pending_verification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -786,8 +789,8 @@ def village_burden(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.max(F.when(code == "IMM-ZD-OPEN", F.col("value"))), F.lit(0)).cast("long").alias("zero_dose"),
         F.coalesce(F.max(F.when(code == "IMM-UI-OPEN", F.col("value"))), F.lit(0)).cast("long").alias("under_immunised"),
     )
-    order = Window.orderBy(F.col("zero_dose").desc(), F.col("under_immunised").desc(), F.col("location_id").asc())
-    return per_village.withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.desc("zero_dose"), F.desc("under_immunised"), "location_id"]
+    return ranked(per_village, order).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_facilities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

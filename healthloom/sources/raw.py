@@ -26,12 +26,17 @@ def read_raw(spark: SparkSession, data_dir: str, resource_type: str) -> DataFram
     return spark.read.schema(schemas.RAW_ENVELOPE).parquet(table_path(data_dir, f"raw_{resource_type}"))
 
 
-def read_raw_stream(spark: SparkSession, data_dir: str, resource_type: str, max_files: int | None = None) -> DataFrame:
-    """The same envelope rows read as a stream of arriving files."""
-    reader = spark.readStream.schema(schemas.RAW_ENVELOPE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, f"raw_{resource_type}"))
+FILE_COLUMNS = ("path", "modificationTime", "length")
+
+
+def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One row per file of a landed table; only the listing is read, not the files."""
+    return spark.read.format("binaryFile").load(table_path(data_dir, table)).select(*FILE_COLUMNS)
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The envelope rows of some files of a raw table."""
+    return spark.read.schema(schemas.RAW_ENVELOPE).parquet(*paths)
 
 
 def with_header(raw: DataFrame) -> DataFrame:

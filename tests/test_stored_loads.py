@@ -45,7 +45,7 @@ def test_loads_of_growing_input_equal_one_full_load(spark, data_root, tmp_path):
     assert found == _rows(jobs.program_facts_incremental_load(spark, str(tmp_path), tables))
 
 
-def test_only_rows_since_the_watermark_are_read_again(spark, tmp_path):
+def test_only_files_that_have_landed_since_are_read(spark, tmp_path):
     def flag(i, status):
         return {"resourceType": "Flag", "id": i, "status": status, "meta": {"versionId": "1"}}
 
@@ -62,7 +62,11 @@ def test_only_rows_since_the_watermark_are_read_again(spark, tmp_path):
     jobs.load_new_rows(spark, str(tmp_path), "flag", handler, store)
     envelope(spark, [flag("c", "active")], raw_ids=["late"], extracted=dt.datetime(2025, 1, 2)).write.mode("append").parquet(table)
     jobs.load_new_rows(spark, str(tmp_path), "flag", handler, store)
-    assert read == [(True, ["a1", "b1"]), (False, ["a2", "b1"]), (True, ["a1", "a2", "b1", "late"])]
+    assert not jobs.load_new_rows(spark, str(tmp_path), "flag", handler, store)
+    assert read == [(True, ["a1", "b1"]), (False, ["a2"]), (False, ["late"])]
+    assert store.watermark_column("flag").first()["watermark"] == dt.datetime(2025, 1, 10)
+    envelope(spark, [flag("d", "active")], raw_ids=["d1"]).write.mode("overwrite").parquet(table)
+    assert jobs.load_new_rows(spark, str(tmp_path), "flag", handler, store) and read[-1] == (True, ["d1"])
 
 
 def test_a_failed_load_leaves_the_watermark(spark, tmp_path):
@@ -85,5 +89,10 @@ def test_reviews_of_codes_survive_a_refresh(spark, data_root, tmp_path):
     column = next(c for c in first.columns if "review" in c.lower())
     kind = dict(first.dtypes)[column]
     storage.VersionedTable(spark, f"{tables}/code_catalogues").commit(first.withColumn(column, F.lit("true").cast(kind)))
+    gone = spark.createDataFrame([("flag", "http://old", "gone", True)], "catalogue string, code_system string, code string, is_reviewed boolean")
+    stored = storage.VersionedTable(spark, f"{tables}/code_catalogues")
+    stored.commit(stored.read().unionByName(gone, allowMissingColumns=True))
     again = jobs.code_catalogue_refresh(spark, folder, tables)
+    assert again.where("code = 'gone' AND is_reviewed").count() == 1
+    again = again.where("code IS NULL OR code <> 'gone'")
     assert again.count() == first.count() and [r[0] for r in again.select(column).distinct().collect()] == [True if kind == "boolean" else "true"]
