@@ -171,24 +171,39 @@ def patient_households(households: DataFrame, bridge: DataFrame) -> DataFrame:
                        F.col("h.location_id").alias("household_location_id"))
 
 
+#: What households and patients take from their location.
+PLACE_COLUMNS = ("region_name", "district_name", "county_name", "subcounty_name", "parish_name", "health_facility_name",
+                 "village_name", "reporting_facility_name", "reporting_dhis2_orgunit_uid")
+
+
 def dim_patients(patients: DataFrame, households: DataFrame, bridge: DataFrame, locations: DataFrame,
                  as_of) -> DataFrame:
     """The patient dimension: name, phone, household, ages at ``as_of``, deceased and geography."""
-    as_of_col = F.lit(as_of).cast("date")
-    home = patient_households(households, bridge)
-    geo = locations.select(
-        F.col("location_id").alias("_loc"), "region_name", "district_name", "county_name", "subcounty_name",
-        "parish_name", "health_facility_name", "village_name", "reporting_facility_name", "reporting_dhis2_orgunit_uid",
+    return with_ages(placed_patients(patients, households, bridge, locations), as_of)
+
+
+def with_ages(patients: DataFrame, as_of) -> DataFrame:
+    """Add days, completed months and years of age at ``as_of``, the age group and whether of reproductive age."""
+    day = F.lit(as_of).cast("date")
+    return patients.select(
+        "*",
+        ages.age_days("birth_date", day).cast("int").alias("age_days"),
+        ages.age_months("birth_date", day).alias("age_months"),
+        ages.age_years("birth_date", day).alias("age_years"),
+        ages.age_group("birth_date", day).alias("age_group"),
+        ages.is_reproductive_age("gender", "birth_date", day).alias("is_reproductive_age"),
     )
+
+
+def placed_patients(patients: DataFrame, households: DataFrame, bridge: DataFrame, locations: DataFrame) -> DataFrame:
+    """The patient dimension without ages, which change every day: each patient with household and geography."""
+    home = patient_households(households, bridge)
+    geo = locations.select(F.col("location_id").alias("_loc"), *PLACE_COLUMNS)
     joined = patients.join(home, "patient_id", "left").withColumn(
         "location_id", F.coalesce("household_location_id", "location_tag_id"))
     joined = joined.join(geo, joined["location_id"] == geo["_loc"], "left")
     return joined.select(
         "patient_id", "full_name", "gender", "birth_date", "is_active", "is_deceased", "phone",
-        ages.age_days("birth_date", as_of_col).cast("int").alias("age_days"),
-        ages.age_months("birth_date", as_of_col).alias("age_months"),
-        ages.age_years("birth_date", as_of_col).alias("age_years"),
-        ages.age_group("birth_date", as_of_col).alias("age_group"),
         "household_id", "location_id", "district_name", "health_facility_name", "village_name",
         "reporting_facility_name", "practitioner_tag_id",
         "reporting_dhis2_orgunit_uid", "care_team_tag_id", "organization_tag_id", "location_tag_id",

@@ -30,17 +30,6 @@ SCHEDULE_FIELDS = ("programme", "vaccine_name", "antigen_group", "dose_label", "
                    "latest_days", "fic_required")
 
 
-def schedule_frame(spark: SparkSession, schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
-    """The vaccine schedule as a small DataFrame (24 rows by default)."""
-    schema = T.StructType([
-        T.StructField("programme", T.StringType()), T.StructField("vaccine_name", T.StringType()),
-        T.StructField("antigen_group", T.StringType()), T.StructField("dose_label", T.StringType()),
-        T.StructField("dose_number", T.IntegerType()), T.StructField("due_days", T.IntegerType()),
-        T.StructField("latest_days", T.IntegerType()), T.StructField("fic_required", T.BooleanType()),
-    ])
-    return spark.createDataFrame(list(schedule), schema)
-
-
 def _schedule_struct(row) -> Column:
     return F.struct(*[
         F.lit(v).cast(t).alias(n)

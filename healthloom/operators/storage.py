@@ -106,12 +106,24 @@ class PartedTable:
         """For a table in periods: those that start before a date."""
         return [part for part in self.folders() if part and part < str(day)]
 
-    def read(self, parts=None) -> DataFrame | None:
-        """The table, or the named parts of it; None for a table never written."""
-        folders = self.folders()
+    def read(self, parts=None, folders: dict[str, str] | None = None) -> DataFrame | None:
+        """The table, or the named parts of it, now or as of earlier ``folders``; None for a table never written."""
+        folders = self.folders() if folders is None else folders
         wanted = [f"{self.path}/{folder}" for part, folder in folders.items() if parts is None or part in ("", *parts)]
         return self.spark.read.parquet(*wanted) if folders else None
 
+    def changes_since(self, folders: dict[str, str], key: str, version: str = "_version") -> DataFrame:
+        """Keys of rows that came, went or have another version since the table had these ``folders``."""
+        now = self.folders()
+        parts = {part for part in now.keys() | folders.keys() if now.get(part) != folders.get(part)}
+        states = [state.select(key, version) for state in (self.read(parts), self.read(parts, folders)) if state is not None]
+        return reduce(DataFrame.unionByName, states).groupBy(key, version).count().where("count = 1").select(key).distinct()
+
+    def replace_rows(self, rows: DataFrame, keys: DataFrame | None, key: str, all_parts: list[str]) -> DataFrame:
+        """Put ``rows`` in place of those of the listed keys (None: of all); only their parts are written."""
+        parts = all_parts if keys is None else self.parts_of(keys)
+        return self.replace(rows if keys is None else replace_children(self.read(parts), keys, rows, key), parts)
+
     def replace(self, rows: DataFrame, parts) -> DataFrame:
         """Make ``rows``, which all belong to ``parts``, their content; the other parts stay as stored."""
         folders = self.folders()
@@ -203,11 +215,6 @@ def overwrite_periods(target: DataFrame | None, rows: DataFrame, period_col: str
     return target.where(~listed | F.col(period_col).isNull()).unionByName(fresh)
 
 
-def purge_before(target: DataFrame, period_col: str, keep_from) -> DataFrame:
-    """Rows of periods starting on or after ``keep_from``."""
-    return target.where(F.col(period_col) >= F.lit(keep_from).cast("date"))
-
-
 def quarter_start(day) -> "object":
     """First day of the calendar quarter containing ``day`` (a ``datetime.date``)."""
     import datetime as dt

@@ -413,15 +413,15 @@ def program_facts_incremental_load(spark: SparkSession, data_dir: str, table_dir
     the same from its first load on.
     """
     from healthloom.operators.facts import OBSERVATION_COLUMNS
-    from healthloom.streaming.loads import FactUpsert, ObservationUpsert
+    from healthloom.streaming.loads import StagedUpsert
 
     prepare_session(spark)
     root = table_dir or kept_dir(spark, "program_facts", data_dir)
-    observations = ObservationUpsert(spark, root, buckets)
-    for handler in (FactUpsert(spark, root, "condition", buckets), FactUpsert(spark, root, "flag", buckets), observations):
-        source = handler.resource_type
-        load_new_rows(spark, data_dir, source, handler, storage.WatermarkStore(spark, f"{root}/watermarks/{source}"))
-    return observations.result().select(*OBSERVATION_COLUMNS)
+    store = storage.WatermarkStore(spark, f"{root}/watermarks")
+    loads = {source: StagedUpsert(spark, root, source, buckets) for source in ("condition", "flag", "observation")}
+    for source, handler in loads.items():
+        load_new_rows(spark, data_dir, source, handler, store)
+    return loads["observation"].result().select(*OBSERVATION_COLUMNS)
 
 
 def fact_observation_components(spark: SparkSession, data_dir: str) -> DataFrame:

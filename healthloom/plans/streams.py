@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthloom.plans.jobs import _w
 from healthloom.runtime import kept_dir
-from healthloom.streaming.loads import DoseUpsert, ObservationUpsert, raw_stream, run_stream
+from healthloom.streaming.loads import DoseUpsert, StagedUpsert, raw_stream, run_stream
 
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
@@ -14,7 +14,7 @@ def stream_observation_upsert(spark: SparkSession, data_dir: str, table_dir: str
     """Observation facts and components after streaming all available raw observations."""
     _w(spark, data_dir)
     root = table_dir or kept_dir(spark, "stream_observations", data_dir)
-    handler = ObservationUpsert(spark, root)
+    handler = StagedUpsert(spark, root, "observation")
     run_stream(raw_stream(spark, data_dir, "observation", max_files_per_trigger), handler, f"{root}/_checkpoint")
     return handler.result()
 

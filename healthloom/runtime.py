@@ -116,11 +116,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job; never shared with another run."""
-    return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
-
-
 def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder in which a job keeps its tables about one data folder from run to run."""
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"

@@ -12,18 +12,37 @@ row is doubled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthloom.operators import storage
-from healthloom.runtime import table_path
+from healthloom.operators.clients import bridge_household_members, stg_households, stg_patients
 from healthloom.operators.facts import fact_conditions, fact_flags, fact_observation_components, fact_observations
+from healthloom.runtime import table_path
 from healthloom.sources import raw, schemas
 
-#: How each resource type becomes facts, and their key.
-FACTS = {"observation": (fact_observations, "observation_id"), "condition": (fact_conditions, "condition_id"),
-         "flag": (fact_flags, "flag_id")}
+@dataclass(frozen=True)
+class Staged:
+    """How current resources of one type become a table with one row each, and further ones with any number of rows."""
+
+    table: str
+    build: Callable[[DataFrame], DataFrame]
+    key: str
+    children: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+
+
+STAGED = {
+    "observation": Staged("fact_observations", fact_observations, "observation_id",
+                          {"fact_observation_components": fact_observation_components}),
+    "condition": Staged("fact_conditions", fact_conditions, "condition_id"),
+    "flag": Staged("fact_flags", fact_flags, "flag_id"),
+    "patient": Staged("stg_patients", stg_patients, "patient_id"),
+    "group": Staged("stg_households", stg_households, "household_id", {"bridge_household_members": bridge_household_members}),
+}
 #: Parts of a stored table.  Choose more for large tables, before their first load: a batch rewrites whole buckets.
 BUCKETS = 8
 
@@ -60,52 +79,41 @@ def raw_stream(spark: SparkSession, data_dir: str, resource_type: str, max_files
     return reader.option("pathGlobFilter", f"raw_{resource_type}.parquet").parquet(data_dir)
 
 
-class FactUpsert:
-    """Merges batches of raw rows of one resource type into its facts, kept in hash buckets of the key.
+class StagedUpsert:
+    """Merges batches of raw rows of one resource type into its tables, kept in hash buckets of the key.
 
     A batch rewrites only the buckets that its resources fall into.
     """
 
-    def __init__(self, spark: SparkSession, root: str, resource_type: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, resource_type: str, buckets: int = BUCKETS, staged: Staged | None = None):
         self.spark = spark
         self.resource_type = resource_type
-        self.build, self.key = FACTS[resource_type]
+        self.staged = staged or STAGED[resource_type]
+        self.key = self.staged.key
         self.all_parts = [str(b) for b in range(buckets)]
-        self.facts = storage.PartedTable(spark, f"{root}/fact_{resource_type}s", storage.key_bucket(self.key, buckets))
+        bucket = storage.key_bucket(self.key, buckets)
+        self.rows = storage.PartedTable(spark, f"{root}/{self.staged.table}", bucket)
+        self.children = {name: storage.PartedTable(spark, f"{root}/{name}", bucket) for name in self.staged.children}
 
     def __call__(self, batch: DataFrame, batch_id: int = 0, anew: bool = False) -> None:
         """Merge a batch, or with ``anew`` let it replace all that is stored."""
         current = raw.parse(raw.current_resources(batch), self.resource_type).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             versions = current.select(F.col("resource_id").alias(self.key), _version())
-            parts = self.all_parts if anew else self.facts.parts_of(versions)
-            incoming = self.build(current).join(versions, self.key)
-            self.facts.replace(_newest(None if anew else self.facts.read(parts), incoming, self.key), parts)
-            self.merge_children(current, versions, parts, anew)
+            parts = self.all_parts if anew else self.rows.parts_of(versions)
+            incoming = self.staged.build(current).join(versions, self.key)
+            self.rows.replace(_newest(None if anew else self.rows.read(parts), incoming, self.key), parts)
+            if self.children:
+                # Resources whose stored row now comes from this batch get their other rows replaced.
+                changed = self.rows.read(parts).join(versions, [self.key, "_version"], "left_semi").select(self.key)
+                for name, build in self.staged.children.items():
+                    self.children[name].replace_rows(build(current).join(changed, self.key, "left_semi"),
+                                                     None if anew else changed, self.key, self.all_parts)
         finally:
             current.unpersist()
 
-    def merge_children(self, current: DataFrame, versions: DataFrame, parts: list[str], anew: bool) -> None:
-        """Nothing hangs on most facts."""
-
     def result(self) -> DataFrame:
-        return self.facts.read().drop("_version")
-
-
-class ObservationUpsert(FactUpsert):
-    """Merges batches of raw observations into the observation and component facts."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        super().__init__(spark, root, "observation", buckets)
-        self.components = storage.PartedTable(spark, f"{root}/fact_observation_components",
-                                              storage.key_bucket(self.key, buckets))
-
-    def merge_children(self, current: DataFrame, versions: DataFrame, parts: list[str], anew: bool) -> None:
-        # Observations whose stored row now comes from this batch get their components replaced.
-        changed = self.facts.read(parts).join(versions, [self.key, "_version"], "left_semi").select(self.key)
-        fresh = fact_observation_components(current).join(changed, self.key, "left_semi")
-        stored = None if anew else self.components.read(parts)
-        self.components.replace(storage.replace_children(stored, changed, fresh, self.key), parts)
+        return self.rows.read().drop("_version")
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_available_now: bool = True) -> None:

@@ -7,7 +7,7 @@ import os
 
 from healthloom.operators.facts import fact_observation_components, fact_observations
 from healthloom.sources import raw
-from healthloom.streaming.loads import ObservationUpsert, raw_stream, run_stream
+from healthloom.streaming.loads import StagedUpsert, raw_stream, run_stream
 from tests.conftest import envelope
 
 
@@ -28,11 +28,11 @@ def test_late_older_version_never_overwrites_and_restart_changes_nothing(spark,
     older.coalesce(1).write.mode("append").parquet(table)
 
     root = str(tmp_path / "warehouse")
-    handler = ObservationUpsert(spark, root)
+    handler = StagedUpsert(spark, root, "observation")
     run_stream(raw_stream(spark, data, "observation", max_files_per_trigger=1), handler, f"{root}/_checkpoint")
     streamed = {r["observation_id"]: r["status"] for r in handler.result().collect()}
     assert streamed == {"o1": "final", "o2": "preliminary"}
-    comps = sorted((r["observation_id"], r["component_index"]) for r in handler.components.read().collect())
+    comps = sorted((r["observation_id"], r["component_index"]) for r in handler.children["fact_observation_components"].read().collect())
     assert comps == [("o2", 1), ("o2", 2)]
 
     # The batch load over all rows gives the same facts.
@@ -42,9 +42,9 @@ def test_late_older_version_never_overwrites_and_restart_changes_nothing(spark,
     assert fact_observation_components(current).count() == 2
 
     # A restart from the checkpoint with no new files leaves the tables as they are.
-    versions = len(handler.facts.versions())
+    versions = len(handler.rows.versions())
     run_stream(raw_stream(spark, data, "observation", max_files_per_trigger=1), handler, f"{root}/_checkpoint")
-    assert len(handler.facts.versions()) == versions
+    assert len(handler.rows.versions()) == versions
     assert handler.result().count() == 2
 
 
@@ -58,14 +58,14 @@ def test_incremental_batches_end_equal_to_full_load(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     cut = dt.datetime(2024, 9, 1)
     observations = raw.read_raw(spark, folder, "observation")
-    handler = ObservationUpsert(spark, str(tmp_path / "obs"))
+    handler = StagedUpsert(spark, str(tmp_path / "obs"), "observation")
     # Later rows first, earlier rows second: arrival order must not matter.
     handler(observations.where(F.col("_airbyte_extracted_at") >= cut), 0)
     handler(observations.where(F.col("_airbyte_extracted_at") < cut), 1)
     full = jobs.program_facts_incremental_load(spark, folder)
     assert sorted(map(tuple, handler.result().collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     components = jobs.fact_observation_components(spark, folder)
-    assert sorted(map(tuple, handler.components.read().collect()), key=repr) == \
+    assert sorted(map(tuple, handler.children["fact_observation_components"].read().collect()), key=repr) == \
         sorted(map(tuple, components.collect()), key=repr)
     # A rerun of a batch changes nothing.
     handler(observations.where(F.col("_airbyte_extracted_at") < cut), 2)
