@@ -16,7 +16,12 @@ from healthloom.llm.tables import small_side, stored
 
 #: Masks for items of so many words or more.  1: the word counts; 0: any word may stand here.
 #: Wherever the replaced words of a leak stand, one window of its masks holds none of them.
-MASKS = {5: ("1011", "11001"), 10: ("10010011", "10101001"), 15: ("10010111", "101110001")}
+MASKS = {1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",), 5: ("11111",), 8: ("1011", "11001"),
+         10: ("10010011", "10101001"), 15: ("10010111", "101110001")}
+#: Items of fewer words are short phrases: only all their words in a row are a leak.
+WHOLE_BELOW = 8
+#: Items of fewer words than this are everyday phrases, no evidence, and are not searched for unless asked.
+MIN_WORDS = 5
 #: A leak is a stretch of so many words of an item (all, if it has fewer) ...
 STRETCH = 20
 #: ... of which so large a share stands at the same places in the document.
@@ -49,21 +54,21 @@ def _windows(texts: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                    item: str = "item_id", item_text: str = "text") -> DataFrame:
+                    item: str = "item_id", item_text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that it contains a passage of.
 
     Columns: ``doc_id``, ``text_key`` (a hash of the text, which tells apart rows
     with equal keys), ``item_id``, ``n_words`` compared and ``n_equal`` of them.
     Items of equal words count as one, under the smallest id.  Items of fewer
-    than five words are everyday phrases, no evidence, and are not searched
-    for; null and empty texts match nothing.  Repeated rows give one row.
+    than ``min_words`` words are not searched for; null and empty texts match
+    nothing.  Repeated rows give one row.
     """
     given = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     items = stored(benchmark.select(words(F.col(item_text)).alias("words"), F.col(item).alias("item_id"))
-                   .groupBy("words").agg(F.min("item_id").alias("item_id")), "benchmark-items")
+                   .filter(F.size("words") >= max(min_words, 1)).groupBy("words").agg(F.min("item_id").alias("item_id")), "benchmark-items")
     # Documents are searched only with the masks that some item needs.
     length = F.coalesce(*(F.when(F.size("words") >= n, n) for n in sorted(MASKS, reverse=True)))
-    lengths = [n for n, in items.select(length).distinct().collect() if n] or [max(MASKS)]
+    lengths = [n for n, in items.select(length).distinct().collect()] or [max(MASKS)]
     seeds = reduce(DataFrame.union, [_windows(items.filter(length == n), [n], "item_id") for n in lengths])
     seeds = stored(seeds.select("item_id", F.col("place").alias("item_place"), "seed"), "benchmark-seeds")
 
@@ -89,7 +94,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     sums = F.transform(F.sequence(F.lit(1), F.size("equal") - width + 1),
                        lambda i: F.aggregate(F.slice("equal", i, width), F.lit(0), lambda a, b: a + b))
     return (same.select("doc_id", "text_key", "item_id", width.alias("n_words"), F.array_max(sums).alias("n_equal"))
-            .filter(F.col("n_equal") >= SHARE * F.col("n_words"))
+            .filter(F.col("n_equal") >= F.when(F.col("n_words") < WHOLE_BELOW, 1.0).otherwise(SHARE) * F.col("n_words"))
             .groupBy("doc_id", "text_key", "item_id", "n_words").agg(F.max("n_equal").alias("n_equal")))
 
 

@@ -106,7 +106,7 @@ def test_masks_reach_every_leak_whatever_words_are_replaced():
     for length in range(5, decontamination.STRETCH + 1):
         masks = decontamination.MASKS[max(n for n in decontamination.MASKS if n <= length)]
         windows = [{at + i for i, c in enumerate(mask) if c == "1"} for mask in masks for at in range(length - len(mask) + 1)]
-        replaced = max(n for n in range(length) if length - n >= decontamination.SHARE * length)
+        replaced = max(n for n in range(length) if length - n >= decontamination.SHARE * length) if length >= decontamination.WHOLE_BELOW else 0
         assert all(any(w.isdisjoint(places) for w in windows) for places in combinations(range(length), replaced))
 
 
@@ -119,3 +119,12 @@ def test_short_benchmark_items_are_found(spark):
     docs, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{key} long, text string") for x, key in ((texts, "doc_id"), (items, "item_id")))
     found = {(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
     assert found == {(0, 0, 5, 5), (1, 1, 8, 7), (2, 2, 10, 8), (3, 3, 15, 12), (4, 4, 20, 16)}
+
+
+def test_shorter_items_are_searched_when_asked_and_must_stand_whole(spark):
+    items = ["kaba lode mifi", "nugo pehu raja sike", "toli kade lofi migo nuhu"]
+    texts = ["x kaba lode mifi x", "kaba lode x mifi", "nugo pehu raja sike", "toli kade lofi migo other", "a toli kade lofi migo nuhu"]
+    docs, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{key} long, text string") for x, key in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(4, 2)}
+    found = decontamination.benchmark_leaks(docs, benchmark, min_words=3).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (4, 2)}
