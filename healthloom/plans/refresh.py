@@ -79,6 +79,7 @@ class DailyRefresh:
         self.w = Warehouse(spark, data_dir, as_of=as_of)
         self.store = storage.WatermarkStore(spark, f"{self.root}/refresh_state")
         self.log: list[tuple[str, str, bool, DataFrame]] = []
+        self.seen: dict[str, DataFrame] = {}
 
     def note(self, step: str, table: str, refreshed: bool, df: DataFrame, attribute: str | None = None) -> DataFrame:
         """Record a table and let later steps read the stored copy."""
@@ -115,6 +116,15 @@ class DailyRefresh:
 
     def run(self) -> DataFrame:
         """Bring all tables up to date; one row per table with its step, row count and whether it was refreshed."""
+        moved = self.refresh_places()
+        people = self.refresh_clients(moved)
+        self.refresh_facts(people)
+        self.refresh_months(any(keys is None or not keys.isEmpty() for keys in (people, moved)))
+        self.remember_files()
+        return self.summary()
+
+    def refresh_places(self) -> DataFrame | None:
+        """Geography and staff; returns the locations that changed (None: all)."""
         landed = {name: raw.landed_files(self.spark, self.data_dir, name) for name in sorted(set().union(*(s[3] for s in SNAPSHOTS)))}
         seen = {name: self.store.files(name).read() for name in landed}
         new = {name for name in landed if seen[name] is None or not seen[name].exceptAll(landed[name]).isEmpty()
@@ -122,14 +132,13 @@ class DailyRefresh:
         places = storage.VersionedTable(self.spark, f"{self.root}/dim_locations").read()
         for step, name, attribute, sources in SNAPSHOTS:
             self.snapshot(step, name, attribute, bool(sources & new))
-        moved = None if places is None else self.changed_locations(places)
+        self.seen = {name: landed[name] for name in new}
+        return None if places is None else self.changed_locations(places)
 
-        people = self.refresh_clients(moved)
-        self.refresh_facts(people)
-        self.refresh_months(people is None or not people.isEmpty() or moved is None or not moved.isEmpty())
-        for name in new:
-            self.store.files(name).commit(landed[name].coalesce(1))
-        return self.summary()
+    def remember_files(self) -> None:
+        """Record the files behind geography and staff as seen."""
+        for name, files in self.seen.items():
+            self.store.files(name).commit(files.coalesce(1))
 
     def changed_locations(self, before: DataFrame) -> DataFrame:
         """Locations whose place in the dimension is new, gone or different."""

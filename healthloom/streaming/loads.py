@@ -105,10 +105,10 @@ class StagedUpsert:
             self.rows.replace(_newest(None if anew else self.rows.read(parts), incoming, self.key), parts)
             if self.children:
                 # Resources whose stored row now comes from this batch get their other rows replaced.
-                changed = self.rows.read(parts).join(versions, [self.key, "_version"], "left_semi").select(self.key)
+                changed = None if anew else self.rows.read(parts).join(versions, [self.key, "_version"], "left_semi").select(self.key)
                 for name, build in self.staged.children.items():
-                    self.children[name].replace_rows(build(current).join(changed, self.key, "left_semi"),
-                                                     None if anew else changed, self.key, self.all_parts)
+                    fresh = build(current) if anew else build(current).join(changed, self.key, "left_semi")
+                    self.children[name].replace_rows(fresh, changed, self.key, self.all_parts)
         finally:
             current.unpersist()
 

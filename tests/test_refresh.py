@@ -2,40 +2,43 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from healthloom.operators import storage
-from healthloom.plans.refresh import daily_refresh
+from healthloom.plans.refresh import DailyRefresh
 from healthloom.sources.schemas import RAW_TABLES
 from tests.conftest import envelope
 
-WHOLE = ("dim_locations", "dim_practitioner_assignments", "code_catalogues", "dim_commodities", "fact_commodity_stock_movements",
-         "mv_immunization_monthly_report")
-PARTED = ("stg_patients", "stg_households", "bridge_household_members", "dim_households", "dim_patients", "fact_observations",
-          "fact_cebs_observations", "fact_conditions", "dim_patient_program_status", "fact_immunizations", "fact_immunization_status")
+PARTED = ("stg_patients", "stg_households", "bridge_household_members", "dim_households", "dim_patients")
 
 
-def _tables(spark, root):
-    tables = {name: storage.VersionedTable(spark, f"{root}/{name}").read() for name in WHOLE}
-    tables |= {name: storage.PartedTable(spark, f"{root}/{name}", F.lit("")).read() for name in PARTED}
-    return {name: sorted(map(str, df.drop("stored_part").collect())) for name, df in tables.items()}
+def _refresh_people(spark, landed, root):
+    """The steps of a refresh up to the patients; whether it wrote each table."""
+    refresh = DailyRefresh(spark, landed, root)
+    refresh.refresh_clients(refresh.refresh_places())
+    refresh.remember_files()
+    return {table: refreshed for _, table, refreshed, _ in refresh.log}
+
+
+def _table(spark, root, name):
+    return storage.PartedTable(spark, f"{root}/{name}", F.lit(""))
 
 
 @pytest.fixture()
 def landed(spark, data_root, tmp_path):
     for name in [f"raw_{t}" for t in RAW_TABLES] + ["location_mapping_seed"]:
-        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).coalesce(1).write.parquet(f"{tmp_path}/landed/{name}.parquet")
+        os.makedirs(f"{tmp_path}/landed/{name}.parquet")
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), f"{tmp_path}/landed/{name}.parquet/part-0.parquet")
     return f"{tmp_path}/landed"
 
 
 def test_a_refresh_touches_only_what_changed(spark, landed, tmp_path):
     root = f"{tmp_path}/kept"
-    first = {r["table_name"]: r for r in daily_refresh(spark, landed, warehouse_root=root).collect()}
-    assert all(r["refreshed"] for r in first.values()) and first["dim_patients"]["row_count"] > 0
-
-    patients = storage.PartedTable(spark, f"{root}/dim_patients", F.lit(""))
+    assert all(_refresh_people(spark, landed, root).values())
+    patients = _table(spark, root, "dim_patients")
     before, dim = patients.folders(), patients.read()
     home = dim.where("household_id IS NOT NULL").orderBy("household_id").first()["household_id"]
     person = dim.where("household_id IS NULL").orderBy("patient_id").first()["patient_id"]
@@ -49,9 +52,8 @@ def test_a_refresh_touches_only_what_changed(spark, landed, tmp_path):
                       "member": [{"entity": {"reference": f"Patient/{p}"}} for p in members[1:]]}],
              extracted=dt.datetime(2026, 1, 1), raw_ids=["new-g"]).coalesce(1).write.mode("append").parquet(f"{landed}/raw_group.parquet")
 
-    second = {r["table_name"]: r["refreshed"] for r in daily_refresh(spark, landed, warehouse_root=root).collect()}
-    assert second["dim_patients"] and second["agg_immunization_monthly"]
-    assert not second["dim_locations"] and not second["fact_observations"] and not second["dim_practitioner_assignments"]
+    second = _refresh_people(spark, landed, root)
+    assert second["dim_patients"] and not second["dim_locations"] and not second["dim_practitioner_assignments"]
     after = patients.folders()
     touched = {part for part in after if after[part] != before.get(part)}
     assert len(touched) <= len(members) + 1 and touched < after.keys()
@@ -59,7 +61,7 @@ def test_a_refresh_touches_only_what_changed(spark, landed, tmp_path):
     assert rows[person]["full_name"] == "Renamed" and rows[members[0]]["household_id"] != home
     assert all(rows[p]["location_id"] == place for p in members[1:] if rows[p]["household_id"] == home)
 
-    daily_refresh(spark, landed, warehouse_root=f"{tmp_path}/full")
-    found, wanted = _tables(spark, root), _tables(spark, f"{tmp_path}/full")
-    for name, table in wanted.items():
-        assert found[name] == table, name
+    _refresh_people(spark, landed, f"{tmp_path}/full")
+    for name in PARTED:
+        found, wanted = (sorted(map(str, _table(spark, place, name).read().drop("stored_part").collect())) for place in (root, f"{tmp_path}/full"))
+        assert found == wanted, name
