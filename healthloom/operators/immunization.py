@@ -3,17 +3,16 @@
 Forms nest their items to any depth; they are flattened with one recursive
 query.  Status is computed per patient: each patient row meets a one-row
 summary of that patient's doses (first date per vaccine) in a single join,
-then the reporting periods and the vaccine schedule are expanded with array
-functions on that row.  Patient-level flags (zero-dose, FIC) are array
-aggregates over the patient's own expected doses, so no window and no second
-shuffle is needed, and a backfill of many months is one plan.
+then the reporting periods and the vaccine schedule are expanded on that row.
+The monthly aggregate sweeps over changes instead: a dose adds a row only in
+the months in which its state changes, and running sums give every month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,23 +238,17 @@ def fact_immunizations(doses: DataFrame, patients: DataFrame) -> DataFrame:
 # Status
 # ---------------------------------------------------------------------------
 
-STATUS_RULE = "status"
-AGGREGATE_RULE = "aggregate"
-
-
 def dose_summary(doses: DataFrame) -> DataFrame:
-    """One row per patient: first date per normalised vaccine name, and first child / malaria dates."""
+    """One row per patient: first date per normalised vaccine name, and of any child or malaria dose."""
     firsts = (
         doses.where(F.col("patient_id").isNotNull())
         .groupBy("patient_id", normalised_vaccine("vaccine_name").alias("vaccine"))
         .agg(F.min("administered_date").alias("first_date"),
-             F.max(F.col("programme") == settings.CHILD_PROGRAMME).alias("is_child"),
-             F.max(F.col("programme") == settings.MALARIA_PROGRAMME).alias("is_malaria"))
+             F.max(F.col("programme").isin(settings.CHILD_PROGRAMME, settings.MALARIA_PROGRAMME)).alias("is_under5"))
     )
     return firsts.groupBy("patient_id").agg(
         F.map_from_entries(F.collect_list(F.struct("vaccine", "first_date"))).alias("first_dates"),
-        F.min(F.when(F.col("is_child"), F.col("first_date"))).alias("first_child_date"),
-        F.min(F.when(F.col("is_child") | F.col("is_malaria"), F.col("first_date"))).alias("first_under5_date"),
+        F.min(F.when(F.col("is_under5"), F.col("first_date"))).alias("first_under5_date"),
     )
 
 
@@ -279,63 +272,38 @@ def month_periods(first_month: dt.date, last_month: dt.date) -> list[tuple[dt.da
     return out
 
 
-def patient_periods(cohort: DataFrame, summary: DataFrame, periods, rule: str = STATUS_RULE,
-                    schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
-    """One row per period and cohort patient with the patient-level flags of the period.
+def living_cohort(cohort: DataFrame) -> DataFrame:
+    """Patients whose doses are followed: with a birth date, active and not deceased."""
+    return cohort.where(
+        F.col("birth_date").isNotNull() & F.coalesce("is_active", F.lit(True)) & ~F.coalesce("is_deceased", F.lit(False)))
+
+
+def patient_periods(cohort: DataFrame, summary: DataFrame, periods, schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
+    """One row per period and cohort patient, with the patient's FIC flag in that period.
 
     ``cohort`` needs patient_id, birth_date, gender, is_active, is_deceased.
     The row keeps the patient's first dose dates (``first_dates``) and the
     applicability of the under-five and HPV schedules; ``expected_doses``
-    expands it to one row per applicable dose.  Patient flags (zero-dose,
-    under-immunised, recovered, FIC) are unrolled over the schedule as plain
-    boolean column expressions, so the whole step is code-generated and needs
-    no window or second shuffle.
+    expands it to one row per applicable dose.  The flag is unrolled over the
+    schedule as plain boolean column expressions, so the whole step is
+    code-generated and needs no window or second shuffle.
     """
-    eligible = cohort.where(
-        F.col("birth_date").isNotNull() & F.coalesce("is_active", F.lit(True)) & ~F.coalesce("is_deceased", F.lit(False))
-    )
-    rows = eligible.join(summary, "patient_id", "left").select("*", F.inline(periods_array(periods)))
-    end, start, birth = F.col("period_end"), F.col("period_start"), F.col("birth_date")
+    rows = living_cohort(cohort).join(summary, "patient_id", "left").select("*", F.inline(periods_array(periods)))
+    end, birth = F.col("period_end"), F.col("birth_date")
     under5 = birth > F.add_months(end, -12 * settings.UNDER_FIVE_YEARS)
     girl = F.lower(F.coalesce(F.col("gender"), F.lit(""))).isin("female", "f")
     hpv_applies = girl & ages.age_years(birth, end).between(settings.HPV_MIN_AGE_YEARS, settings.HPV_MAX_AGE_YEARS)
-    zero_basis = "first_child_date" if rule == AGGREGATE_RULE else "first_under5_date"
-    no_basis_dose = F.col(zero_basis).isNull() | (F.col(zero_basis) >= end)
-    false = F.lit(False)
-
-    under_terms, recovered_terms, fic_due_terms, fic_missing_terms = [], [], [], []
+    fic_due = fic_missing = F.lit(False)
     for programme, name, _, _, _, due_days, _, fic_required in schedule:
-        hpv = programme == settings.HPV_PROGRAMME
-        applies = F.col("_hpv_applies") if hpv else F.col("_under5")
-        first = F.col("first_dates").getItem(name)
-        received = first < end
-        is_due = (birth < F.date_sub(end, due_days)) if due_days is not None else false
-        missing = is_due & F.coalesce(~received, F.lit(True))
-        under_terms.append(applies & missing)
-        recovered_terms.append(applies & F.coalesce((first >= start) & received, false))
         if programme == settings.CHILD_PROGRAMME and fic_required:
-            fic_due_terms.append(applies & is_due)
-            fic_missing_terms.append(applies & missing)
-
-    def any_of(terms):
-        out = false
-        for t in terms:
-            out = out | t
-        return out
-
-    has_under5_doses = any(row[0] != settings.HPV_PROGRAMME for row in schedule)
+            is_due = F.col("_under5") & (birth < F.date_sub(end, due_days))
+            fic_due = fic_due | is_due
+            fic_missing = fic_missing | (is_due & F.coalesce(F.col("first_dates").getItem(name) >= end, F.lit(True)))
     flagged = rows.withColumn("_under5", under5).withColumn("_hpv_applies", hpv_applies).where(
         F.col("_under5") | F.col("_hpv_applies"))
-    fic_due = any_of(fic_due_terms)
     return flagged.select(
-        "*",
-        ((F.col("_under5") & no_basis_dose) if has_under5_doses else false).alias("patient_zero_dose"),
-        any_of(under_terms).alias("patient_under_immunised"),
-        any_of(recovered_terms).alias("patient_recovered"),
-        fic_due.alias("patient_fic_due"),
-        (fic_due & ~any_of(fic_missing_terms)).alias("patient_fic"),
-        no_basis_dose.alias("_no_basis_dose"),
-    )
+        "*", (fic_due & ~fic_missing).alias("patient_fic"),
+        (F.col("first_under5_date").isNull() | (F.col("first_under5_date") >= end)).alias("_no_basis_dose"))
 
 
 def expected_doses(patient_periods_df: DataFrame, *keep, schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
@@ -343,13 +311,11 @@ def expected_doses(patient_periods_df: DataFrame, *keep, schedule=settings.VACCI
 
     The schedule is a literal array (folded to a constant), exploded on each
     patient row; the dose's dates and flags are then computed once per row.
-    ``is_first_dose`` marks one row per period and patient (its first
-    applicable dose), where patient-level flags can be counted once.
     """
     requested = {k for k in keep if isinstance(k, str)}
     internal = [c for c in ("birth_date", "period_start", "period_end", "first_dates", "_under5", "_hpv_applies",
                             "_no_basis_dose") if c not in requested]
-    exploded = patient_periods_df.select(*keep, *internal, F.posexplode(schedule_array(schedule)).alias("_pos", "s"))
+    exploded = patient_periods_df.select(*keep, *internal, F.explode(schedule_array(schedule)).alias("s"))
     s = F.col("s")
     hpv = s["programme"] == settings.HPV_PROGRAMME
     applies = F.when(hpv, F.col("_hpv_applies")).otherwise(F.col("_under5"))
@@ -373,11 +339,8 @@ def expected_doses(patient_periods_df: DataFrame, *keep, schedule=settings.VACCI
         F.when(due.isNull(), "eligible").when(~is_due, "not_due")
         .when(received.isNotNull(), "received").otherwise("due_missing").alias("follow_up_status"),
     )
-    under5_first = min((i for i, row in enumerate(schedule) if row[0] != settings.HPV_PROGRAMME), default=-1)
-    hpv_first = min((i for i, row in enumerate(schedule) if row[0] == settings.HPV_PROGRAMME), default=-1)
-    first_pos = F.when(F.col("_under5"), F.lit(under5_first)).otherwise(F.lit(hpv_first))
-    kept = [c for c in exploded.columns if c not in (*internal, "_pos", "s")]
-    return exploded.where(applies).select(*kept, dose.alias("x"), (F.col("_pos") == first_pos).alias("is_first_dose"))
+    kept = [c for c in exploded.columns if c not in (*internal, "s")]
+    return exploded.where(applies).select(*kept, dose.alias("x"))
 
 
 STATUS_COLUMNS = (
@@ -444,37 +407,115 @@ def _level_fanout(fine: DataFrame, measure_cols: list[str], key_cols: list[str])
         F.max("location_name").alias("location_name"), *[F.sum(m).alias(m) for m in measure_cols])
 
 
-def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
-    """Dose coverage and four KPIs per month, level and location.
+def _month_number(date) -> Column:
+    """Months since year 0, so that calendar months can be counted and compared as integers."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+DOSE_MEASURES = ("eligible", "due", "received", "late", "received_this_period", "given")
+PATIENT_MEASURES = ("zero_dose", "under_immunised", "recovered", "fic_due", "fic")
 
-    One scan of the expected doses adds counts up at the finest geography
-    (all five level ids) and dose; patient KPIs are counted on each patient's
-    first applicable dose row, so they ride along in the same aggregate.  The
-    fine table is small; only then is it expanded to the six levels: each
-    patient lies in exactly one location per level, so the sums are exact
-    distinct patient counts.
+
+def dose_changes(cohort: DataFrame, summary: DataFrame, first: int, last: int,
+                 schedule=settings.VACCINE_SCHEDULE) -> DataFrame:
+    """What changes in the state of each patient's scheduled doses, and in which month.
+
+    A dose changes at most five times: when the patient enters and leaves the
+    ages it is meant for, when it falls due, when it is given, and in the
+    month after that.  Each row holds one month (as a number, from ``first``
+    to ``last``) and adds +1, 0 or -1 to every measure of that dose; the
+    running sum over the months is its state.
+    """
+    patients = living_cohort(cohort).join(summary, "patient_id", "left").select(
+        "patient_id", *GEO_COLUMNS, "birth_date", "gender", "first_dates", F.inline(schedule_array(schedule)))
+    hpv = F.col("programme") == settings.HPV_PROGRAMME
+    girl = F.lower(F.coalesce("gender", F.lit(""))).isin("female", "f")
+    given_on = F.col("first_dates")[F.col("vaccine_name")]
+    # A month counts ages on the first day after it, which is the first one at or after a birthday
+    # in the month that follows the day before that birthday.
+    born = _month_number(F.date_sub("birth_date", 1))
+    doses = patients.select(
+        "patient_id", *GEO_COLUMNS, "programme", "antigen_group", "dose_label", "dose_number", "fic_required",
+        F.when(~hpv, F.lit(first)).when(girl, F.greatest(born + 12 * settings.HPV_MIN_AGE_YEARS, F.lit(first))).alias("_from"),
+        (born + F.when(hpv, 12 * (settings.HPV_MAX_AGE_YEARS + 1)).otherwise(12 * settings.UNDER_FIVE_YEARS)).alias("_until"),
+        _month_number(F.date_add("birth_date", F.col("due_days"))).alias("_due"),
+        _month_number(given_on).alias("_given"),
+        F.coalesce(given_on > F.date_add("birth_date", F.col("latest_days")), F.lit(False)).alias("_is_late"),
+    ).where((F.col("_from") < F.col("_until")) & (F.col("_from") <= last))
+
+    def state(month: Column) -> dict[str, Column]:
+        applies = (month >= F.col("_from")) & (month < F.col("_until"))
+        due = applies & F.coalesce(F.col("_due") <= month, F.lit(False))
+        given = applies & F.coalesce(F.col("_given") <= month, F.lit(False))
+        return {"eligible": applies, "due": due, "received": due & given, "late": given & F.col("_is_late"),
+                "received_this_period": given & (F.col("_given") == month), "given": given}
+
+    # greatest() passes over a missing month, which then adds no month of its own.
+    turns = F.array_distinct(F.array("_from", F.greatest("_from", "_due"), F.greatest("_from", "_given"),
+                                     F.greatest("_from", F.col("_given") + 1), "_until"))
+    month = F.col("month")
+    rows = doses.withColumn("month", F.explode(turns)).where(month <= F.least(F.col("_until"), F.lit(last)))
+    # Nothing applies in the month before ``_from``, so the first row of a dose holds its whole state.
+    now, before = state(month), state(month - 1)
+    return rows.select(
+        "patient_id", *GEO_COLUMNS, "programme", "antigen_group", "dose_label", "dose_number", "fic_required", "month",
+        *[(now[m].cast("int") - before[m].cast("int")).alias(m) for m in DOSE_MEASURES])
+
+
+def with_patient_changes(changes: DataFrame) -> DataFrame:
+    """Dose changes with the changes of the patient's own flags beside them.
+
+    Running sums over a patient's changes count the doses in each state, and
+    the flags follow from the counts.  All rows of one month see the same
+    counts, so a flag differs from the row before in the first row of a month
+    only, and each change is counted once.
+    """
+    months = Window.partitionBy("patient_id").orderBy("month")
+    child = F.col("programme") == settings.CHILD_PROGRAMME
+    required = child & F.col("fic_required")
+
+    def doses(measure, where=F.lit(True)):
+        return F.sum(F.when(where, F.col(measure)).otherwise(0)).over(months)
+
+    fic_due, fic_received = doses("due", required), doses("received", required)
+    flags = {
+        "zero_dose": (doses("eligible", child) > 0) & (doses("given", child) == 0),
+        "under_immunised": doses("due") > doses("received"),
+        "recovered": doses("received_this_period") > 0,
+        "fic_due": fic_due > 0,
+        "fic": (fic_due > 0) & (fic_due == fic_received),
+    }
+    flagged = changes.select("*", *[flags[m].cast("int").alias(f"_{m}") for m in PATIENT_MEASURES])
+    return flagged.select(*changes.columns, *[
+        (F.col(f"_{m}") - F.lag(f"_{m}", 1, 0).over(months)).alias(m) for m in PATIENT_MEASURES])
+
+
+def monthly_aggregate(cohort: DataFrame, summary: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Dose coverage and four KPIs per month, level and location, for all months of a range.
+
+    Patients contribute only what changes (``dose_changes``), not a row per
+    month.  The changes are added up at the finest geography and dose; running
+    sums over that small table give the counts of every month.  Only then are
+    they expanded to the six levels: each patient lies in exactly one location
+    per level, so the sums are exact distinct patient counts.  Zero-dose
+    counts doses of the child programme only.
     """
-    geo = [F.col(c) for c in GEO_COLUMNS]
-    pp = patient_periods_df.withColumn("period_month", F.col("period_start"))
-    first = F.col("is_first_dose")
-    doses = expected_doses(pp, "period_month", *geo, "patient_zero_dose", "patient_under_immunised",
-                           "patient_recovered", "patient_fic_due", "patient_fic")
-    x = F.col("x")
-    kpi_measures = ["zero_dose", "under_immunised", "recovered", "fic_due", "fic"]
-    fine = doses.groupBy(
-        "period_month", *GEO_COLUMNS, x["programme"].alias("programme"), x["antigen_group"].alias("antigen_group"),
-        x["dose_label"].alias("dose_label"), x["dose_number"].alias("dose_number"),
-    ).agg(
-        F.count(F.lit(1)).alias("eligible"),
-        F.count_if(x["is_due"]).alias("due"),
-        F.count_if(x["is_due"] & x["received_date"].isNotNull()).alias("received"),
-        F.count_if(x["is_due"] & x["received_date"].isNull()).alias("missed"),
-        F.count_if(x["is_late"]).alias("late"),
-        F.count_if(x["received_this_period"]).alias("received_this_period"),
-        *[F.count_if(first & F.col(f"patient_{m}")).alias(m) for m in kpi_measures],
+    first, last = (12 * m.year + m.month - 1 for m in (first_month, last_month))
+    measures = [*DOSE_MEASURES, *PATIENT_MEASURES]
+    keys = [*GEO_COLUMNS, "programme", "antigen_group", "dose_label", "dose_number"]
+    months = Window.partitionBy(*keys).orderBy("month")
+    month = F.col("_each")
+    fine = (
+        with_patient_changes(dose_changes(cohort, summary, first, last))
+        .groupBy(*keys, "month").agg(*[F.sum(m).alias(m) for m in measures])
+        .select(*keys, *[F.sum(m).over(months).alias(m) for m in measures],
+                F.sequence("month", F.lead("month", 1, last + 1).over(months) - 1).alias("_months"))
+        .select(*keys, *measures, F.explode("_months").alias("_each"))
+        .select(F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("period_month"),
+                *keys, *measures, (F.col("due") - F.col("received")).alias("missed"))
     )
     cov_measures = ["eligible", "due", "received", "missed", "late", "received_this_period"]
-    cov = _level_fanout(fine, cov_measures, ["programme", "antigen_group", "dose_label", "dose_number"])
+    cov = _level_fanout(fine.where("eligible > 0"), cov_measures, ["programme", "antigen_group", "dose_label", "dose_number"])
     cov_rows = cov.select(
         "period_month", "level", "location_id", "location_name",
         coverage_code(F.col("programme"), F.col("antigen_group"), F.col("dose_number")).alias("indicator_code"),
@@ -482,8 +523,10 @@ def monthly_aggregate(patient_periods_df: DataFrame) -> DataFrame:
         *[F.col(m).cast("long").alias(m) for m in cov_measures],
         _pct("received", "due").alias("value"),
     )
-    fine_kpi = fine.groupBy("period_month", *GEO_COLUMNS).agg(*[F.sum(m).alias(m) for m in kpi_measures])
-    kpi = _level_fanout(fine_kpi, kpi_measures, [])
+    # A flag may rise with one dose and fall with another: only their sum over all doses has a meaning.
+    patients = fine.groupBy("period_month", *GEO_COLUMNS).agg(
+        F.sum("eligible").alias("eligible"), *[F.sum(m).alias(m) for m in PATIENT_MEASURES]).where("eligible > 0")
+    kpi = _level_fanout(patients, list(PATIENT_MEASURES), [])
     zero = F.lit(0).cast("long")
     null_s = F.lit(None).cast("string")
 

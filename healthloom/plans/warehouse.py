@@ -358,20 +358,22 @@ class Warehouse:
 
         return dose_summary(self.doses)
 
-    def patient_periods(self, periods, rule: str = "status") -> DataFrame:
+    def patient_periods(self, periods) -> DataFrame:
         from healthloom.operators.immunization import patient_periods
 
         # Not persisted: a join and column expressions, cheaper to recompute than to cache nested arrays.
-        return patient_periods(self.patient_geography, self.dose_summary, periods, rule)
+        return patient_periods(self.patient_geography, self.dose_summary, periods)
 
     def immunization_status(self, periods) -> DataFrame:
         from healthloom.operators.immunization import status_rows
 
         key = ("status", tuple(periods))
-        return self._keep(key, lambda: status_rows(self.patient_periods(periods, "status")))
+        return self._keep(key, lambda: status_rows(self.patient_periods(periods)))
 
     def immunization_aggregate(self, periods) -> DataFrame:
+        """The aggregate of consecutive months, given as (first day, first day of the next month)."""
         from healthloom.operators.immunization import monthly_aggregate
 
         key = ("aggregate", tuple(periods))
-        return self._keep(key, lambda: monthly_aggregate(self.patient_periods(periods, "aggregate")))
+        return self._keep(key, lambda: monthly_aggregate(
+            self.patient_geography, self.dose_summary, periods[0][0], periods[-1][0]))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from healthloom import settings
 from healthloom.operators import immunization as imm
 from tests.conftest import current
 
@@ -51,7 +52,7 @@ def test_nested_items_and_dose_extraction(spark):
     assert facts[("q2", "Polio 1 at 6 weeks Vaccine")]["patient_id"] == "p2"
 
 
-def _golden_status(spark, rule="status", malaria_only=False):
+def _golden_child(spark, malaria_only=False):
     birth = dt.date(2024, 10, 15)
     cohort = spark.createDataFrame([("c1", birth, "female", True, False)],
                                    "patient_id string, birth_date date, gender string, is_active boolean, is_deceased boolean")
@@ -65,12 +66,18 @@ def _golden_status(spark, rule="status", malaria_only=False):
                                   "patient_id string, vaccine_name string, administered_date date, programme string")
     for geo in imm.GEO_COLUMNS:
         cohort = cohort.withColumn(geo, F.lit(None).cast("string"))
-    pp = imm.patient_periods(cohort, imm.dose_summary(doses), [(dt.date(2025, 7, 1), dt.date(2025, 8, 1))], rule)
-    return pp, imm.status_rows(pp)
+    return cohort, imm.dose_summary(doses)
+
+
+JULY = dt.date(2025, 7, 1)
+
+
+def _july_status(cohort, summary):
+    return imm.status_rows(imm.patient_periods(cohort, summary, [(JULY, dt.date(2025, 8, 1))]))
 
 
 def test_golden_child_status(spark):
-    _, status = _golden_status(spark)
+    status = _july_status(*_golden_child(spark))
     rows = {r["vaccine_name"]: r for r in status.collect()}
     assert len(rows) == 23
     assert sum(r["is_due"] for r in rows.values()) == 21
@@ -87,16 +94,15 @@ def test_golden_child_status(spark):
     assert rows["Malaria Vaccine Dose 1"]["is_due"]
 
 
-def test_malaria_only_child_differs_between_rule_sets(spark):
-    status_pp, _ = _golden_status(spark, "status", malaria_only=True)
-    agg_pp, _ = _golden_status(spark, "aggregate", malaria_only=True)
-    assert status_pp.first()["patient_zero_dose"] is False
-    assert agg_pp.first()["patient_zero_dose"] is True
+def test_malaria_only_child_is_zero_dose_in_the_aggregate_only(spark):
+    child = _golden_child(spark, malaria_only=True)
+    assert not any(r["is_zero_dose"] for r in _july_status(*child).collect())
+    open_zero = imm.monthly_aggregate(*child, JULY, JULY).where("level = 'national' AND indicator_code = 'IMM-ZD-OPEN'")
+    assert open_zero.first()["value"] == 1.0
 
 
 def test_aggregate_levels_pool_unknown_locations(spark):
-    pp, _ = _golden_status(spark)
-    agg = imm.monthly_aggregate(pp)
+    agg = imm.monthly_aggregate(*_golden_child(spark), JULY, JULY)
     levels = {(r["level"], r["location_id"]) for r in agg.collect()}
     assert ("national", "national") in levels and ("facility", "unknown") in levels
     bcg = agg.where("level = 'national' AND antigen_group = 'BCG'").first()
@@ -104,3 +110,73 @@ def test_aggregate_levels_pool_unknown_locations(spark):
     assert (bcg["eligible"], bcg["due"], bcg["received"], bcg["value"]) == (1, 1, 1, 100.0)
     fic = agg.where("level = 'village' AND indicator_code = 'IMM-FIC-COV'").first()
     assert (fic["due"], fic["received"], fic["value"]) == (1, 0, 0.0)
+
+
+def _mixed_patients(spark):
+    """Made-up patients on the edges of the schedule, in two villages and without one."""
+    d = dt.date
+    people = [
+        ("first-of-month", d(2020, 3, 1), "female", True, False, "v1"), ("day-after", d(2020, 3, 2), "male", True, False, "v1"),
+        ("leap", d(2016, 2, 29), "F", True, False, "v2"), ("boy", d(2015, 6, 1), "male", True, False, "v2"),
+        ("leaves-hpv", d(2005, 5, 1), "female", True, False, None), ("born-later", d(2025, 5, 31), None, None, None, "v1"),
+        ("dead", d(2024, 1, 1), "female", True, True, "v1"), ("inactive", d(2024, 1, 1), "female", False, False, "v1"),
+        ("no-birth-date", None, "female", True, False, "v1"), ("complete", d(2023, 1, 15), "female", True, False, "v2"),
+        ("early-dose", d(2024, 12, 31), "male", True, False, "v2"),
+    ]
+    cohort = spark.createDataFrame(people, "patient_id string, birth_date date, gender string, is_active boolean, "
+                                           "is_deceased boolean, village_id string")
+    for geo in imm.GEO_COLUMNS:
+        if geo != "village_id":
+            cohort = cohort.withColumn(geo, F.concat(F.lit(geo), "village_id"))
+    given = [("complete", row[1], d(2023, 1, 15) + dt.timedelta(row[5] + 20), row[0])
+             for row in settings.VACCINE_SCHEDULE if row[0] == "child_immunization"]
+    given += [("early-dose", "BCG at Birth Vaccine", d(2024, 11, 1), "child_immunization"),
+              ("early-dose", "BCG_at_Birth Vaccine", d(2025, 1, 31), "child_immunization"),
+              ("day-after", "Malaria Vaccine Dose 1", d(2025, 2, 1), "malaria_vaccine"),
+              ("first-of-month", "Polio 0 at Birth Vaccine", d(2025, 2, 28), "child_immunization"),
+              ("leap", "HPV Vaccine", d(2025, 3, 31), "hpv_vaccine"), (None, "HPV Vaccine", d(2025, 3, 31), "hpv_vaccine"),
+              ("born-later", "Unlisted Vaccine", d(2025, 6, 1), "unknown")]
+    doses = spark.createDataFrame(given, "patient_id string, vaccine_name string, administered_date date, programme string")
+    return cohort, imm.dose_summary(doses)
+
+
+def test_swept_months_equal_counts_over_status_rows(spark):
+    cohort, summary = _mixed_patients(spark)
+    first, last = dt.date(2024, 11, 1), dt.date(2025, 7, 1)
+    swept = imm.monthly_aggregate(cohort, summary, first, last).where("level IN ('national', 'village')")
+    status = imm.status_rows(imm.patient_periods(cohort, summary, imm.month_periods(first, last)), ("village_id",)).collect()
+
+    doses, patients = {}, {}
+    for r in status:
+        for place in (("national", "national"), ("village", r["village_id"] or "unknown")):
+            received = r["received_date"] is not None
+            counts = doses.setdefault((r["period_start"], *place, r["antigen_group"], r["dose_label"]), [0] * 6)
+            for i, hit in enumerate((True, r["is_due"], r["is_due"] and received, r["is_due"] and not received, r["is_late"],
+                                     r["received_this_period"])):
+                counts[i] += hit
+            patients.setdefault((r["period_start"], *place), {}).setdefault(r["patient_id"], []).append(r)
+
+    kpis = {}
+    for place, rows in patients.items():
+        child = {p: [r for r in rs if r["programme"] == "child_immunization"] for p, rs in rows.items()}
+        due = {p for p, rs in child.items() if any(r["is_due"] for r in rs)}
+        kpis[*place, "IMM-ZD-OPEN"] = (0, 0, sum(bool(rs) and all(r["received_date"] is None for r in rs) for rs in child.values()))
+        kpis[*place, "IMM-UI-OPEN"] = (0, 0, sum(any(r["is_under_immunised"] for r in rs) for rs in rows.values()))
+        kpis[*place, "IMM-RECOVERED"] = (0, 0, sum(any(r["received_this_period"] for r in rs) for rs in rows.values()))
+        full = sum(rows[p][0]["is_fic"] for p in due)
+        kpis[*place, "IMM-FIC-COV"] = (len(due), full, round(100 * full / len(due), 1) if due else None)
+
+    got = swept.collect()
+    measures = ("eligible", "due", "received", "missed", "late", "received_this_period")
+    place = ("period_month", "level", "location_id")
+    assert {tuple(r[c] for c in (*place, "antigen_group", "dose_label")): [r[m] for m in measures]
+            for r in got if r["programme"]} == doses
+    assert {(*(r[c] for c in place), r["indicator_code"]): (r["due"], r["received"], r["value"])
+            for r in got if not r["programme"]} == kpis
+    assert len(got) == len(doses) + len(kpis)
+
+
+def test_a_dose_changes_at_most_five_times(spark):
+    changes = imm.dose_changes(*_mixed_patients(spark), 12 * 2015, 12 * 2035)
+    per_dose = changes.groupBy("patient_id", "antigen_group", "dose_label").count()
+    assert 3 <= per_dose.agg(F.max("count")).first()[0] <= 5

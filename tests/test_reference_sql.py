@@ -115,6 +115,14 @@ def test_monthly_aggregate_matches_sql(spark, data_root, scale):
     assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_MONTHLY_AGGREGATE_SQL))
 
 
+def test_backfill_of_odd_rows_matches_sql(spark, data_root):
+    from healthloom.plans import jobs as j
+
+    folder = os.path.join(data_root, "odd")
+    ours = [tuple(r) for r in j.immunization_aggregate_backfill(spark, folder).collect()]
+    assert _norm(ours) == _norm(_duck(folder, j.IMMUNIZATION_AGGREGATE_BACKFILL_SQL))
+
+
 @pytest.mark.parametrize("job,sql", [("indicator_trend", "INDICATOR_TREND_SQL"), ("coverage_trend", "COVERAGE_TREND_SQL")])
 def test_backfill_reports_match_sql(spark, data_root, job, sql):
     folder = os.path.join(data_root, "sf0.01")
