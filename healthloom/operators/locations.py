@@ -1,18 +1,18 @@
 """Location hierarchy: staged locations, the jurisdiction tree and the location dimension.
 
-The tree is walked with a recursive common table expression, so the whole
-walk is one Spark plan: each level is a join of the previous level with the
-jurisdiction edges, and orphans and cycles are never reached because the walk
-starts only at parentless roots.
+The tree is walked by pointer doubling: every location looks up its ancestors
+at once, and twice as far in each pass, so a deep tree takes few joins.
+Orphans, cycles and whatever hangs below them never reach a root and drop out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthloom import settings
 from healthloom.functions.fhir import first_coding, first_of, ref_id, to_decimal, tolerant_bool
+from healthloom.runtime import stored
 from healthloom.sources.schemas import SEED_COLUMNS
 
 # ---------------------------------------------------------------------------
@@ -112,37 +112,41 @@ def stg_locations(locations: DataFrame) -> DataFrame:
     )
 
 
-_TREE_SQL = """
-WITH RECURSIVE walk(location_id, location_name, parent_location_id, depth, id_path, name_path) AS (
-    SELECT location_id, location_name, parent_location_id, 1, array(location_id), array(location_name)
-    FROM {edges}
-    WHERE parent_location_id IS NULL
-    UNION ALL
-    SELECT c.location_id, c.location_name, c.parent_location_id, w.depth + 1,
-           concat(w.id_path, array(c.location_id)), concat(w.name_path, array(c.location_name))
-    FROM walk w JOIN {edges} c ON c.parent_location_id = w.location_id
-    WHERE NOT array_contains(w.id_path, c.location_id)
-)
-SELECT location_id, location_name, parent_location_id, CAST(depth AS INT) AS depth, id_path, name_path FROM walk
-"""
-
+def walk_tree(edges: DataFrame) -> DataFrame:
+    """Depth, id path and name path of every node reachable from a parentless root.
 
-def walk_tree(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Paths of every node reachable from a parentless root.
-
-    ``edges`` has location_id, location_name, parent_location_id.
+    ``edges`` has location_id, location_name, parent_location_id.  Every node
+    starts with itself as its path and its parent as the next stop.  In each
+    pass it takes over the path and the next stop of the node where it stands,
+    so paths double in length and a tree of n levels takes about log2(n)
+    joins.  Nodes whose next stop does not exist, or already lies on their own
+    path (a cycle), are dropped, and with them all that stand on them.
     """
-    return edges.sparkSession.sql(_TREE_SQL, edges=edges)
-
-
-def location_tree(spark: SparkSession, stg: DataFrame, seed: DataFrame) -> DataFrame:
+    on_the_way = F.col("_next").isNotNull()
+    no_cycle = ~on_the_way | ~F.array_contains("id_path", F.col("_next"))
+    columns = ("location_id", "location_name", "parent_location_id", "id_path", "name_path", "_next")
+    nodes = stored(edges.select(
+        "location_id", "location_name", "parent_location_id", F.array("location_id").alias("id_path"),
+        F.array("location_name").alias("name_path"), F.col("parent_location_id").alias("_next"),
+    ).where(no_cycle), "location-paths")
+    while not nodes.where(on_the_way).isEmpty():
+        stops = nodes.select(F.col("location_id").alias("_stop"), F.col("id_path").alias("_ids"),
+                             F.col("name_path").alias("_names"), F.col("_next").alias("_after"))
+        moved = nodes.where(on_the_way).join(stops, F.col("_next") == F.col("_stop")).select(
+            "location_id", "location_name", "parent_location_id", F.concat("_ids", "id_path").alias("id_path"),
+            F.concat("_names", "name_path").alias("name_path"), F.col("_after").alias("_next"))
+        nodes = stored(nodes.where(~on_the_way).unionByName(moved.where(no_cycle)).select(*columns), "location-paths")
+    return nodes.select("location_id", "location_name", "parent_location_id", F.size("id_path").alias("depth"), "id_path", "name_path")
+
+
+def location_tree(stg: DataFrame, seed: DataFrame) -> DataFrame:
     """Reachable jurisdictions with id and name paths, depth, leaf flag and own DHIS2 mapping.
 
     A node's mapping comes only from its own active seed row with a UID;
     children never inherit a parent's mapping.
     """
     edges = stg.where("is_jurisdiction").select("location_id", "location_name", "parent_location_id")
-    walked = walk_tree(spark, edges)
+    walked = walk_tree(edges)
     # A reached node's jurisdiction children are always reached too (a child on a cycle would make
     # its parent unreachable), so leaves are read from the edges instead of walking the tree again.
     parents = edges.select(F.col("parent_location_id").alias("location_id")).where("location_id IS NOT NULL").distinct()

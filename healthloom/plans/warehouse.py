@@ -127,7 +127,7 @@ class Warehouse:
     def location_tree(self) -> DataFrame:
         from healthloom.operators.locations import location_tree
 
-        return location_tree(self.spark, self.stg_locations, self.seed)
+        return location_tree(self.stg_locations, self.seed)
 
     @cached_property
     def dim_locations(self) -> DataFrame:
