@@ -27,12 +27,14 @@ def _matrix(w: Warehouse) -> DataFrame:
 
 
 def _monthly(w: Warehouse) -> DataFrame:
-    return w._keep("wide_monthly", lambda: _build_monthly(w, BACKFILL_FIRST, BACKFILL_LAST))
+    """Every month of the programme; only the row per child behind it is stored, not the row per child and month."""
+    children = w._keep("monthly_children", lambda: _children(w, BACKFILL_FIRST, BACKFILL_LAST))
+    return cohort.month_ends(children, BACKFILL_FIRST, BACKFILL_LAST)
 
 
-def _build_monthly(w: Warehouse, first_month: dt.date, last_month: dt.date) -> DataFrame:
+def _children(w: Warehouse, first_month: dt.date, last_month: dt.date) -> DataFrame:
     counts = cohort.monthly_dose_counts(w.doses, first_month)
-    return cohort.patient_monthly(w.dim_patients, w.stg_practitioners, _matrix(w), counts, first_month, last_month)
+    return cohort.monthly_children(w.dim_patients, w.stg_practitioners, _matrix(w), counts, first_month, last_month)
 
 
 def _snapshot(w: Warehouse, as_of: dt.date) -> DataFrame:
@@ -53,7 +55,7 @@ def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month:
     table = storage.VersionedTable(spark, f"{table_dir or kept_dir(spark, 'imm_patient_monthly', data_dir)}/fact_imm_patient_monthly",
                                    partition_by=("reporting_month",))
     stored = table.read()
-    wanted = _build_monthly(w, first_month, last_month)
+    wanted = cohort.month_ends(_children(w, first_month, last_month), first_month, last_month)
     months = [p[0] for p in _months(first_month, last_month)]
     if stored is not None and not force:
         stored = stored.where(F.col("reporting_month") != F.lit(last_month))
@@ -161,20 +163,15 @@ def vht_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_location_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Villages, subcounties and districts ranked by zero-dose children, per month."""
-    m = _monthly(_w(spark, data_dir))
-    levels = {"district": ["district_name"], "subcounty": ["district_name", "subcounty_name"],
-              "village": ["district_name", "subcounty_name", "village_name"]}
-    parts = []
-    for level, cols in levels.items():
-        g = m.groupBy("reporting_month", *cols).agg(
-            F.count(F.lit(1)).alias("children"), F.count_if("is_zero_dose").alias("zero_dose"),
-            F.count_if("is_under_immunised").alias("under_immunised"))
-        full = g.select("reporting_month", F.lit(level).alias("level"),
-                        *[F.col(c) if c in cols else F.lit(None).cast("string").alias(c)
-                          for c in ("district_name", "subcounty_name", "village_name")],
-                        "children", "zero_dose", "under_immunised")
-        parts.append(full)
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    names, counts = ("district_name", "subcounty_name", "village_name"), ("children", "zero_dose", "under_immunised")
+    villages = _monthly(_w(spark, data_dir)).groupBy("reporting_month", *names).agg(
+        F.count(F.lit(1)).alias("children"), F.count_if("is_zero_dose").alias("zero_dose"),
+        F.count_if("is_under_immunised").alias("under_immunised"))
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(F.col(c) if i < depth else F.lit(None).cast("string")).alias(c) for i, c in enumerate(names)])
+        for depth, level in enumerate(("district", "subcounty", "village"), start=1)])
+    out = villages.select("reporting_month", *counts, F.inline(levels)).groupBy("reporting_month", "level", *names).agg(
+        *[F.sum(c).alias(c) for c in counts])
     order = [F.desc("zero_dose"), *[F.asc_nulls_last(c) for c in ("district_name", "subcounty_name", "village_name")]]
     return ranked(out, order, within=("reporting_month", "level")).withColumn("rank", F.col("rank").cast("int"))
 
