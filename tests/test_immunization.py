@@ -180,3 +180,20 @@ def test_a_dose_changes_at_most_five_times(spark):
     changes = imm.dose_changes(*_mixed_patients(spark), 12 * 2015, 12 * 2035)
     per_dose = changes.groupBy("patient_id", "antigen_group", "dose_label").count()
     assert 3 <= per_dose.agg(F.max("count")).first()[0] <= 5
+
+
+def test_changes_carry_a_short_key_instead_of_all_place_names(spark):
+    changes = imm.with_patient_changes(imm.dose_changes(*_mixed_patients(spark), 12 * 2024, 12 * 2025))
+    assert not set(imm.GEO_COLUMNS) & set(changes.columns)
+    assert changes.select("place").distinct().count() == 3
+
+
+def test_items_below_the_levels_opened_at_once_are_found(spark):
+    item = {"linkId": "level-12", "answer": [{"valueString": "x"}]}
+    for level in range(11, 0, -1):
+        item = {"linkId": f"level-{level}", "item": [{"linkId": f"beside-{level + 1}"}, item]}
+    rows = imm.flatten_items(spark, current(spark, "questionnaire_response", [
+        {"resourceType": "QuestionnaireResponse", "id": "deep", "item": [item]}])).collect()
+    assert len(rows) == 23
+    paths = {r["link_id"]: (r["position_path"], r["depth"]) for r in rows}
+    assert paths["level-12"] == ("1" + ".2" * 11, 12) and paths["beside-3"] == ("1.2.1", 3)
