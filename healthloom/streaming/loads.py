@@ -145,20 +145,14 @@ class DoseUpsert:
         from healthloom.operators import immunization as imm
 
         key = "questionnaire_response_id"
-        parsed = raw.parse(raw.current_resources(batch), "questionnaire_response")
-        # The content of other forms is not read again, and the text of none.
-        current = parsed.withColumn("_relevant", F.coalesce(imm.about_immunization(self.form_settings), F.lit(False))).withColumn(
-            "r", F.when(F.col("_relevant"), F.col("r"))).drop("resource").persist(StorageLevel.MEMORY_AND_DISK)
+        current = imm.dose_forms(batch, self.form_settings).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             incoming = current.select(F.col("resource_id").alias(key), _version())
             parts = self.all_parts if anew else self.forms.parts_of(incoming)
             self.forms.replace(_newest(None if anew else self.forms.read(parts), incoming, key), parts)
             changed = self.forms.read(parts).join(incoming, [key, "_version"], "left_semi").select(key)
-            forms = current.where("_relevant").join(changed.withColumnRenamed(key, "resource_id"), "resource_id", "left_semi")
-            items = imm.flatten_items(self.spark, forms)
-            doses = imm.extract_doses(items, imm.form_headers(forms), imm.form_answers(items, self.form_settings),
-                                      self.form_settings)
-            facts = imm.fact_immunizations(doses, self.patients).select(*imm.DOSE_COLUMNS)
+            forms = current.where("relevant").join(changed.withColumnRenamed(key, "resource_id"), "resource_id", "left_semi")
+            facts = imm.fact_immunizations(imm.doses_of(forms), self.patients).select(*imm.DOSE_COLUMNS)
             stored = None if anew else self.doses.read(parts)
             self.doses.replace(storage.replace_children(stored, changed, facts, key), parts)
         finally:
