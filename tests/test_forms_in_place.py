@@ -46,3 +46,21 @@ def test_doses_equal_those_of_the_items_at_any_depth(spark):
         ("deep", "BCG at Birth Vaccine", "p1", "2024-05-06"), ("escaped", "BCG at Birth Vaccine", "p1", "2024-05-06"),
         ("shallow", "BCG at Birth Vaccine", "p1", "2024-05-06"),
         ("ticked", "A {", "p2", "2024-02-03"), ("ticked", "B", "p2", "2024-02-03")]
+
+
+def test_each_kind_of_form_gives_only_its_own_doses(spark):
+    # Forms made up for this test: each holds the answers of every kind.
+    forms = imm.settings.DEFAULT_FORMS
+    answers = {"patient-id": {"valueString": "p1"}, "vaccine-name": {"valueString": "BCG at Birth Vaccine"},
+               forms.single_dose_date_link: {"valueDate": "2024-01-01"}, "vaccines-date": {"valueDate": "2024-01-02"},
+               "selected-vaccines-birth": {"valueReference": {"display": "A"}}, "received-malaria-vaccine": {"valueCoding": {"code": "yes"}},
+               "dose-2-received": {"valueBoolean": True}, "dose-2-date": {"valueDate": "2024-01-03"},
+               "hpv-vaccine-received": {"valueBoolean": True}, "hpv-vaccine-date": {"valueDate": "2024-01-04"}}
+    items = [{"linkId": link, "answer": [answer]} for link, answer in answers.items()]
+    kinds = {"all": forms.record_all_form, "hpv": forms.hpv_form, "malaria": forms.malaria_form, "single": forms.single_dose_form}
+    rows = envelope(spark, [form(name, kind, items) for name, kind in kinds.items()])
+    found = imm.doses_of(imm.dose_forms(rows).where("relevant")).collect()
+    single = ("BCG at Birth Vaccine", "p1", "2024-01-01")
+    assert sorted((r["questionnaire_response_id"], r["vaccine_name"], r["patient_id"], str(r["administered_date"])) for r in found) == [
+        ("all", "A", "p1", "2024-01-02"), ("hpv", *single), ("hpv", "HPV Vaccine", "p1", "2024-01-04"),
+        ("malaria", *single), ("malaria", "Malaria Vaccine Dose 2", "p1", "2024-01-03"), ("single", *single)]

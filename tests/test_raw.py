@@ -35,3 +35,8 @@ def test_incremental_rows_keep_exactly_one_day_of_overlap(spark):
     kept = {r["id"] for r in raw.incremental_rows(env, w).collect()}
     assert kept == {"0", "2"}
     assert raw.incremental_rows(env, None).count() == 3
+
+
+def test_resources_are_parsed_once(spark, data_root):
+    patients = raw.with_header(raw.read_raw(spark, f"{data_root}/sf0.001", "patient"), "patient")
+    assert patients._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
