@@ -28,13 +28,13 @@ def _matrix(w: Warehouse) -> DataFrame:
 
 def _monthly(w: Warehouse) -> DataFrame:
     """Every month of the programme; only the row per child behind it is stored, not the row per child and month."""
-    children = w._keep("monthly_children", lambda: _children(w, BACKFILL_FIRST, BACKFILL_LAST))
-    return cohort.month_ends(children, BACKFILL_FIRST, BACKFILL_LAST)
+    return cohort.month_ends(_children(w, BACKFILL_FIRST, BACKFILL_LAST), BACKFILL_FIRST, BACKFILL_LAST)
 
 
 def _children(w: Warehouse, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    counts = cohort.monthly_dose_counts(w.doses, first_month)
-    return cohort.monthly_children(w.dim_patients, w.stg_practitioners, _matrix(w), counts, first_month, last_month)
+    """The stored row per child behind the months of a range."""
+    return w._keep(("monthly_children", first_month, last_month), lambda: cohort.monthly_children(
+        w.dim_patients, w.stg_practitioners, _matrix(w), cohort.monthly_dose_counts(w.doses, first_month), first_month, last_month))
 
 
 def _snapshot(w: Warehouse, as_of: dt.date) -> DataFrame:
@@ -55,7 +55,7 @@ def imm_patient_monthly_rebuild(spark: SparkSession, data_dir: str, first_month:
     table = storage.VersionedTable(spark, f"{table_dir or kept_dir(spark, 'imm_patient_monthly', data_dir)}/fact_imm_patient_monthly",
                                    partition_by=("reporting_month",))
     stored = table.read()
-    wanted = cohort.month_ends(_children(w, first_month, last_month), first_month, last_month)
+    wanted = cohort.month_ends(_children(w, first_month, last_month), first_month, last_month, apart=True)
     months = [p[0] for p in _months(first_month, last_month)]
     if stored is not None and not force:
         stored = stored.where(F.col("reporting_month") != F.lit(last_month))

@@ -39,3 +39,13 @@ def test_months_are_expanded_without_a_shuffle(spark, tmp_path):
 def test_shared_tables_are_stored_in_columns(spark, data_root):
     doses = Warehouse(spark, os.path.join(data_root, "sf0.001"), materialize=True).doses
     assert doses.inputFiles()
+
+
+def test_a_task_makes_rows_of_one_month_when_months_are_kept_apart(spark, tmp_path):
+    first, last = dt.date(2023, 12, 1), dt.date(2024, 3, 1)
+    _children(spark, first, last).write.parquet(str(tmp_path / "children"))
+    children = spark.read.parquet(str(tmp_path / "children"))
+    apart = cohort.month_ends(children, first, last, apart=True)
+    tasks = apart.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("reporting_month").alias("months")).collect()
+    assert tasks and all(task["months"] == 1 for task in tasks)
+    assert sorted(map(str, apart.collect())) == sorted(map(str, cohort.month_ends(children, first, last).collect()))
